@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerline import params
 from ledgerline.functions.numbers import nan_to_null
+from ledgerline.operators.upsert import VersionedTable, upsert_latest
 from ledgerline.plans.dimensions import sector_rows
-from ledgerline.sources.fetches import rows_of_current_fetch
+from ledgerline.session import scratch_path
+from ledgerline.sources.fetches import rows_of_current_fetch, rows_of_ok_fetches
 from ledgerline.sources.landed import STATEMENTS, Landed
 
 BALANCE_METRICS = {"totalAssets": "total_assets", "totalLiab": "total_liability",
@@ -82,3 +84,27 @@ def all_metric_statements(spark: SparkSession, root: str) -> DataFrame:
     landed = Landed(spark, root)
     lines = rows_of_current_fetch(landed.statement_lines, landed.fetch_log, list(STATEMENTS))
     return all_metrics(lines)
+
+
+def merge_statements(counting_rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Latest reported value of each statement line; a line absent from a later fetch keeps its value.
+
+    NaN values count as null; a null from the latest fetch stays null.
+    """
+    cols = ["ticker", "statement", "end_date", "metric", "value", "fetch_id", "fetched_at"]
+    batch = counting_rows.select("ticker", "statement", "end_date", "metric", nan_to_null("value").alias("value"),
+                                 "fetch_id", "fetched_at")
+    merged = upsert_latest(None if history is None else history.select(*cols), batch,
+                           ["ticker", "statement", "end_date", "metric"],
+                           [F.col("fetched_at").desc(), F.col("fetch_id").desc()])
+    return merged.select(*cols)
+
+
+def merge_statement_fetches(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """Upsert every 'ok' statement fetch into the persistent statement table and return it."""
+    landed = Landed(spark, root)
+    table = VersionedTable(spark, history_path or scratch_path(spark, "statement_history"))
+    merged = merge_statements(rows_of_ok_fetches(landed.statement_lines, landed.fetch_log), table.read())
+    version = table.commit(merged)
+    return spark.read.parquet(table.version_path(version)).select(
+        "ticker", "statement", "end_date", "metric", "value", "fetch_id")
