@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -18,12 +18,15 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from ledgerline import params
 from ledgerline.functions.dates import month_key
 from ledgerline.functions.numbers import round_half_up
+from ledgerline.operators import pair_stats
 from ledgerline.operators.upsert import VersionedTable, upsert_latest
 from ledgerline.plans.dimensions import sector_rows
 from ledgerline.session import scratch_path
 from ledgerline.sources.fetches import counting_price_rows
 from ledgerline.sources.landed import Landed
 
+cloudpickle.register_pickle_by_value(pair_stats)
+
 PRICE_HISTORY_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume",
                          "fetch_id", "fetched_at"]
 
@@ -234,27 +237,6 @@ _PAIR_STATS = StructType([StructField("sector", StringType()), StructField("tick
                           StructField("sxy", DoubleType())])
 
 
-def _pair_block_stats(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sufficient statistics of every ticker pair over one block of dates, by matrix products."""
-    import numpy as np
-    wide = pdf.pivot_table(index="date", columns="ticker", values="ret", aggfunc="first")
-    tickers = np.array(sorted(wide.columns))
-    wide = wide[tickers]
-    present = (~wide.isna()).to_numpy(dtype=float)
-    x = np.nan_to_num(wide.to_numpy(dtype=float))
-    n = present.T @ present
-    sx = x.T @ present          # sum of a's returns over dates shared with b: [a, b]
-    sxx = (x * x).T @ present
-    sxy = x.T @ x
-    ia, ib = np.triu_indices(len(tickers), k=1)
-    keep = n[ia, ib] > 0
-    ia, ib = ia[keep], ib[keep]
-    return pd.DataFrame({
-        "sector": pdf["sector"].iloc[0], "ticker_a": tickers[ia], "ticker_b": tickers[ib],
-        "n": n[ia, ib].astype("int64"), "sx": sx[ia, ib], "sy": sx[ib, ia], "sxx": sxx[ia, ib],
-        "syy": sxx[ib, ia], "sxy": sxy[ia, ib]})
-
-
 def pair_correlations(member_rets: DataFrame, min_days: int = 60, block_days: int = 91) -> DataFrame:
     """Pearson correlation of returns for every same-sector ticker pair with enough shared dates.
 
@@ -265,7 +247,7 @@ def pair_correlations(member_rets: DataFrame, min_days: int = 60, block_days: in
     """
     blocks = member_rets.withColumn("_block", F.floor(F.datediff("date", F.lit("1970-01-01")) / block_days))
     stats = blocks.select("sector", "_block", "ticker", "date", "ret") \
-        .groupBy("sector", "_block").applyInPandas(_pair_block_stats, _PAIR_STATS)
+        .groupBy("sector", "_block").applyInPandas(pair_stats.block_pair_sums, _PAIR_STATS)
     sums = stats.groupBy("sector", "ticker_a", "ticker_b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     n = F.col("n").cast("double")
