@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import params
 from ledgerline.functions.numbers import ratio
-from ledgerline.plans.facts import Curated
+from ledgerline.plans.facts import CURATED_CTES as _CURATED, Curated
 from ledgerline.sources.landed import Landed
 
 
@@ -122,3 +122,63 @@ def sector_financial_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and net income totals by sub-industry, sector and overall for each fiscal year."""
     c = Curated(spark, root)
     return financial_rollup(c.financials, c.company)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the company analytics (default parameters), used to check the plans.
+SUB_INDUSTRY_COUNTS_SQL = """
+SELECT CASE WHEN grouping(gics_sector, gics_sub_industry) = 0 THEN 'sub_industry'
+            WHEN grouping(gics_sector, gics_sub_industry) = 1 THEN 'sector' ELSE 'all' END AS level,
+       gics_sector AS sector, gics_sub_industry AS sub_industry,
+       count(DISTINCT symbol) AS companies, count(*) AS rows
+FROM constituents GROUP BY ROLLUP (gics_sector, gics_sub_industry)"""
+
+MEMBERSHIP_TENURE_SQL = "WITH " + _CURATED + """
+SELECT ticker_id, ticker,
+       CASE WHEN dateadded IS NOT NULL AND dateadded <= DATE '2022-06-17'
+            THEN CAST(2022 - year(dateadded)
+                      - CASE WHEN 6 < month(dateadded) OR (6 = month(dateadded) AND 17 < day(dateadded))
+                             THEN 1 ELSE 0 END AS INTEGER) END AS years_listed,
+       CAST(nullif(regexp_extract(founded, '(\\d{4})', 1), '') AS INTEGER) AS founded_year,
+       CAST(2022 - CAST(nullif(regexp_extract(founded, '(\\d{4})', 1), '') AS INTEGER) AS INTEGER) AS age_years
+FROM company"""
+
+COMPANY_PROFILE_SUMMARY_SQL = "WITH " + _CURATED + """,
+p AS (SELECT ticker_id, count(*) AS price_days, max(date) AS last_date, arg_max(closing, (date, index)) AS last_close
+      FROM stockprices GROUP BY ticker_id),
+e AS (SELECT ticker_id, avg(total_score) AS esg_mean FROM esg_scores GROUP BY ticker_id),
+f AS (SELECT ticker_id, count(*) AS fiscal_years FROM financials GROUP BY ticker_id),
+r AS (SELECT ticker_id, count(*) AS reviews, avg(ratings) AS avg_rating FROM glassdoor_reviews GROUP BY ticker_id)
+SELECT c.ticker_id, c.ticker, c.security, CAST(coalesce(p.price_days, 0) AS BIGINT) AS price_days, p.last_date,
+       p.last_close, e.esg_mean, CAST(coalesce(f.fiscal_years, 0) AS BIGINT) AS fiscal_years,
+       CAST(coalesce(r.reviews, 0) AS BIGINT) AS reviews, r.avg_rating
+FROM company c LEFT JOIN p ON c.ticker_id = p.ticker_id LEFT JOIN e ON c.ticker_id = e.ticker_id
+LEFT JOIN f ON c.ticker_id = f.ticker_id LEFT JOIN r ON c.ticker_id = r.ticker_id"""
+
+FINANCIAL_RATIOS_SQL = "WITH " + _CURATED + """
+SELECT index, ticker, month_year,
+       total_liability::DOUBLE / nullif(total_shareholder_equity, 0) AS debt_to_equity,
+       gross_profit::DOUBLE / nullif(total_revenue, 0) AS gross_margin,
+       net_income::DOUBLE / nullif(total_revenue, 0) AS net_margin,
+       net_income::DOUBLE / nullif(total_shareholder_equity, 0) AS return_on_equity,
+       total_operating_cashflow::DOUBLE / nullif(net_income, 0) AS cash_conversion
+FROM financials"""
+
+REVENUE_GROWTH_YOY_SQL = "WITH " + _CURATED + """,
+rows AS (SELECT DISTINCT ticker_id, month_year, ticker, total_revenue, net_income FROM financials)
+SELECT r.ticker_id, r.month_year, r.ticker,
+       r.total_revenue::DOUBLE / nullif(p.total_revenue, 0) - 1 AS revenue_growth,
+       CAST(r.net_income - p.net_income AS BIGINT) AS income_change
+FROM rows r LEFT JOIN rows p ON r.ticker_id = p.ticker_id
+  AND p.month_year = strftime(strptime(r.month_year || '-01', '%Y-%m-%d') - INTERVAL 12 MONTH, '%Y-%m')"""
+
+SECTOR_FINANCIAL_ROLLUP_SQL = "WITH " + _CURATED + """
+SELECT CASE WHEN grouping(year, sector, subindustry) = 0 THEN 'subindustry'
+            WHEN grouping(year, sector, subindustry) = 1 THEN 'sector' ELSE 'all' END AS level,
+       sector, subindustry, year, count(DISTINCT ticker_id) AS companies,
+       CAST(sum(total_revenue) AS BIGINT) AS total_revenue, CAST(sum(net_income) AS BIGINT) AS net_income
+FROM (SELECT f.ticker_id, c.sector, c.subindustry, CAST(substr(f.month_year, 1, 4) AS INTEGER) AS year,
+             f.total_revenue, f.net_income
+      FROM financials f JOIN company c ON f.ticker_id = c.ticker_id) t
+GROUP BY ROLLUP (year, sector, subindustry)
+HAVING grouping(year) = 0"""

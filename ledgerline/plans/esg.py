@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.upsert import VersionedTable, upsert_latest
-from ledgerline.plans.facts import Curated
+from ledgerline.plans.facts import CURATED_CTES as _CURATED, Curated
 from ledgerline.session import scratch_path
 from ledgerline.sources.fetches import counting_esg_rows
 from ledgerline.sources.landed import Landed
@@ -178,3 +178,59 @@ def esg_profile_clusters(spark: SparkSession, root: str, year: int = 2021, k: in
     """Group companies into ESG profiles by k-means over their mean E, S and G scores for a year."""
     return kmeans_profiles(esg_points(merged_esg(Landed(spark, root)), year), k, max_iter)
 
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the ESG rules (default parameters), used to check the plans.
+def _nn(c: str) -> str:
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {c} END"
+
+
+MERGED_ESG_CTE = """
+esg_counting AS (
+  SELECT ticker, try_strptime(substr(score_date, 1, 10), '%Y-%m-%d')::DATE AS date, score_date,
+         """ + ", ".join(f"{_nn(c)} AS {c}" for c in SCORES) + """, fetch_id, fetched_at
+  FROM esg_feed
+  WHERE fetch_id IN (SELECT fetch_id FROM fetch_log WHERE status = 'ok')
+    AND try_strptime(substr(score_date, 1, 10), '%Y-%m-%d') IS NOT NULL),
+merged_esg AS (
+  SELECT ticker, date, e_score, s_score, g_score, total_score, fetch_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date
+                                 ORDER BY fetched_at DESC, fetch_id DESC, score_date ASC) AS rn
+    FROM esg_counting) t WHERE rn = 1)"""
+
+MERGE_ESG_FETCHES_SQL = "WITH " + MERGED_ESG_CTE + "\nSELECT * FROM merged_esg"
+
+ESG_TOTAL_MISMATCH_SQL = "WITH " + MERGED_ESG_CTE + """
+SELECT ticker, date, total_score, component_sum, total_score - component_sum AS difference FROM (
+  SELECT ticker, date, total_score, e_score + s_score + g_score AS component_sum FROM merged_esg
+  WHERE e_score IS NOT NULL AND s_score IS NOT NULL AND g_score IS NOT NULL AND total_score IS NOT NULL) t
+WHERE abs(total_score - component_sum) > 0.005"""
+
+ESG_SUBINDUSTRY_PERCENTILE_SQL = "WITH " + _CURATED + """,
+per_company AS (
+  SELECT e.ticker_id, c.ticker, c.subindustry, avg(e.total_score) AS mean_total
+  FROM esg_scores e JOIN company c ON e.ticker_id = c.ticker_id
+  WHERE e.date BETWEEN DATE '2021-01-01' AND DATE '2021-12-31'
+  GROUP BY e.ticker_id, c.ticker, c.subindustry)
+SELECT ticker_id, ticker, subindustry, mean_total, peers,
+       CASE WHEN peers > 1 THEN (rnk - 1) / (peers - 1) ELSE 0.0 END AS percentile
+FROM (SELECT *, CAST(count(*) OVER (PARTITION BY subindustry) AS INTEGER) AS peers,
+             rank() OVER (PARTITION BY subindustry ORDER BY mean_total) AS rnk FROM per_company) t"""
+
+ESG_YEARLY_CHANGE_SQL = "WITH " + _CURATED + """
+SELECT ticker_id, CAST(year AS INTEGER) AS year, ticker, first_date, last_date, first_total, last_total,
+       last_total - first_total AS change, scores
+FROM (SELECT ticker_id, year(date) AS year, first(ticker) AS ticker, min(date) AS first_date,
+             max(date) AS last_date,
+             arg_min(total_score, (date, -index)) AS first_total,
+             arg_max(total_score, (date, index)) AS last_total, count(*) AS scores
+      FROM esg_scores GROUP BY ticker_id, year(date)) t"""
+
+ESG_PRICE_ASOF_SQL = "WITH " + _CURATED + """
+SELECT p.index, p.ticker_id, p.date, p.closing, e.date AS esg_date, e.total_score
+FROM stockprices p ASOF LEFT JOIN (
+  SELECT ticker_id, date, total_score FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker_id, date ORDER BY index DESC) AS rn FROM esg_scores) s
+  WHERE rn = 1) e
+ON p.ticker_id = e.ticker_id AND p.date >= e.date"""

@@ -331,3 +331,135 @@ def stale_tickers(spark: SparkSession, root: str, sector: str = params.SECTOR, a
     """Sector companies whose merged price history stops too long before the run date, or never starts."""
     landed = Landed(spark, root)
     return stale(merged_prices(landed), universe_tickers(landed.constituents, sector), as_of, max_days)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the price rules (default parameters), used to check the plans.
+def _nn(c: str) -> str:
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {c} END"
+
+
+PRICE_COUNTING_CTE = """
+price_counting AS (
+  SELECT ticker, try_strptime(substr(trade_date, 1, 10), '%Y-%m-%d')::DATE AS date, trade_date,
+         """ + ", ".join(f"{_nn(c)} AS {c}" for c in ("open", "high", "low", "close", "adj_close")) + """,
+         volume, fetch_id, fetched_at
+  FROM price_feed
+  WHERE fetch_id IN (SELECT fetch_id FROM fetch_log WHERE status = 'ok')
+    AND try_strptime(substr(trade_date, 1, 10), '%Y-%m-%d') IS NOT NULL)"""
+
+MERGED_PRICES_CTE = PRICE_COUNTING_CTE + """,
+merged_prices AS (
+  SELECT ticker, date, open, high, low, close, adj_close, volume, fetch_id, fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date
+                                 ORDER BY fetched_at DESC, fetch_id DESC, trade_date ASC) AS rn
+    FROM price_counting) t WHERE rn = 1)"""
+
+RETURNS_CTE = MERGED_PRICES_CTE + """,
+returns AS (
+  SELECT ticker, date, close, prev_close, close / prev_close - 1 AS ret, ln(close / prev_close) AS log_ret
+  FROM (SELECT ticker, date, close, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close
+        FROM merged_prices WHERE close IS NOT NULL AND close > 0) t),
+members AS (SELECT DISTINCT gics_sector AS sector, symbol AS ticker FROM constituents WHERE gics_sector IS NOT NULL),
+member_returns AS (
+  SELECT m.sector, r.ticker, r.date, r.ret FROM returns r JOIN members m ON r.ticker = m.ticker
+  WHERE r.ret IS NOT NULL),
+sector_means AS (
+  SELECT sector, date, CAST(count(*) AS INTEGER) AS members, avg(ret) AS mean_ret
+  FROM member_returns GROUP BY sector, date)"""
+
+MERGE_PRICE_FETCHES_SQL = "WITH " + MERGED_PRICES_CTE + """
+SELECT ticker, date, open, high, low, close, adj_close, volume, fetch_id, timezone('UTC', fetched_at) AS fetched_at
+FROM merged_prices"""
+
+PRICE_REVISIONS_SQL = "WITH " + PRICE_COUNTING_CTE + """
+SELECT ticker, date, count(DISTINCT fetch_id) AS fetches, count(DISTINCT close) AS close_values,
+       count(DISTINCT volume) AS volume_values, min(adj_close) AS adj_close_min, max(adj_close) AS adj_close_max,
+       timezone('UTC', min(fetched_at)) AS first_fetched_at, timezone('UTC', max(fetched_at)) AS last_fetched_at
+FROM price_counting GROUP BY ticker, date HAVING count(DISTINCT fetch_id) >= 2"""
+
+DAILY_RETURNS_SQL = "WITH " + RETURNS_CTE + "\nSELECT * FROM returns"
+
+MONTHLY_PRICE_BARS_SQL = "WITH " + MERGED_PRICES_CTE + """
+SELECT ticker, strftime(date, '%Y-%m') AS month, arg_min_null(open, date) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, date) AS close, CAST(coalesce(sum(volume), 0) AS BIGINT) AS volume,
+       CAST(count(*) AS INTEGER) AS days
+FROM merged_prices GROUP BY ticker, strftime(date, '%Y-%m')"""
+
+MOVING_AVERAGE_CLOSE_SQL = "WITH " + MERGED_PRICES_CTE + """
+SELECT ticker, date, close,
+       avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS ma20,
+       avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS ma50,
+       CAST(count(*) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS INTEGER)
+         AS bars20
+FROM merged_prices WHERE close IS NOT NULL"""
+
+ROLLING_VOLATILITY_SQL = "WITH " + RETURNS_CTE + """
+SELECT ticker, date, vol20, vol20 * sqrt(252) AS vol20_annual FROM (
+  SELECT ticker, date,
+         CASE WHEN count(*) OVER w >= 20 THEN stddev_samp(ret) OVER w END AS vol20
+  FROM returns WHERE ret IS NOT NULL
+  WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)) t"""
+
+MAX_DRAWDOWN_SQL = "WITH " + MERGED_PRICES_CTE + """,
+kept AS (SELECT ticker, date, close FROM merged_prices WHERE close IS NOT NULL AND close > 0),
+dd AS (SELECT ticker, date, close, peak, 1 - close / peak AS dd FROM (
+         SELECT *, max(close) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak FROM kept) t),
+worst AS (SELECT ticker, max(dd) AS max_drawdown FROM dd GROUP BY ticker),
+trough AS (SELECT d.ticker, min(d.date) AS trough_date, arg_min(d.peak, d.date) AS peak_value
+           FROM dd d JOIN worst w ON d.ticker = w.ticker AND d.dd = w.max_drawdown GROUP BY d.ticker),
+peak AS (SELECT k.ticker, min(k.date) AS peak_date FROM kept k JOIN trough t ON k.ticker = t.ticker
+         WHERE k.date <= t.trough_date AND k.close = t.peak_value GROUP BY k.ticker)
+SELECT w.ticker, w.max_drawdown, CASE WHEN w.max_drawdown > 0 THEN p.peak_date END AS peak_date,
+       CASE WHEN w.max_drawdown > 0 THEN t.trough_date END AS trough_date
+FROM worst w LEFT JOIN trough t ON w.ticker = t.ticker LEFT JOIN peak p ON w.ticker = p.ticker"""
+
+MONTHLY_VWAP_SQL = "WITH " + MERGED_PRICES_CTE + """
+SELECT ticker, month, pv / v AS vwap, CAST(coalesce(v, 0) AS BIGINT) AS volume FROM (
+  SELECT ticker, strftime(date, '%Y-%m') AS month,
+         sum(CASE WHEN close IS NOT NULL AND volume > 0 THEN close * volume END) AS pv,
+         sum(CASE WHEN close IS NOT NULL AND volume > 0 THEN volume END) AS v
+  FROM merged_prices GROUP BY ticker, strftime(date, '%Y-%m')) t"""
+
+TOP_MOVERS_EACH_DAY_SQL = "WITH " + MERGED_PRICES_CTE + """
+SELECT date, CAST(rank AS INTEGER) AS rank, ticker, change FROM (
+  SELECT date, ticker, change, row_number() OVER (PARTITION BY date ORDER BY change DESC, ticker) AS rank FROM (
+    SELECT date, ticker, round(((close - open) / open * 100)::VARCHAR::DECIMAL(38,18), 2)::DOUBLE AS change
+    FROM merged_prices
+    WHERE open > 0 AND close IS NOT NULL
+      AND ticker IN (SELECT symbol FROM constituents WHERE gics_sector = 'Financials')) a) b
+WHERE rank <= 3"""
+
+SECTOR_DAILY_INDEX_SQL = "WITH " + RETURNS_CTE + """
+SELECT sector, date, members, mean_ret,
+       100 * product(1 + mean_ret) OVER (PARTITION BY sector ORDER BY date ROWS UNBOUNDED PRECEDING) AS level
+FROM sector_means"""
+
+RETURN_CORRELATION_PAIRS_SQL = "WITH " + RETURNS_CTE + """
+SELECT a.sector, a.ticker AS ticker_a, b.ticker AS ticker_b, CAST(count(*) AS INTEGER) AS n,
+       CASE WHEN var_pop(a.ret) > 0 AND var_pop(b.ret) > 0 THEN corr(a.ret, b.ret) END AS corr
+FROM member_returns a JOIN member_returns b ON a.sector = b.sector AND a.date = b.date AND a.ticker < b.ticker
+GROUP BY a.sector, a.ticker, b.ticker HAVING count(*) >= 60"""
+
+BETA_TO_SECTOR_SQL = "WITH " + RETURNS_CTE + """
+SELECT r.sector, r.ticker, CAST(count(*) AS INTEGER) AS n,
+       CASE WHEN var_samp(s.mean_ret) > 0 THEN covar_samp(r.ret, s.mean_ret) / var_samp(s.mean_ret) END AS beta,
+       CASE WHEN var_samp(s.mean_ret) > 0 AND var_samp(r.ret) > 0
+            THEN covar_samp(r.ret, s.mean_ret) / sqrt(var_samp(s.mean_ret) * var_samp(r.ret)) END AS corr
+FROM member_returns r JOIN sector_means s ON r.sector = s.sector AND r.date = s.date
+GROUP BY r.sector, r.ticker HAVING count(*) >= 20"""
+
+PRICE_CALENDAR_GAPS_SQL = "WITH " + MERGED_PRICES_CTE + """
+SELECT ticker, gap_start, gap_end,
+       CAST((SELECT count(*) FROM generate_series(gap_start + 1, gap_end - 1, INTERVAL 1 DAY) g(d)
+             WHERE isodow(g.d) <= 5) AS INTEGER) AS missing_weekdays
+FROM (SELECT ticker, date AS gap_start, lead(date) OVER (PARTITION BY ticker ORDER BY date) AS gap_end
+      FROM merged_prices) t
+WHERE gap_end IS NOT NULL AND gap_end - gap_start > 4"""
+
+STALE_TICKERS_SQL = "WITH " + MERGED_PRICES_CTE + """,
+universe AS (SELECT DISTINCT symbol AS ticker FROM constituents WHERE gics_sector = 'Financials'),
+last AS (SELECT ticker, max(date) AS last_date FROM merged_prices WHERE date < DATE '2022-06-17' GROUP BY ticker)
+SELECT u.ticker, l.last_date, CAST(DATE '2022-06-17' - l.last_date AS INTEGER) AS days_stale
+FROM universe u LEFT JOIN last l ON u.ticker = l.ticker
+WHERE l.last_date IS NULL OR DATE '2022-06-17' - l.last_date > 5"""

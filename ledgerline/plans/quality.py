@@ -12,8 +12,9 @@ from ledgerline.functions.dates import feed_date, listing_date, statement_date
 from ledgerline.functions.numbers import nan_to_null
 from ledgerline.operators import checks
 from ledgerline.plans.dimensions import sector_rows
-from ledgerline.plans.facts import Curated
-from ledgerline.plans.prices import merged_prices
+from ledgerline.plans.dimensions import LISTING_DATE_SQL
+from ledgerline.plans.facts import CURATED_CTES, DECODED_CTE, Curated
+from ledgerline.plans.prices import MERGED_PRICES_CTE, merged_prices
 from ledgerline.sources.fetches import rows_of_ok_fetches
 from ledgerline.sources.landed import Landed
 from ledgerline.sources.responses import decode_reviews
@@ -195,3 +196,123 @@ def warehouse_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_null_violations(spark: SparkSession, root: str) -> DataFrame:
     """Mandatory warehouse columns that hold nulls."""
     return checks.null_violations(Curated(spark, root).tables(), checks.MANDATORY)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the quality rules (default parameters), used to check the plans.
+def _nn(c: str) -> str:
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {c} END"
+
+
+SECTOR_UNIVERSE_SQL = """
+WITH listed AS (SELECT symbol AS ticker, count(*) AS listed_rows FROM constituents
+                WHERE gics_sector = 'Financials' GROUP BY symbol),
+f AS (SELECT ticker, count(*) FILTER (WHERE feed = 'prices') AS p, count(*) FILTER (WHERE feed = 'esg') AS e,
+             count(*) FILTER (WHERE feed IN ('balance_sheet', 'income_statement', 'cash_flow')) AS s
+      FROM fetch_log WHERE status = 'ok' GROUP BY ticker)
+SELECT l.ticker, l.listed_rows, CAST(coalesce(f.p, 0) AS BIGINT) AS prices_fetches,
+       CAST(coalesce(f.e, 0) AS BIGINT) AS esg_fetches, CAST(coalesce(f.s, 0) AS BIGINT) AS statement_fetches
+FROM listed l LEFT JOIN f ON l.ticker = f.ticker"""
+
+QUARANTINE_FAILED_FETCHES_SQL = """
+WITH landed AS (
+  SELECT fetch_id, 'prices' AS feed, 'prices' AS tbl, count(*) AS n, min(ticker) AS t FROM price_feed GROUP BY fetch_id
+  UNION ALL SELECT fetch_id, 'esg', 'esg', count(*), min(ticker) FROM esg_feed GROUP BY fetch_id
+  UNION ALL SELECT fetch_id, statement, 'statements', count(*), min(ticker) FROM statement_lines
+            GROUP BY fetch_id, statement),
+by_table AS (SELECT fetch_id, tbl, sum(n) AS n FROM landed GROUP BY fetch_id, tbl)
+SELECT l.fetch_id, l.feed, l.ticker, l.status, l.message AS reason, CAST(coalesce(b.n, 0) AS BIGINT) AS landed_rows
+FROM fetch_log l LEFT JOIN by_table b ON l.fetch_id = b.fetch_id
+  AND b.tbl = CASE WHEN l.feed = 'prices' THEN 'prices' WHEN l.feed = 'esg' THEN 'esg' ELSE 'statements' END
+WHERE l.status <> 'ok'
+UNION ALL
+SELECT fetch_id, feed, t, 'unknown', NULL, CAST(n AS BIGINT) FROM landed
+WHERE fetch_id NOT IN (SELECT fetch_id FROM fetch_log)"""
+
+PRICE_BAR_ANOMALIES_SQL = """
+WITH r AS (
+  SELECT ticker, trade_date, fetch_id, volume, """ + ", ".join(
+    f"{_nn(c)} AS {c}" for c in PRICES) + """,
+         try_strptime(substr(trade_date, 1, 10), '%Y-%m-%d')::DATE AS d
+  FROM price_feed WHERE fetch_id IN (SELECT fetch_id FROM fetch_log WHERE status = 'ok'))
+SELECT ticker, trade_date, fetch_id, rule FROM (
+  SELECT ticker, trade_date, fetch_id, unnest([
+    CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR adj_close IS NULL THEN 'null_price' END,
+    CASE WHEN volume IS NULL THEN 'null_volume' END,
+    CASE WHEN coalesce(open <= 0, false) OR coalesce(high <= 0, false) OR coalesce(low <= 0, false)
+              OR coalesce(close <= 0, false) OR coalesce(adj_close <= 0, false) THEN 'non_positive' END,
+    CASE WHEN coalesce(high < low, false) THEN 'high_below_low' END,
+    CASE WHEN open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND high >= low
+              AND (open < low OR open > high OR close < low OR close > high) THEN 'outside_range' END,
+    CASE WHEN coalesce(isodow(d) IN (6, 7), false) THEN 'weekend' END,
+    CASE WHEN d IS NULL THEN 'bad_date' END]) AS rule
+  FROM r) t
+WHERE rule IS NOT NULL"""
+
+RAW_TYPE_VIOLATIONS_SQL = "WITH " + DECODED_CTE + """
+SELECT 'constituents.date_first_added' AS column, date_first_added AS raw_value, count(*) AS rows
+FROM constituents WHERE coalesce(date_first_added, '') <> '' AND """ + LISTING_DATE_SQL.format(c="date_first_added") + """ IS NULL
+GROUP BY date_first_added
+UNION ALL
+SELECT 'price_feed.trade_date', trade_date, count(*) FROM price_feed
+WHERE coalesce(trade_date, '') <> '' AND try_strptime(substr(trade_date, 1, 10), '%Y-%m-%d') IS NULL GROUP BY trade_date
+UNION ALL
+SELECT 'esg_feed.score_date', score_date, count(*) FROM esg_feed
+WHERE coalesce(score_date, '') <> '' AND try_strptime(substr(score_date, 1, 10), '%Y-%m-%d') IS NULL GROUP BY score_date
+UNION ALL
+SELECT 'statement_lines.end_date', end_date, count(*) FROM statement_lines
+WHERE coalesce(end_date, '') <> '' AND end_date <> 'TTM' AND try_strptime(end_date, '%Y-%m-%d') IS NULL GROUP BY end_date
+UNION ALL
+SELECT 'review_responses.rating', rating, count(*) FROM decoded
+WHERE coalesce(rating, '') <> '' AND NOT regexp_matches(rating, '""" + DECIMAL_TEXT + """')
+GROUP BY rating"""
+
+TICKER_FEED_COVERAGE_SQL = "WITH " + MERGED_PRICES_CTE + """,
+listed AS (SELECT symbol AS ticker, min(gics_sector) AS sector FROM constituents GROUP BY symbol),
+fetched AS (SELECT ticker, count(*) FILTER (WHERE status = 'ok') AS ok_fetches,
+                   count(*) FILTER (WHERE status <> 'ok') AS failed_fetches FROM fetch_log GROUP BY ticker),
+pr AS (SELECT ticker, count(*) AS price_days, min(date) AS first_date, max(date) AS last_date
+       FROM merged_prices GROUP BY ticker),
+tickers AS (SELECT ticker FROM listed UNION SELECT ticker FROM fetched)
+SELECT t.ticker, l.ticker IS NOT NULL AS listed, l.sector, CAST(coalesce(f.ok_fetches, 0) AS BIGINT) AS ok_fetches,
+       CAST(coalesce(f.failed_fetches, 0) AS BIGINT) AS failed_fetches,
+       CAST(coalesce(p.price_days, 0) AS BIGINT) AS price_days, p.first_date, p.last_date
+FROM tickers t LEFT JOIN listed l ON t.ticker = l.ticker LEFT JOIN fetched f ON t.ticker = f.ticker
+LEFT JOIN pr p ON t.ticker = p.ticker"""
+
+_DUP_PARTS = []
+for _name, _key in NATURAL_KEYS.items():
+    _text = " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in _key)
+    _content = {"company": "ticker, security, sector, subindustry, headquarters, dateadded, founded",
+                "stockprices": "ticker, security, date, month_year, month_year_id, opening, high, low, closing, "
+                               "adj_close, volume",
+                "esg_scores": "ticker, security, date, month_year, month_year_id, e_score, s_score, g_score, "
+                              "total_score",
+                "financials": "month_year_id, month_year, ticker, security, total_assets, total_liability, "
+                              "total_shareholder_equity, total_revenue, gross_profit, net_income, "
+                              "total_operating_cashflow",
+                "glassdoor_reviews": "ticker, date, month_year, month_year_id, author, pros, cons, ratings"}[_name]
+    _DUP_PARTS.append(f"""
+SELECT '{_name}' AS "table", {_text} AS natural_key, CAST(sum(n) AS BIGINT) AS occurrences, count(*) = 1 AS identical
+FROM (SELECT {_content}, count(*) AS n FROM {_name} GROUP BY ALL) v
+GROUP BY {", ".join(_key)} HAVING sum(n) > 1""")
+
+DUPLICATE_NATURAL_KEYS_SQL = "WITH " + CURATED_CTES + "\n" + "\nUNION ALL".join(_DUP_PARTS)
+
+_WAREHOUSE_TABLES = ", ".join(["year AS (SELECT * FROM months)"])
+
+WAREHOUSE_KEY_VIOLATIONS_SQL = "WITH " + CURATED_CTES + ", " + _WAREHOUSE_TABLES + "\n" + "\nUNION ALL".join(
+    f"""
+SELECT '{t}' AS "table", CAST({k} AS VARCHAR) AS key_value, count(*) AS occurrences FROM {t}
+GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1""" for t, k in checks.PRIMARY_KEYS.items())
+
+WAREHOUSE_ORPHAN_KEYS_SQL = "WITH " + CURATED_CTES + ", " + _WAREHOUSE_TABLES + "\n" + "\nUNION ALL".join(
+    f"""
+SELECT '{f}' AS "table", '{c}' AS "column", f.{rk} AS row_index, CAST(f.{c} AS INTEGER) AS value FROM {f} f
+WHERE f.{c} IS NOT NULL AND f.{c} NOT IN (SELECT {dc} FROM {d} WHERE {dc} IS NOT NULL)"""
+    for f, c, rk, d, dc in checks.REFERENCES)
+
+WAREHOUSE_NULL_VIOLATIONS_SQL = "WITH " + CURATED_CTES + ", " + _WAREHOUSE_TABLES + "\n" + "\nUNION ALL".join(
+    f"""
+SELECT '{t}' AS "table", '{c}' AS "column", count(*) AS null_rows FROM {t} WHERE {c} IS NULL HAVING count(*) > 0"""
+    for t, cols in checks.MANDATORY.items() for c in cols)

@@ -10,7 +10,7 @@ from ledgerline.functions.numbers import nan_to_null
 from ledgerline.operators.upsert import VersionedTable, upsert_latest
 from ledgerline.plans.dimensions import sector_rows
 from ledgerline.session import scratch_path
-from ledgerline.sources.fetches import rows_of_current_fetch, rows_of_ok_fetches
+from ledgerline.sources.fetches import CURRENT_FETCH_CTE, rows_of_current_fetch, rows_of_ok_fetches
 from ledgerline.sources.landed import STATEMENTS, Landed
 
 BALANCE_METRICS = {"totalAssets": "total_assets", "totalLiab": "total_liability",
@@ -108,3 +108,43 @@ def merge_statement_fetches(spark: SparkSession, root: str, history_path: str |
     version = table.commit(merged)
     return spark.read.parquet(table.version_path(version)).select(
         "ticker", "statement", "end_date", "metric", "value", "fetch_id")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the statement rules (default parameters), used to check the plans.
+def _nn(c: str) -> str:
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {c} END"
+
+
+def _pivot_sql(statement: str, metrics: dict[str, str]) -> str:
+    cols = ", ".join(f"max(v) FILTER (WHERE metric = '{m}') AS {n}" for m, n in metrics.items())
+    return "WITH " + CURRENT_FETCH_CTE + f"""
+SELECT l.ticker, l.end_date, {cols.replace('max(v)', 'max(' + _nn('l.value') + ')')}
+FROM statement_lines l JOIN current_fetch f ON l.fetch_id = f.fetch_id AND f.feed = '{statement}'
+WHERE l.statement = '{statement}'
+  AND l.ticker IN (SELECT symbol FROM constituents WHERE gics_sector = 'Financials')
+GROUP BY l.ticker, l.end_date"""
+
+
+PIVOT_BALANCE_SHEET_SQL = _pivot_sql("balance_sheet", BALANCE_METRICS)
+PIVOT_INCOME_STATEMENT_SQL = _pivot_sql("income_statement", INCOME_METRICS)
+PIVOT_CASH_FLOW_SQL = _pivot_sql("cash_flow", CASH_FLOW_METRICS)
+
+MERGE_STATEMENT_FETCHES_SQL = """
+SELECT ticker, statement, end_date, metric, value, fetch_id FROM (
+  SELECT ticker, statement, end_date, metric, """ + _nn("value") + """ AS value, fetch_id,
+         row_number() OVER (PARTITION BY ticker, statement, end_date, metric
+                            ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM statement_lines WHERE fetch_id IN (SELECT fetch_id FROM fetch_log WHERE status = 'ok')) t
+WHERE rn = 1"""
+
+ALL_METRIC_STATEMENTS_SQL = "WITH " + CURRENT_FETCH_CTE + """,
+lines AS (SELECT l.ticker, l.end_date, l.statement, l.metric, """ + _nn("l.value") + """ AS value
+          FROM statement_lines l JOIN current_fetch f ON l.fetch_id = f.fetch_id AND f.feed = l.statement),
+per_metric AS (SELECT ticker, end_date, metric, max(value) AS value FROM lines GROUP BY ticker, end_date, metric),
+maps AS (SELECT ticker, end_date, map_from_entries(list((metric, value) ORDER BY metric)) AS metrics
+         FROM per_metric WHERE value IS NOT NULL GROUP BY ticker, end_date),
+periods AS (SELECT ticker, end_date, CAST(count(DISTINCT statement) AS INTEGER) AS statements
+            FROM lines GROUP BY ticker, end_date)
+SELECT p.ticker, p.end_date, coalesce(m.metrics, MAP {}::MAP(VARCHAR, DOUBLE)) AS metrics, p.statements
+FROM periods p LEFT JOIN maps m ON p.ticker = m.ticker AND p.end_date = m.end_date"""

@@ -24,9 +24,10 @@ from ledgerline.operators import checks
 from ledgerline.operators.upsert import VersionedTable
 from ledgerline.plans import reports
 from ledgerline.plans.dimensions import sector_rows
-from ledgerline.plans.facts import Curated
-from ledgerline.plans.statements import (BALANCE_METRICS, CASH_FLOW_METRICS, INCOME_METRICS, statement_periods,
-                                         universe_lines)
+from ledgerline.plans.facts import CURATED_CTES, Curated
+from ledgerline.plans.statements import (BALANCE_METRICS, CASH_FLOW_METRICS, INCOME_METRICS,
+                                         PIVOT_BALANCE_SHEET_SQL, PIVOT_CASH_FLOW_SQL, PIVOT_INCOME_STATEMENT_SQL,
+                                         statement_periods, universe_lines)
 from ledgerline.session import scratch_path
 from ledgerline.sources.csv_zone import read_csv, write_csv
 from ledgerline.sources.fetches import rows_of_current_fetch
@@ -264,3 +265,57 @@ def raw_zone_csv_roundtrip(spark: SparkSession, root: str, out: str | None = Non
     rows = decode_reviews(Landed(spark, root).review_responses)
     return csv_roundtrip(spark, rows, f"{out or scratch_path(spark, 'run')}/raw/reviews_roundtrip")
 
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the stage results (default parameters), used to check the jobs.
+
+_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS name, count(*) AS rows FROM {'months' if t == 'year' else t}" for t in TABLE_ORDER)
+
+TRANSFORM_CURATED_ZONE_SQL = "WITH " + CURATED_CTES + "\nSELECT name AS \"table\", rows FROM (" + _COUNTS + ") t"
+LOAD_WAREHOUSE_SQL = TRANSFORM_CURATED_ZONE_SQL
+SNAPSHOT_WAREHOUSE_PARQUET_SQL = "WITH " + CURATED_CTES + \
+    "\nSELECT name AS \"table\", rows, true AS same FROM (" + _COUNTS + ") t"
+
+_REPORT_KEYS = {"rating_ranking": ("avg_rating", "avg_rating ASC NULLS FIRST, ticker, security"),
+                "price_ranking": ("avg_stockprices", "avg_stockprices DESC NULLS LAST, ticker, security"),
+                "esg_ranking": ("avg_esg_score", "avg_esg_score DESC NULLS LAST, ticker, security"),
+                "headquarters_ranking": ("number", "number DESC, headquarters ASC NULLS FIRST"),
+                "daily_movers": ("stockprice_change", "stockprice_change DESC NULLS LAST, ticker, security, date, "
+                                                      "opening, closing")}
+_REPORT_SQL = {"rating_ranking": reports.RATING_RANKING_SQL, "price_ranking": reports.PRICE_RANKING_SQL,
+               "esg_ranking": reports.ESG_RANKING_SQL, "headquarters_ranking": reports.HEADQUARTERS_RANKING_SQL,
+               "daily_movers": reports.DAILY_MOVERS_SQL}
+
+
+def _report_rows(name: str) -> str:
+    value, order = _REPORT_KEYS[name]
+    cols = {"ticker": "NULL::VARCHAR", "security": "NULL::VARCHAR", "headquarters": "NULL::VARCHAR",
+            "date": "NULL::DATE", "opening": "NULL::DOUBLE", "closing": "NULL::DOUBLE"}
+    present = {"rating_ranking": ["ticker", "security"], "price_ranking": ["ticker", "security"],
+               "esg_ranking": ["ticker", "security"], "headquarters_ranking": ["headquarters"],
+               "daily_movers": ["ticker", "security", "date", "opening", "closing"]}[name]
+    pick = ", ".join(f"{c if c in present else cols[c]} AS {c}" for c in
+                     ["ticker", "security", "headquarters", "date"])
+    tail = ", ".join(f"{c if c in present else cols[c]} AS {c}" for c in ["opening", "closing"])
+    return (f"SELECT '{name}' AS report, CAST(row_number() OVER (ORDER BY {order}) - 1 AS INTEGER) AS row_no, "
+            f"{pick}, CAST({value} AS DOUBLE) AS value, {tail} FROM ({_REPORT_SQL[name]}) r")
+
+
+PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join(_report_rows(n) for n in REPORT_ORDER)
+
+DAILY_REFRESH_SQL = "WITH " + CURATED_CTES + "\n" + _COUNTS + "\nUNION ALL\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}', count(*) FROM ({_REPORT_SQL[n]}) r" for n in REPORT_ORDER)
+
+EXTRACT_RAW_ZONE_SQL = "WITH " + CURATED_CTES + """,
+universe AS (SELECT DISTINCT symbol AS ticker FROM constituents WHERE gics_sector = 'Financials')
+SELECT 'constituents' AS dataset, count(*) AS rows FROM constituents WHERE gics_sector = 'Financials'
+UNION ALL SELECT 'prices', count(*) FROM price_rows
+  WHERE ticker IN (SELECT ticker FROM universe) AND date >= DATE '2021-01-01' AND date < DATE '2022-06-17'
+UNION ALL SELECT 'esg', count(*) FROM esg_feed e JOIN current_fetch f ON e.fetch_id = f.fetch_id AND f.feed = 'esg'
+  WHERE e.ticker IN (SELECT ticker FROM universe)
+UNION ALL SELECT 'balance_sheet', count(*) FROM (""" + PIVOT_BALANCE_SHEET_SQL + """) b
+UNION ALL SELECT 'income_statement', count(*) FROM (""" + PIVOT_INCOME_STATEMENT_SQL + """) i
+UNION ALL SELECT 'cash_flow', count(*) FROM (""" + PIVOT_CASH_FLOW_SQL + """) c
+UNION ALL SELECT 'reviews', count(*) FROM decoded WHERE ticker IN (SELECT ticker FROM universe)"""

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from ledgerline.functions.dates import feed_date
 from ledgerline.functions.numbers import nan_to_null
 from ledgerline.operators.upsert import VersionedTable
-from ledgerline.plans.prices import PRICE_HISTORY_COLUMNS, merge_prices
+from ledgerline.plans.facts import DECODED_CTE
+from ledgerline.plans.prices import MERGE_PRICE_FETCHES_SQL, PRICE_HISTORY_COLUMNS, merge_prices
 from ledgerline.session import scratch_path
 from ledgerline.sources.fetches import ok_fetches
 from ledgerline.sources.landed import SCHEMAS, Landed, table_path
@@ -149,3 +150,16 @@ def stream_fetch_status_counts(spark: SparkSession, root: str, out: str | None =
     _run(fetch_status_stream(spark, landed_stream_path(root, "fetch_log"), f"{out}/fetch_status_counts",
                              f"{out}/_checkpoints/fetch_status_counts", files_per_batch))
     return spark.read.parquet(f"{out}/fetch_status_counts")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what each stream holds once drained, used to check the jobs.
+STREAM_PRICE_UPSERT_SQL = MERGE_PRICE_FETCHES_SQL
+
+STREAM_REVIEW_RECORDS_SQL = "WITH " + DECODED_CTE + """
+SELECT response_id, ticker, page_no, record_pos, author_info, rating, pros, cons FROM decoded"""
+
+STREAM_FETCH_STATUS_COUNTS_SQL = """
+SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, started_at)) AS window_start, feed, status,
+       count(*) AS attempts, CAST(coalesce(sum(rows_returned), 0) AS BIGINT) AS rows_returned
+FROM fetch_log GROUP BY ALL"""

@@ -23,9 +23,7 @@ def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -35,22 +33,33 @@ def _norm(v):
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return _norm(float(v))
+        return float(v)
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+def _sort_part(x):
+    if isinstance(x, float):
+        return (False, "float", f"{x:.5e}")
+    return (x is None, str(type(x)), str(x))
 
 
 def normalize(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+    normed = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(normed, key=lambda r: tuple(_sort_part(x) for x in r))
 
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(df, root: str, sql: str, check_columns: bool = True):
     cols, expected = duck_rows(root, sql)
     if check_columns:
@@ -59,4 +68,4 @@ def assert_same_rows(df, root: str, sql: str, check_columns: bool = True):
     want = normalize(expected)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert same_value(a, b), (a, b)
