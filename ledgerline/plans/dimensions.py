@@ -32,7 +32,8 @@ def company_dimension(constituents: DataFrame, sector: str = params.SECTOR,
     rows = sector_rows(constituents, sector).select(
         "row_pos", "symbol", "security", "gics_sector", "gics_sub_industry",
         "headquarters_location", "date_first_added", "founded")
-    numbered = sequential_key(rows, "_id", ["row_pos"])
+    blocks = rows.withColumn("_block", F.floor(F.col("row_pos") / 4096))
+    numbered = sequential_key(blocks, "_id", ["row_pos"], buckets=["_block"])
     if not keep_incomplete:
         bad = None
         for c in _REQUIRED:

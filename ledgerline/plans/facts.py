@@ -23,6 +23,7 @@ from ledgerline.plans.dimensions import COMPANY_CTE, MONTHS_CTE, company_dimensi
 from ledgerline.plans.statements import statement_periods
 from ledgerline.sources.fetches import CURRENT_FETCH_CTE, rows_of_current_fetch
 from ledgerline.sources.landed import STATEMENTS, Landed
+from ledgerline.session import checkpoint_dir
 from ledgerline.sources.responses import decode_reviews
 
 REJECT_COLUMNS = ["fact", "ticker", "raw_date", "reason"]
@@ -84,7 +85,8 @@ def stockprices_fact(price_feed: DataFrame, fetch_log: DataFrame, company: DataF
         nan_to_null("adj_close").alias("adj_close"), "volume",
     ).dropna(how="any", subset=["ticker_id", "security", "month_year_id", "opening", "high", "low",
                                 "closing", "adj_close", "volume"])
-    fact = sequential_key(bars, "index", ["ticker", "date"]).select(*STOCKPRICE_COLUMNS)
+    fact = sequential_key(bars, "index", ["ticker", "date"], buckets=["ticker", "month_year"]) \
+        .select(*STOCKPRICE_COLUMNS)
     return fact, rejected
 
 
@@ -99,7 +101,7 @@ def esg_fact(esg_feed: DataFrame, fetch_log: DataFrame, company: DataFrame,
     rejected = _rejects(scored, "esg_scores", "score_date", "date", months)
     keyed = _attach_month(scored.where(F.col("date").isNotNull()), months)
     fact = sequential_key(keyed.select(*[c for c in ESG_COLUMNS if c != "index"]), "index",
-                          ["ticker", "date"]).select(*ESG_COLUMNS)
+                          ["ticker", "date"], buckets=["ticker", "month_year"]).select(*ESG_COLUMNS)
     return fact, rejected
 
 
@@ -120,7 +122,8 @@ def financials_fact(statement_lines: DataFrame, fetch_log: DataFrame, company: D
                           months)
     shaped = keyed.select("month_year_id", "month_year", "ticker", "security", "ticker_id",
                           *[to_whole_millions(c).alias(c) for c in indicators])
-    fact = sequential_key(shaped, "index", ["ticker", "month_year"]).select(*FINANCIAL_COLUMNS)
+    fact = sequential_key(shaped, "index", ["ticker", "month_year"], buckets=["ticker", "month_year"]) \
+        .select(*FINANCIAL_COLUMNS)
     return fact, rejected
 
 
@@ -138,8 +141,8 @@ def reviews_fact(responses: DataFrame, company: DataFrame, months: DataFrame) ->
     keyed = _attach_month(shaped.where(F.col("date").isNotNull()), months).select(
         "ticker", "page_no", "record_pos", "ticker_id", "date", "month_year", "month_year_id",
         "author", "pros", "cons", "ratings")
-    fact = sequential_key(keyed, "index", ["ticker", "page_no", "record_pos", "ticker_id"]) \
-        .select(*REVIEW_COLUMNS)
+    fact = sequential_key(keyed, "index", ["ticker", "page_no", "record_pos", "ticker_id"],
+                          buckets=["ticker", "page_no"]).select(*REVIEW_COLUMNS)
     return fact, rejected
 
 
@@ -161,7 +164,9 @@ class Curated:
 
     @cached_property
     def company(self) -> DataFrame:
-        return company_dimension(self.landed.constituents, self.sector, self.keep_incomplete)
+        """The company dimension, materialised once: every fact joins it."""
+        checkpoint_dir(self.spark)
+        return company_dimension(self.landed.constituents, self.sector, self.keep_incomplete).checkpoint(eager=True)
 
     @cached_property
     def year(self) -> DataFrame:

@@ -7,7 +7,7 @@ latest 'ok' fetch (latest ``started_at``, then largest ``fetch_id``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import feed_date
@@ -26,11 +26,10 @@ def ok_fetches(fetch_log: DataFrame, feeds: list[str] | None = None) -> DataFram
 def current_fetches(fetch_log: DataFrame) -> DataFrame:
     """One row per (ticker, feed) with an 'ok' fetch: the latest one and how many 'ok' fetches exist."""
     ok = ok_fetches(fetch_log)
-    w = Window.partitionBy("ticker", "feed")
-    counted = ok.withColumn("ok_fetches", F.count(F.lit(1)).over(w))
-    latest = first_per_group(counted, ["ticker", "feed"],
-                             [F.col("started_at").desc(), F.col("fetch_id").desc()])
-    return latest.select("ticker", "feed", "fetch_id", "started_at", F.col("ok_fetches").cast("bigint"))
+    counts = ok.groupBy("ticker", "feed").agg(F.count(F.lit(1)).alias("ok_fetches"))
+    latest = first_per_group(ok, ["ticker", "feed"], [F.col("started_at").desc(), F.col("fetch_id").desc()])
+    return latest.join(counts, ["ticker", "feed"]).select("ticker", "feed", "fetch_id", "started_at",
+                                                          F.col("ok_fetches").cast("bigint"))
 
 
 def current_fetch_ids(fetch_log: DataFrame, feeds: list[str]) -> DataFrame:

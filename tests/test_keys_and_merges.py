@@ -71,3 +71,14 @@ def test_versioned_table_ignores_uncommitted_versions(spark):
     spark.range(5).write.mode("overwrite").parquet(table.version_path(7) + "/partial")   # no _SUCCESS at v=7
     assert table.versions() == [1]
     assert table.read().count() == 3
+
+
+def test_bucketed_key_matches_brute_force(spark):
+    # A hot ticker spread over many months, repeated rows and several tickers.
+    rows = [("HOT", f"2021-{1 + i % 12:02d}", i % 7, float(i % 5)) for i in range(400)]
+    rows += [("A", "2021-01", 1, 1.0), ("A", "2021-01", 1, 1.0), ("B", "2020-12", 0, 2.0)]
+    df = spark.createDataFrame(rows, "ticker string, month string, day int, v double")
+    got = sequential_key(df, "idx", ["ticker", "month", "day"], buckets=["ticker", "month"]).collect()
+    assert sorted(r["idx"] for r in got) == list(range(1, len(rows) + 1))
+    by_key = sorted(got, key=lambda r: r["idx"])
+    assert [(r["ticker"], r["month"], r["day"], r["v"]) for r in by_key] == sorted(rows)
