@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.upsert import VersionedTable, upsert_latest
 from ledgerline.plans.facts import CURATED_CTES as _CURATED, Curated
-from ledgerline.session import scratch_path
+from ledgerline.session import checkpoint_dir, scratch_path
 from ledgerline.sources.fetches import counting_esg_rows
 from ledgerline.sources.landed import Landed
 
@@ -144,6 +144,7 @@ def kmeans_profiles(points: DataFrame, k: int = 4, max_iter: int = 50) -> DataFr
     Only the k centres travel to the driver each round; assignment is a column
     expression over the distributed points and the new centres one grouped mean.
     """
+    checkpoint_dir(points.sparkSession)
     points = points.checkpoint(eager=True)
     seeds = points.orderBy("ticker").limit(k).collect()
     centres = [(r["e_mean"], r["s_mean"], r["g_mean"]) for r in seeds]

@@ -20,7 +20,6 @@ from ledgerline.functions.numbers import nan_to_null, to_whole_millions
 from ledgerline.functions.text import author_part, strip_chars
 from ledgerline.operators.keys import sequential_key
 from ledgerline.plans.dimensions import COMPANY_CTE, MONTHS_CTE, company_dimension, month_dimension
-from ledgerline.plans.statements import statement_periods
 from ledgerline.sources.fetches import CURRENT_FETCH_CTE, rows_of_current_fetch
 from ledgerline.sources.landed import STATEMENTS, Landed
 from ledgerline.session import checkpoint_dir
@@ -105,6 +104,28 @@ def esg_fact(esg_feed: DataFrame, fetch_log: DataFrame, company: DataFrame,
     return fact, rejected
 
 
+def statement_join(lines: DataFrame) -> DataFrame:
+    """One row per cash-flow period with the seven indicators, in one grouped pass over the lines.
+
+    Cash-flow periods decide which rows exist; income indicators attach where
+    the period has an income statement; balance indicators attach only where
+    it has an income statement too.  Conditional aggregation replaces the
+    three pivots and two joins, so the lines are scanned and shuffled once.
+    """
+    st, metric = F.col("statement"), F.col("metric")
+    value = nan_to_null("value")
+    aggs = [F.max(F.when(st == "cash_flow", 1)).alias("_cf"),
+            F.max(F.when(st == "income_statement", 1)).alias("_inc")]
+    for statement, metrics in INDICATORS.items():
+        for provider, name in metrics.items():
+            aggs.append(F.max(F.when((st == statement) & (metric == provider), value)).alias(name))
+    grouped = lines.groupBy("ticker", "end_date").agg(*aggs).where(F.col("_cf").isNotNull())
+    balance = list(INDICATORS["balance_sheet"].values())
+    return grouped.select("ticker", "end_date",
+                          *[F.when(F.col("_inc").isNotNull(), F.col(c)).alias(c) for c in balance],
+                          *[F.col(c) for s in ("income_statement", "cash_flow") for c in INDICATORS[s].values()])
+
+
 def financials_fact(statement_lines: DataFrame, fetch_log: DataFrame, company: DataFrame,
                     months: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Yearly indicators: cash-flow periods, income where present, balance only with income too."""
@@ -113,9 +134,7 @@ def financials_fact(statement_lines: DataFrame, fetch_log: DataFrame, company: D
     periods = lines.select("ticker", "statement", "end_date").distinct() \
         .withColumn("date", statement_date("end_date"))
     rejected = _rejects(periods, "financials", "end_date", "date", months)
-    wide = {s: statement_periods(lines, s, INDICATORS[s]) for s in STATEMENTS}
-    income_balance = wide["income_statement"].join(wide["balance_sheet"], ["ticker", "end_date"], "left")
-    joined = wide["cash_flow"].join(income_balance, ["ticker", "end_date"], "left")
+    joined = statement_join(lines)
     indicators = [v for s in STATEMENTS for v in INDICATORS[s].values()]
     keyed = _attach_company(joined, company).dropna(how="any", subset=["ticker_id", "security", *indicators])
     keyed = _attach_month(keyed.withColumn("date", statement_date("end_date")).where(F.col("date").isNotNull()),

@@ -237,7 +237,7 @@ _PAIR_STATS = StructType([StructField("sector", StringType()), StructField("tick
                           StructField("sxy", DoubleType())])
 
 
-def pair_correlations(member_rets: DataFrame, min_days: int = 60, block_days: int = 91) -> DataFrame:
+def pair_correlations(member_rets: DataFrame, min_days: int = 60, block_days: int = 366) -> DataFrame:
     """Pearson correlation of returns for every same-sector ticker pair with enough shared dates.
 
     Pairs are never formed by a self-join per date.  Each task takes one sector
