@@ -19,6 +19,7 @@ from ledgerline.functions.dates import feed_date, month_key, review_date, review
 from ledgerline.functions.numbers import nan_to_null, to_whole_millions
 from ledgerline.functions.text import author_part, strip_chars
 from ledgerline.operators.keys import sequential_key
+from ledgerline.operators.reshape import union_ragged
 from ledgerline.plans.dimensions import COMPANY_CTE, MONTHS_CTE, company_dimension, month_dimension
 from ledgerline.sources.fetches import CURRENT_FETCH_CTE, rows_of_current_fetch
 from ledgerline.sources.landed import STATEMENTS, Landed
@@ -226,8 +227,7 @@ class Curated:
 
     @property
     def rejected(self) -> DataFrame:
-        return (self._financials[1].unionByName(self._esg[1]).unionByName(self._reviews[1])
-                .unionByName(self._stockprices[1]))
+        return union_ragged([self._financials[1], self._esg[1], self._reviews[1], self._stockprices[1]])
 
     def tables(self) -> dict[str, DataFrame]:
         """The six curated tables by warehouse name, dimensions first."""
