@@ -18,6 +18,25 @@ _SESSION_CONF = {
 }
 
 
+# Settings for a large cluster run (hundreds of executors, tens of terabytes of landed feeds).
+# Adaptive execution sizes shuffles at run time: it coalesces small partitions, splits skewed
+# ones and turns a join into a broadcast only once the small side's real size is known.
+CLUSTER_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+}
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app_name: str = "ledgerline") -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE on)."""
