@@ -15,7 +15,7 @@ from ledgerline.plans.dimensions import sector_rows
 from ledgerline.plans.dimensions import LISTING_DATE_SQL
 from ledgerline.plans.facts import CURATED_CTES, DECODED_CTE, Curated
 from ledgerline.plans.prices import MERGED_PRICES_CTE, merged_prices
-from ledgerline.sources.fetches import rows_of_ok_fetches
+from ledgerline.sources.fetches import counting_price_rows, rows_of_ok_fetches
 from ledgerline.sources.landed import Landed
 from ledgerline.sources.responses import decode_reviews
 
@@ -316,3 +316,54 @@ WAREHOUSE_NULL_VIOLATIONS_SQL = "WITH " + CURATED_CTES + ", " + _WAREHOUSE_TABLE
     f"""
 SELECT '{t}' AS "table", '{c}' AS "column", count(*) AS null_rows FROM {t} WHERE {c} IS NULL HAVING count(*) > 0"""
     for t, cols in checks.MANDATORY.items() for c in cols)
+
+
+def fetch_health_by_day(fetch_log: DataFrame) -> DataFrame:
+    """Per feed and UTC day of start: attempts by outcome, rows returned and fetch durations."""
+    seconds = F.unix_micros("ended_at") - F.unix_micros("started_at")
+    return fetch_log.groupBy("feed", F.to_date("started_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("status") == "ok").alias("ok_fetches"),
+        F.count_if(F.col("status") == "empty").alias("empty_fetches"),
+        F.count_if(~F.col("status").isin("ok", "empty")).alias("failed_fetches"),
+        F.coalesce(F.sum("rows_returned"), F.lit(0)).cast("bigint").alias("rows_returned"),
+        (F.avg(seconds) / 1e6).alias("avg_seconds"),
+        (F.max(seconds) / 1e6).alias("max_seconds"))
+
+
+def fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    """Daily health of each feed's fetches: outcomes, rows returned and how long fetches took."""
+    return fetch_health_by_day(Landed(spark, root).fetch_log)
+
+
+def arrival_delays(price_rows: DataFrame) -> DataFrame:
+    """Per ticker and trade year: how many days after the trade date each bar first arrived."""
+    first = price_rows.groupBy("ticker", "date").agg(F.min("fetched_at").alias("_first"))
+    delay = F.datediff(F.to_date("_first"), F.col("date"))
+    return first.groupBy("ticker", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("bars"), F.avg(delay).alias("avg_delay_days"),
+        F.max(delay).alias("max_delay_days")).select("ticker", F.col("year").cast("int"), "bars",
+                                                      "avg_delay_days", F.col("max_delay_days").cast("int"))
+
+
+def bar_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How late daily bars arrive: days from trade date to the first successful fetch delivering them."""
+    landed = Landed(spark, root)
+    return arrival_delays(counting_price_rows(landed.price_feed, landed.fetch_log))
+
+
+FETCH_HEALTH_SQL = """
+SELECT feed, CAST(timezone('UTC', started_at) AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'ok') AS ok_fetches, count(*) FILTER (WHERE status = 'empty') AS empty_fetches,
+       count(*) FILTER (WHERE status NOT IN ('ok', 'empty')) AS failed_fetches,
+       CAST(coalesce(sum(rows_returned), 0) AS BIGINT) AS rows_returned,
+       avg(epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS avg_seconds,
+       max(epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS max_seconds
+FROM fetch_log GROUP BY feed, CAST(timezone('UTC', started_at) AS DATE)"""
+
+BAR_ARRIVAL_DELAY_SQL = "WITH " + MERGED_PRICES_CTE + """
+SELECT ticker, CAST(year(date) AS INTEGER) AS year, count(*) AS bars, avg(delay) AS avg_delay_days,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM (SELECT ticker, date, CAST(timezone('UTC', min(fetched_at)) AS DATE) - date AS delay
+      FROM price_counting GROUP BY ticker, date) t
+GROUP BY ticker, year(date)"""
