@@ -100,7 +100,7 @@ def growth(financials: DataFrame) -> DataFrame:
 
 def revenue_growth_yoy(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year growth of revenue and net income for each company's fiscal periods."""
-    return growth(Curated(spark, root).financials)
+    return growth(Curated(spark, root).rows("financials"))
 
 
 def financial_rollup(financials: DataFrame, company: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def financial_rollup(financials: DataFrame, company: DataFrame) -> DataFrame:
 def sector_financial_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and net income totals by sub-industry, sector and overall for each fiscal year."""
     c = Curated(spark, root)
-    return financial_rollup(c.financials, c.company)
+    return financial_rollup(c.rows("financials"), c.company)
 
 
 # ---------------------------------------------------------------------------

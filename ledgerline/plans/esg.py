@@ -72,7 +72,7 @@ def subindustry_percentiles(esg: DataFrame, company: DataFrame, year: int = 2021
 def esg_subindustry_percentile(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     """Where each company's mean ESG score for a year stands among its sub-industry peers."""
     c = Curated(spark, root)
-    return subindustry_percentiles(c.esg_scores, c.company, year)
+    return subindustry_percentiles(c.rows("esg_scores"), c.company, year)
 
 
 def yearly_changes(esg: DataFrame) -> DataFrame:

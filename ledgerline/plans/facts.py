@@ -70,7 +70,7 @@ def _attach_month(df: DataFrame, months: DataFrame, date_col: str = "date") -> D
 
 
 def stockprices_fact(price_feed: DataFrame, fetch_log: DataFrame, company: DataFrame, months: DataFrame,
-                     start=params.PRICE_START, as_of=params.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+                     start=params.PRICE_START, as_of=params.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Daily bars of each ticker's current price fetch inside [start, as_of), keyed and complete."""
     start, as_of = params.to_date(start), params.to_date(as_of)
     rows = rows_of_current_fetch(price_feed, fetch_log, ["prices"]).withColumn("date", feed_date("trade_date"))
@@ -87,11 +87,11 @@ def stockprices_fact(price_feed: DataFrame, fetch_log: DataFrame, company: DataF
                                 "closing", "adj_close", "volume"])
     fact = sequential_key(bars, "index", ["ticker", "date"], buckets=["ticker", "month_year"]) \
         .select(*STOCKPRICE_COLUMNS)
-    return fact, rejected
+    return fact, rejected, bars
 
 
 def esg_fact(esg_feed: DataFrame, fetch_log: DataFrame, company: DataFrame,
-             months: DataFrame) -> tuple[DataFrame, DataFrame]:
+             months: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Monthly ESG scores of each ticker's current ESG fetch, whole history, keyed and complete."""
     rows = rows_of_current_fetch(esg_feed, fetch_log, ["esg"]).withColumn("date", feed_date("score_date"))
     scored = _attach_company(rows, company).select(
@@ -102,7 +102,7 @@ def esg_fact(esg_feed: DataFrame, fetch_log: DataFrame, company: DataFrame,
     keyed = _attach_month(scored.where(F.col("date").isNotNull()), months)
     fact = sequential_key(keyed.select(*[c for c in ESG_COLUMNS if c != "index"]), "index",
                           ["ticker", "date"], buckets=["ticker", "month_year"]).select(*ESG_COLUMNS)
-    return fact, rejected
+    return fact, rejected, keyed
 
 
 def statement_join(lines: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def statement_join(lines: DataFrame) -> DataFrame:
 
 
 def financials_fact(statement_lines: DataFrame, fetch_log: DataFrame, company: DataFrame,
-                    months: DataFrame) -> tuple[DataFrame, DataFrame]:
+                    months: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Yearly indicators: cash-flow periods, income where present, balance only with income too."""
     lines = rows_of_current_fetch(statement_lines, fetch_log, list(STATEMENTS)) \
         .where(F.col("end_date") != F.lit("TTM"))
@@ -144,10 +144,11 @@ def financials_fact(statement_lines: DataFrame, fetch_log: DataFrame, company: D
                           *[to_whole_millions(c).alias(c) for c in indicators])
     fact = sequential_key(shaped, "index", ["ticker", "month_year"], buckets=["ticker", "month_year"]) \
         .select(*FINANCIAL_COLUMNS)
-    return fact, rejected
+    return fact, rejected, shaped
 
 
-def reviews_fact(responses: DataFrame, company: DataFrame, months: DataFrame) -> tuple[DataFrame, DataFrame]:
+def reviews_fact(responses: DataFrame, company: DataFrame,
+                 months: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decoded reviews of listed companies with cleaned text and the date and author split out."""
     reviews = _attach_company(decode_reviews(responses), company.select("ticker", "ticker_id", "security"))
     shaped = reviews.select(
@@ -163,7 +164,7 @@ def reviews_fact(responses: DataFrame, company: DataFrame, months: DataFrame) ->
         "author", "pros", "cons", "ratings")
     fact = sequential_key(keyed, "index", ["ticker", "page_no", "record_pos", "ticker_id"],
                           buckets=["ticker", "page_no"]).select(*REVIEW_COLUMNS)
-    return fact, rejected
+    return fact, rejected, keyed
 
 
 class Curated:
@@ -229,6 +230,15 @@ class Curated:
     def rejected(self) -> DataFrame:
         return union_ragged([self._financials[1], self._esg[1], self._reviews[1], self._stockprices[1]])
 
+    def rows(self, name: str) -> DataFrame:
+        """A fact's rows before the ``index`` is numbered, for jobs that never read the key.
+
+        Reports and aggregates skip the numbering pass this way; the rows are
+        exactly those of the keyed table.
+        """
+        return {"stockprices": self._stockprices, "esg_scores": self._esg, "financials": self._financials,
+                "glassdoor_reviews": self._reviews}[name][2]
+
     def tables(self) -> dict[str, DataFrame]:
         """The six curated tables by warehouse name, dimensions first."""
         return {"company": self.company, "year": self.year, "financials": self.financials,

@@ -73,21 +73,21 @@ def movers_report(prices: DataFrame, company: DataFrame, as_of, lag_days: int =
 def rating_ranking(spark: SparkSession, root: str, k: int = 10, ascending: bool = True) -> DataFrame:
     """Companies by mean employee rating, lowest first by default."""
     c = Curated(spark, root)
-    return rating_report(c.glassdoor_reviews, c.company, k, ascending)
+    return rating_report(c.rows("glassdoor_reviews"), c.company, k, ascending)
 
 
 def price_ranking(spark: SparkSession, root: str, end="2021-12-31", start=None, k: int = 10,
                   midpoint: bool = False, as_of=params.DEFAULT_AS_OF) -> DataFrame:
     """Companies by price level of their bars up to ``end``."""
     c = Curated(spark, root, as_of=as_of)
-    return price_report(c.stockprices, c.company, end, start, k, midpoint)
+    return price_report(c.rows("stockprices"), c.company, end, start, k, midpoint)
 
 
 def esg_ranking(spark: SparkSession, root: str, year: int = 2021, k: int = 10,
                 include_start: bool = False) -> DataFrame:
     """Companies by mean total ESG score within one year."""
     c = Curated(spark, root)
-    return esg_report(c.esg_scores, c.company, year, k, include_start)
+    return esg_report(c.rows("esg_scores"), c.company, year, k, include_start)
 
 
 def headquarters_ranking(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -99,7 +99,7 @@ def daily_movers(spark: SparkSession, root: str, as_of=params.DEFAULT_AS_OF, lag
                  k: int = 10) -> DataFrame:
     """Largest open-to-close moves on the day ``lag_days`` before the run date."""
     c = Curated(spark, root, as_of=as_of)
-    return movers_report(c.stockprices, c.company, as_of, lag_days, k)
+    return movers_report(c.rows("stockprices"), c.company, as_of, lag_days, k)
 
 
 # DuckDB statements of the five reports (default parameters), used to check the plans.
