@@ -15,9 +15,19 @@ def try_date(text, fmt: str) -> Column:
     return F.try_to_date(_col(text), fmt)
 
 
+def iso_date(text) -> Column:
+    """Text that is exactly yyyy-MM-dd (a real calendar day) as a date, else null.
+
+    A shape check plus Spark's own string-to-date cast: the same result as
+    parsing with the pattern, without a formatter per row.
+    """
+    t = _col(text)
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), t.try_cast("date"))
+
+
 def feed_date(text) -> Column:
     """First ten characters read as yyyy-MM-dd (drops ' 00:00:00' and offsets)."""
-    return try_date(F.substring(_col(text), 1, 10), "yyyy-MM-dd")
+    return iso_date(F.substring(_col(text), 1, 10))
 
 
 def listing_date(text) -> Column:
@@ -41,7 +51,7 @@ def review_date(date_text) -> Column:
 
 def statement_date(text) -> Column:
     """A statement period end: exactly yyyy-MM-dd."""
-    return try_date(_col(text), "yyyy-MM-dd")
+    return iso_date(text)
 
 
 def month_key(date) -> Column:
