@@ -13,6 +13,7 @@ written its ``_SUCCESS`` marker, so a stopped write never becomes current.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators.latest import first_per_group
 
@@ -64,3 +65,76 @@ class VersionedTable:
         version = (versions[-1] + 1) if versions else 1
         df.write.mode("overwrite").parquet(self.version_path(version))
         return version
+
+
+class BucketedHistory:
+    """A history table whose rows are split into hash buckets, upserted one micro-batch at a time.
+
+    Version ``v`` holds only the buckets that batch ``v`` touched, written by
+    one partitioned write and committed by its ``_SUCCESS`` marker.  A bucket's
+    current rows are those of the latest committed version that holds it, so
+    a batch rewrites the buckets it touches and nothing else.  Buckets hash
+    the key columns (for prices: ticker and trade year), so a hot ticker's
+    history is spread over many buckets.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, bucket_of: Column, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.bucket_of = bucket_of
+        self.buckets = buckets
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        jvm, fs = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[2:]))
+        return sorted(found)
+
+    def version_path(self, version: int) -> str:
+        return f"{self.root}/v={version:010d}"
+
+    def current_paths(self, below: int | None = None, only: set[int] | None = None) -> list[str]:
+        """Folder of each bucket's latest committed version (optionally before version ``below``)."""
+        jvm, fs = self._fs()
+        latest: dict[int, str] = {}
+        for version in self.versions():
+            if below is not None and version >= below:
+                continue
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(self.version_path(version))):
+                name = status.getPath().getName()
+                if name.startswith("bucket="):
+                    bucket = int(name[len("bucket="):])
+                    if only is None or bucket in only:
+                        latest[bucket] = status.getPath().toString()
+        return [latest[b] for b in sorted(latest)]
+
+    def read(self, below: int | None = None, only: set[int] | None = None) -> DataFrame | None:
+        paths = self.current_paths(below, only)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def upsert(self, version: int, batch: DataFrame, merge) -> bool:
+        """Write version ``version``: ``merge(batch, current rows of the touched buckets)``.
+
+        Returns False when that version is already committed (a replayed batch).
+        Only the bucket numbers of the batch reach the driver, at most ``buckets``.
+        """
+        if version in self.versions():
+            return False
+        tagged = batch.withColumn("bucket", F.pmod(self.bucket_of, F.lit(self.buckets)).cast("int"))
+        touched = {r["bucket"] for r in tagged.select("bucket").distinct().collect()}
+        existing = self.read(below=version, only=touched)
+        merged = merge(batch, existing)
+        merged.withColumn("bucket", F.pmod(self.bucket_of, F.lit(self.buckets)).cast("int")) \
+            .write.mode("overwrite").partitionBy("bucket").parquet(self.version_path(version))
+        return True

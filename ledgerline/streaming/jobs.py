@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgerline.functions.dates import feed_date
 from ledgerline.functions.numbers import nan_to_null
-from ledgerline.operators.upsert import VersionedTable
+from ledgerline.operators.upsert import BucketedHistory
 from ledgerline.plans.facts import DECODED_CTE
 from ledgerline.plans.prices import MERGE_PRICE_FETCHES_SQL, PRICE_HISTORY_COLUMNS, merge_prices
 from ledgerline.session import scratch_path
@@ -42,27 +42,28 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def price_history(spark: SparkSession, target: str, buckets: int = 64) -> BucketedHistory:
+    """The streamed price history at ``target``, bucketed by ticker and trade year."""
+    return BucketedHistory(spark, target, F.xxhash64("ticker", F.year("date")), buckets)
+
+
 def price_upsert_stream(spark: SparkSession, source: str, fetch_log: DataFrame, target: str, checkpoint: str,
-                        files_per_batch: int | None = None):
+                        files_per_batch: int | None = None, buckets: int = 64):
     """Start a stream that upserts each micro-batch of landed price rows into ``target``.
 
-    Version ``batch_id + 1`` of the target holds the history after batch
-    ``batch_id``; a replayed batch whose version is already committed is
-    skipped, and a half-written one is rewritten.
+    Version ``batch_id + 1`` of the target holds the buckets that batch touched;
+    a replayed batch whose version is already committed is skipped, and a
+    half-written one is rewritten.  Untouched buckets are never rewritten.
     """
     ok_ids = ok_fetches(fetch_log).select("fetch_id")
-    table = VersionedTable(spark, target)
+    history = price_history(spark, target, buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in table.versions():
-            return
-        earlier = [v for v in table.versions() if v < version]
-        history = spark.read.parquet(table.version_path(earlier[-1])) if earlier else None
         rows = batch.join(ok_ids, "fetch_id", "left_semi").withColumn("date", feed_date("trade_date")) \
             .where(F.col("date").isNotNull()) \
             .withColumns({c: nan_to_null(c) for c in ("open", "high", "low", "close", "adj_close")})
-        merge_prices(rows, history).write.mode("overwrite").parquet(table.version_path(version))
+        history.upsert(batch_id + 1, rows, lambda new, old: merge_prices(
+            new, None if old is None else old.select(*PRICE_HISTORY_COLUMNS)))
 
     stream = read_stream(spark, source, SCHEMAS["price_feed"], files_per_batch)
     return (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -76,7 +77,7 @@ def stream_price_upsert(spark: SparkSession, root: str, out: str | None = None,
     landed = Landed(spark, root)
     _run(price_upsert_stream(spark, landed_stream_path(root, "price_feed"), landed.fetch_log,
                              f"{out}/price_history", f"{out}/_checkpoints/price_history", files_per_batch))
-    history = VersionedTable(spark, f"{out}/price_history").read()
+    history = price_history(spark, f"{out}/price_history").read()
     if history is None:
         return spark.createDataFrame([], PRICE_HISTORY_SCHEMA)
     return history.select(*PRICE_HISTORY_COLUMNS)

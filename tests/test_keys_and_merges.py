@@ -82,3 +82,25 @@ def test_bucketed_key_matches_brute_force(spark):
     assert sorted(r["idx"] for r in got) == list(range(1, len(rows) + 1))
     by_key = sorted(got, key=lambda r: r["idx"])
     assert [(r["ticker"], r["month"], r["day"], r["v"]) for r in by_key] == sorted(rows)
+
+
+def test_bucketed_history_rewrites_only_touched_buckets(spark):
+    import os
+    from pyspark.sql import functions as F
+    from ledgerline.operators.upsert import BucketedHistory
+    root = scratch_path(spark, "bucketed_test")
+    history = BucketedHistory(spark, root, F.xxhash64("ticker", F.year("date")), buckets=16)
+    t1, t2 = dt.datetime(2022, 1, 1), dt.datetime(2022, 3, 1)
+    first = [_price(t, dt.date(2021, 1, 4 + i), 10.0 + i, 1, t1) for t in ("A", "B", "C") for i in range(3)]
+    second = [_price("A", dt.date(2021, 1, 4), 99.0, 2, t2)]
+
+    def merge(new, old):
+        return merge_prices(new, None if old is None else old.select(*[c for c in old.columns if c != "bucket"]))
+
+    assert history.upsert(1, spark.createDataFrame(first, PRICE_SCHEMA), merge)
+    assert history.upsert(2, spark.createDataFrame(second, PRICE_SCHEMA), merge)
+    assert not history.upsert(2, spark.createDataFrame(second, PRICE_SCHEMA), merge)    # replayed batch
+    written = [n for n in os.listdir(history.version_path(2).replace("file:", "")) if n.startswith("bucket=")]
+    assert len(written) == 1
+    rows = {(r["ticker"], r["date"]): r["close"] for r in history.read().collect()}
+    assert len(rows) == 9 and rows[("A", dt.date(2021, 1, 4))] == 99.0 and rows[("B", dt.date(2021, 1, 4))] == 10.0

@@ -41,10 +41,9 @@ def test_price_stream_restart_matches_batch_merge(spark, sf001, work):
         for p in batch:
             os.link(p, os.path.join(landing, os.path.basename(p)))
         jobs.price_upsert_stream(spark, landing, landed.fetch_log, target, ckpt, files_per_batch=1).awaitTermination()
-    from ledgerline.operators.upsert import VersionedTable
-    table = VersionedTable(spark, target)
-    assert len(table.versions()) == 4
-    got = table.read().select(*jobs.PRICE_HISTORY_COLUMNS)
+    history = jobs.price_history(spark, target)
+    assert history.versions() == [1, 2, 3, 4]
+    got = history.read().select(*jobs.PRICE_HISTORY_COLUMNS)
     want = merged_prices(landed)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
