@@ -81,3 +81,59 @@ def test_esg_and_rating_and_headquarters(spark):
         [("DDD", 2.0), ("AAA", 4.5)]
     assert [(r.number, r.headquarters) for r in reports.headquarters_report(company).collect()] == \
         [(2, "Albany, New York")]
+
+
+def test_statement_join_keeps_only_complete_cash_flow_periods(spark):
+    from ledgerline.functions.numbers import to_whole_millions
+    from ledgerline.plans.facts import statement_join
+    lines = []
+
+    def add(ticker, statement, end, metrics):
+        lines.extend((ticker, statement, end, m, v) for m, v in metrics.items())
+
+    bal = {"totalAssets": 2_500_000.0, "totalLiab": -2_500_000.0, "totalStockholderEquity": 1_400_000.0}
+    inc = {"totalRevenue": 5e6, "grossProfit": 4e6, "netIncome": 1e6}
+    cash = {"totalCashFromOperatingActivities": 2e6}
+    add("AAA", "balance_sheet", "2020-12-31", bal)
+    add("AAA", "income_statement", "2020-12-31", inc)
+    add("AAA", "cash_flow", "2020-12-31", cash)
+    add("AAA", "balance_sheet", "2021-12-31", bal)
+    add("AAA", "cash_flow", "2021-12-31", cash)
+    add("DDD", "income_statement", "2020-12-31", inc)
+    add("DDD", "cash_flow", "2020-12-31", cash)
+    add("DDD", "balance_sheet", "2021-12-31", bal)
+    add("DDD", "income_statement", "2021-12-31", inc)
+    df = spark.createDataFrame(lines, "ticker string, statement string, end_date string, metric string, value double")
+    joined = {(r.ticker, r.end_date): r for r in statement_join(df).collect()}
+    assert set(joined) == {("AAA", "2020-12-31"), ("AAA", "2021-12-31"), ("DDD", "2020-12-31")}
+    assert joined[("AAA", "2021-12-31")].total_assets is None and joined[("AAA", "2021-12-31")].total_revenue is None
+    assert joined[("DDD", "2020-12-31")].total_assets is None
+    complete = [k for k, r in joined.items() if None not in tuple(r)]
+    assert complete == [("AAA", "2020-12-31")]
+    millions = spark.createDataFrame([(2_500_000.0,), (-2_500_000.0,), (1_400_000.0,)], "v double") \
+        .select(to_whole_millions("v").alias("m")).collect()
+    assert [r.m for r in millions] == [3, -3, 1]
+
+
+def test_review_fact_cleans_text_and_splits_author(spark):
+    import json
+    from ledgerline.plans.dimensions import month_dimension
+    from ledgerline.plans.facts import reviews_fact
+    # Made-up review-service responses for two listed companies.
+    body_a = {"result": {"reviews": [
+        {"author_info": "5 Apr 2022 - Analyst", "rating": "5.0", "pros": "work-life=good", "cons": "- long hours"},
+        {"author_info": "Apr 6, 2022 09:30 - Director - Risk", "rating": "4", "pros": 'a "calm", kind team'}]}}
+    body_d = {"result": {"reviews": [{"author_info": "7 Sept 2022", "rating": "", "pros": "pay", "cons": "=="},
+                                     {"author_info": "Software Engineer", "rating": "3.0", "pros": "x", "cons": "y"}]}}
+    responses = spark.createDataFrame([(1, "AAA", 1, json.dumps(body_a)), (2, "DDD", 1, json.dumps(body_d))],
+                                      "response_id long, ticker string, page_no int, body string")
+    fact, rejected, _ = reviews_fact(responses, _company(spark), month_dimension(spark))
+    rows = sorted(fact.collect(), key=lambda r: r["index"])
+    assert [r["index"] for r in rows] == [1, 2, 3]
+    assert [(r.ticker, r.author, r.pros, r.cons, r.ratings, str(r.date)) for r in rows] == [
+        ("AAA", "Analyst", "worklifegood", " long hours", 5.0, "2022-04-05"),
+        ("AAA", "Director", 'a "calm", kind team', None, 4.0, "2022-04-06"),
+        ("DDD", None, "pay", "", None, "2022-09-07")]
+    assert {r.month_year_id for r in rows} == {124, 129}
+    assert [(r.fact, r.ticker, r.raw_date, r.reason) for r in rejected.collect()] == \
+        [("glassdoor_reviews", "DDD", "Software Engineer", "unparseable_date")]
