@@ -72,8 +72,15 @@ def _attach_month(df: DataFrame, months: DataFrame, date_col: str = "date") -> D
 def stockprices_fact(price_feed: DataFrame, fetch_log: DataFrame, company: DataFrame, months: DataFrame,
                      start=params.PRICE_START, as_of=params.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Daily bars of each ticker's current price fetch inside [start, as_of), keyed and complete."""
+    return stockprices_from_rows(rows_of_current_fetch(price_feed, fetch_log, ["prices"]), company, months,
+                                 start, as_of)
+
+
+def stockprices_from_rows(feed_rows: DataFrame, company: DataFrame, months: DataFrame, start=params.PRICE_START,
+                          as_of=params.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The price fact from already selected feed rows (the current fetch of each ticker)."""
     start, as_of = params.to_date(start), params.to_date(as_of)
-    rows = rows_of_current_fetch(price_feed, fetch_log, ["prices"]).withColumn("date", feed_date("trade_date"))
+    rows = feed_rows.withColumn("date", feed_date("trade_date"))
     windowed = rows.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(as_of)))
     rejected = _rejects(rows.where(F.col("date").isNull()) .unionByName(windowed), "stockprices",
                         "trade_date", "date", months)
@@ -93,7 +100,13 @@ def stockprices_fact(price_feed: DataFrame, fetch_log: DataFrame, company: DataF
 def esg_fact(esg_feed: DataFrame, fetch_log: DataFrame, company: DataFrame,
              months: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Monthly ESG scores of each ticker's current ESG fetch, whole history, keyed and complete."""
-    rows = rows_of_current_fetch(esg_feed, fetch_log, ["esg"]).withColumn("date", feed_date("score_date"))
+    return esg_from_rows(rows_of_current_fetch(esg_feed, fetch_log, ["esg"]), company, months)
+
+
+def esg_from_rows(feed_rows: DataFrame, company: DataFrame,
+                  months: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ESG fact from already selected feed rows (the current fetch of each ticker)."""
+    rows = feed_rows.withColumn("date", feed_date("score_date"))
     scored = _attach_company(rows, company).select(
         "ticker", "ticker_id", "security", "date", "score_date",
         *[nan_to_null(c).alias(c) for c in ("e_score", "s_score", "g_score", "total_score")],
@@ -132,10 +145,24 @@ def financials_fact(statement_lines: DataFrame, fetch_log: DataFrame, company: D
     """Yearly indicators: cash-flow periods, income where present, balance only with income too."""
     lines = rows_of_current_fetch(statement_lines, fetch_log, list(STATEMENTS)) \
         .where(F.col("end_date") != F.lit("TTM"))
-    periods = lines.select("ticker", "statement", "end_date").distinct() \
-        .withColumn("date", statement_date("end_date"))
+    periods = lines.select("ticker", "statement", "end_date").distinct()
+    return financials_from_periods(statement_join(lines), periods, company, months)
+
+
+def join_pivoted(balance: DataFrame, income: DataFrame, cash: DataFrame) -> DataFrame:
+    """The statement join over per-period rows: cash flow decides, balance only where income exists."""
+    return cash.join(income.join(balance, ["ticker", "end_date"], "left"), ["ticker", "end_date"], "left")
+
+
+def financials_from_periods(joined: DataFrame, periods: DataFrame, company: DataFrame,
+                            months: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The financials fact from joined statement periods (TTM already excluded).
+
+    ``periods`` holds the distinct (ticker, statement, end_date) that are checked
+    for readable, in-calendar dates.
+    """
+    periods = periods.withColumn("date", statement_date("end_date"))
     rejected = _rejects(periods, "financials", "end_date", "date", months)
-    joined = statement_join(lines)
     indicators = [v for s in STATEMENTS for v in INDICATORS[s].values()]
     keyed = _attach_company(joined, company).dropna(how="any", subset=["ticker_id", "security", *indicators])
     keyed = _attach_month(keyed.withColumn("date", statement_date("end_date")).where(F.col("date").isNotNull()),
@@ -150,7 +177,13 @@ def financials_fact(statement_lines: DataFrame, fetch_log: DataFrame, company: D
 def reviews_fact(responses: DataFrame, company: DataFrame,
                  months: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decoded reviews of listed companies with cleaned text and the date and author split out."""
-    reviews = _attach_company(decode_reviews(responses), company.select("ticker", "ticker_id", "security"))
+    return reviews_from_decoded(decode_reviews(responses), company, months)
+
+
+def reviews_from_decoded(decoded: DataFrame, company: DataFrame,
+                         months: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The review fact from decoded review records."""
+    reviews = _attach_company(decoded, company.select("ticker", "ticker_id", "security"))
     shaped = reviews.select(
         "ticker", "page_no", "record_pos", "ticker_id",
         review_date_text("author_info").alias("raw_date"),

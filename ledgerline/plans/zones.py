@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from ledgerline import params
 from ledgerline.functions.dates import feed_date
@@ -24,14 +24,17 @@ from ledgerline.operators import checks
 from ledgerline.operators.upsert import VersionedTable
 from ledgerline.plans import reports
 from ledgerline.plans.dimensions import sector_rows
-from ledgerline.plans.facts import CURATED_CTES, Curated
+from ledgerline.operators.reshape import union_ragged
+from ledgerline.plans.dimensions import company_dimension, month_dimension
+from ledgerline.plans.facts import (CURATED_CTES, Curated, esg_from_rows, financials_from_periods, join_pivoted,
+                                   reviews_from_decoded, stockprices_from_rows)
 from ledgerline.plans.statements import (BALANCE_METRICS, CASH_FLOW_METRICS, INCOME_METRICS,
                                          PIVOT_BALANCE_SHEET_SQL, PIVOT_CASH_FLOW_SQL, PIVOT_INCOME_STATEMENT_SQL,
                                          statement_periods, universe_lines)
-from ledgerline.session import scratch_path
+from ledgerline.session import checkpoint_dir, scratch_path
 from ledgerline.sources.csv_zone import read_csv, write_csv
 from ledgerline.sources.fetches import rows_of_current_fetch
-from ledgerline.sources.landed import Landed
+from ledgerline.sources.landed import SCHEMAS, Landed
 from ledgerline.sources.responses import decode_reviews
 
 TABLE_ORDER = ["company", "year", "financials", "esg_scores", "stockprices", "glassdoor_reviews"]
@@ -78,10 +81,70 @@ def extract_raw_zone(spark: SparkSession, root: str, out: str | None = None, sec
     return extract(spark, root, out or scratch_path(spark, "run"), sector, start, as_of)
 
 
+def _struct(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
+
+_S, _D, _I = StringType(), DoubleType(), IntegerType()
+
+# Declared schemas of the seven raw datasets, as read back from their CSV files.
+RAW_SCHEMAS = {
+    "constituents": SCHEMAS["constituents"],
+    "prices": SCHEMAS["price_feed"],
+    "esg": SCHEMAS["esg_feed"],
+    "balance_sheet": _struct(("ticker", _S), ("end_date", _S), ("total_assets", _D), ("total_liability", _D),
+                             ("total_shareholder_equity", _D)),
+    "income_statement": _struct(("ticker", _S), ("end_date", _S), ("total_revenue", _D), ("gross_profit", _D),
+                                ("net_income", _D)),
+    "cash_flow": _struct(("ticker", _S), ("end_date", _S), ("total_operating_cashflow", _D)),
+    "reviews": _struct(("ticker", _S), ("page_no", _I), ("record_pos", _I), ("author_info", _S), ("rating", _S),
+                       ("pros", _S), ("cons", _S)),
+}
+
+
+class RawZoneCurated:
+    """The six curated tables built from the raw zone an extract wrote, with the rejected rows.
+
+    The raw datasets already hold only the sector universe and each ticker's
+    current fetch, so the builders' selection steps are done; what remains is
+    the shaping, keying and numbering that the landed-table builders apply.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, sector: str = params.SECTOR, start=params.PRICE_START,
+                 as_of=params.DEFAULT_AS_OF):
+        def raw(name: str) -> DataFrame:
+            return read_csv(spark, f"{out}/raw/{name}", RAW_SCHEMAS[name])
+
+        checkpoint_dir(spark)
+        self.company = company_dimension(raw("constituents"), sector).checkpoint(eager=True)
+        self.year = month_dimension(spark)
+        self._stockprices = stockprices_from_rows(raw("prices"), self.company, self.year, start, as_of)
+        self._esg = esg_from_rows(raw("esg"), self.company, self.year)
+        pivots = {name: raw(name).where(F.col("end_date") != F.lit("TTM"))
+                  for name in ("balance_sheet", "income_statement", "cash_flow")}
+        periods = union_ragged([df.select("ticker", F.lit(name).alias("statement"), "end_date")
+                                for name, df in pivots.items()])
+        joined = join_pivoted(pivots["balance_sheet"], pivots["income_statement"], pivots["cash_flow"])
+        self._financials = financials_from_periods(joined, periods, self.company, self.year)
+        self._reviews = reviews_from_decoded(raw("reviews"), self.company, self.year)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {"company": self.company, "year": self.year, "financials": self._financials[0],
+                "esg_scores": self._esg[0], "stockprices": self._stockprices[0],
+                "glassdoor_reviews": self._reviews[0]}
+
+    @property
+    def rejected(self) -> DataFrame:
+        return union_ragged([self._financials[1], self._esg[1], self._reviews[1], self._stockprices[1]])
+
+
 def transform(spark: SparkSession, root: str, out: str, sector: str = params.SECTOR, start=params.PRICE_START,
               as_of=params.DEFAULT_AS_OF) -> DataFrame:
-    """Write the six curated tables and the rejected rows; return (table, rows) read back."""
-    curated = Curated(spark, root, sector=sector, start=start, as_of=as_of)
+    """Build the curated tables from the raw zone under ``out``; write them and the rejected rows.
+
+    Returns (table, rows) as read back from the written folders.
+    """
+    curated = RawZoneCurated(spark, out, sector, start, as_of)
     rows = []
     for name, df in curated.tables().items():
         path = f"{out}/curated/{name}"
@@ -93,8 +156,10 @@ def transform(spark: SparkSession, root: str, out: str, sector: str = params.SEC
 
 def transform_curated_zone(spark: SparkSession, root: str, out: str | None = None, sector: str = params.SECTOR,
                            start=params.PRICE_START, as_of=params.DEFAULT_AS_OF) -> DataFrame:
-    """Daily transform: the six curated star-schema tables, with rejected rows set aside."""
-    return transform(spark, root, out or scratch_path(spark, "run"), sector, start, as_of)
+    """Daily transform: extract the raw zone, then build the six curated star-schema tables from it."""
+    out = out or scratch_path(spark, "run")
+    extract(spark, root, out, sector, start, as_of)
+    return transform(spark, root, out, sector, start, as_of)
 
 
 class CheckFailed(RuntimeError):
@@ -119,6 +184,7 @@ def load_warehouse(spark: SparkSession, root: str, out: str | None = None,
                    as_of=params.DEFAULT_AS_OF) -> DataFrame:
     """Check the six curated tables and replace the warehouse tables only if every check passes."""
     out = out or scratch_path(spark, "run")
+    extract(spark, root, out, as_of=as_of)
     transform(spark, root, out, as_of=as_of)
     return load(spark, out)
 
@@ -195,6 +261,7 @@ def publish_reports(spark: SparkSession, root: str, out: str | None = None,
                     as_of=params.DEFAULT_AS_OF) -> DataFrame:
     """Snapshot the warehouse, run the five reports and export them as numbered CSV files."""
     out = out or scratch_path(spark, "run")
+    extract(spark, root, out, as_of=as_of)
     transform(spark, root, out, as_of=as_of)
     load(spark, out)
     return publish(spark, out, as_of)

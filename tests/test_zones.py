@@ -40,6 +40,7 @@ def test_daily_run_is_repeatable(spark, sf0001):
 
 def test_load_stops_on_a_failed_check(spark, sf0001):
     out = tempfile.mkdtemp(prefix="ledgerline-run-")
+    zones.extract(spark, sf0001, out)
     zones.transform(spark, sf0001, out)
     zones.load(spark, out)
     before = {t: zones.warehouse_tables(spark, out)[t].count() for t in zones.TABLE_ORDER}
@@ -52,3 +53,18 @@ def test_load_stops_on_a_failed_check(spark, sf0001):
         zones.load(spark, out)
     after = {t: zones.warehouse_tables(spark, out)[t].count() for t in zones.TABLE_ORDER}
     assert after == before
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_transform_from_raw_zone_equals_builders(spark, request, folder):
+    from ledgerline.plans.facts import Curated
+    root = request.getfixturevalue(folder)
+    out = tempfile.mkdtemp(prefix="ledgerline-run-")
+    zones.extract(spark, root, out)
+    from_raw = zones.RawZoneCurated(spark, out).tables()
+    direct = Curated(spark, root).tables()
+    for name in zones.TABLE_ORDER:
+        a, b = from_raw[name], direct[name]
+        assert a.columns == b.columns
+        assert a.count() == b.count(), name
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
