@@ -26,7 +26,14 @@ def upsert_latest(history: DataFrame | None, batch: DataFrame, keys: list[str],
 
 
 class VersionedTable:
-    """A table kept as numbered Parquet version folders under one root folder."""
+    """A dataset kept as numbered version folders under one root folder.
+
+    Replacing the dataset writes a new version next to the old ones; nothing
+    is deleted.  A version counts once its writer has committed it (Spark's
+    ``_SUCCESS`` marker), so a stopped write never becomes current, and a
+    version number is never reused, so a retry never touches earlier output.
+    Folder names are ``v=<number>`` or ``v=<number>-<tag>``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,81 +44,91 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
+    def _entries(self) -> list[tuple[int, str, str, bool]]:
+        """(version, tag, path, committed) of every version folder, oldest first."""
         jvm, path, fs = self._fs()
         if not fs.exists(path):
             return []
         found = []
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
+            if not name.startswith("v="):
+                continue
+            number, _, tag = name[2:].partition("-")
+            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(number), tag, status.getPath().toString(), committed))
         return sorted(found)
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:010d}"
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        return [v for v, _, _, done in self._entries() if done]
+
+    def committed(self) -> list[tuple[int, str, str]]:
+        """(version, tag, path) of committed versions, oldest first."""
+        return [(v, t, p) for v, t, p, done in self._entries() if done]
+
+    def has_tag(self, tag: str) -> bool:
+        return any(t == tag for _, t, _ in self.committed())
+
+    def version_path(self, version: int, tag: str = "") -> str:
+        return f"{self.root}/v={version:010d}" + (f"-{tag}" if tag else "")
+
+    def next_path(self, tag: str = "") -> str:
+        """A fresh folder for the next version (numbers of stopped writes are skipped too)."""
+        entries = self._entries()
+        return self.version_path((entries[-1][0] + 1) if entries else 1, tag)
 
-    def read(self) -> DataFrame | None:
-        """The latest committed version, or None when nothing was committed."""
-        versions = self.versions()
-        if not versions:
+    def latest_path(self) -> str | None:
+        done = self.committed()
+        return done[-1][2] if done else None
+
+    def read(self, reader=None) -> DataFrame | None:
+        """The latest committed version (Parquet unless ``reader(path)`` is given), or None."""
+        path = self.latest_path()
+        if path is None:
             return None
-        return self.spark.read.parquet(self.version_path(versions[-1]))
+        return reader(path) if reader else self.spark.read.parquet(path)
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
-        versions = self.versions()
-        version = (versions[-1] + 1) if versions else 1
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        return version
+    def commit(self, df: DataFrame, write=None, tag: str = "") -> str:
+        """Write ``df`` as the next version (Parquet unless ``write(df, path)`` is given); returns its path."""
+        path = self.next_path(tag)
+        if write is None:
+            df.write.mode("errorifexists").parquet(path)
+        else:
+            write(df, path)
+        return path
 
 
 class BucketedHistory:
     """A history table whose rows are split into hash buckets, upserted one micro-batch at a time.
 
-    Version ``v`` holds only the buckets that batch ``v`` touched, written by
-    one partitioned write and committed by its ``_SUCCESS`` marker.  A bucket's
-    current rows are those of the latest committed version that holds it, so
-    a batch rewrites the buckets it touches and nothing else.  Buckets hash
-    the key columns (for prices: ticker and trade year), so a hot ticker's
-    history is spread over many buckets.
+    Each batch writes one new version folder holding only the buckets it
+    touched (one partitioned write, committed by its ``_SUCCESS`` marker and
+    tagged with the batch id).  A bucket's current rows are those of the latest
+    committed version that holds it, so a batch rewrites the buckets it touches
+    and nothing else, and no folder is ever deleted.  Buckets hash the key
+    columns (for prices: ticker and trade year), so a hot ticker's history is
+    spread over many buckets.
     """
 
     def __init__(self, spark: SparkSession, root: str, bucket_of: Column, buckets: int = 64):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.versions_table = VersionedTable(spark, root)
         self.bucket_of = bucket_of
         self.buckets = buckets
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def versions(self) -> list[int]:
-        jvm, fs = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
+        return self.versions_table.versions()
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:010d}"
+    def version_path(self, version: int, tag: str = "") -> str:
+        return self.versions_table.version_path(version, tag)
 
-    def current_paths(self, below: int | None = None, only: set[int] | None = None) -> list[str]:
-        """Folder of each bucket's latest committed version (optionally before version ``below``)."""
-        jvm, fs = self._fs()
+    def current_paths(self, only: set[int] | None = None) -> list[str]:
+        """Folder of each bucket's latest committed version."""
+        jvm, _, fs = self.versions_table._fs()
         latest: dict[int, str] = {}
-        for version in self.versions():
-            if below is not None and version >= below:
-                continue
-            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(self.version_path(version))):
+        for _, _, path in self.versions_table.committed():
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
                 name = status.getPath().getName()
                 if name.startswith("bucket="):
                     bucket = int(name[len("bucket="):])
@@ -119,22 +136,22 @@ class BucketedHistory:
                         latest[bucket] = status.getPath().toString()
         return [latest[b] for b in sorted(latest)]
 
-    def read(self, below: int | None = None, only: set[int] | None = None) -> DataFrame | None:
-        paths = self.current_paths(below, only)
+    def read(self, only: set[int] | None = None) -> DataFrame | None:
+        paths = self.current_paths(only)
         return self.spark.read.parquet(*paths) if paths else None
 
-    def upsert(self, version: int, batch: DataFrame, merge) -> bool:
-        """Write version ``version``: ``merge(batch, current rows of the touched buckets)``.
+    def upsert(self, batch_id: int, batch: DataFrame, merge) -> bool:
+        """Write ``merge(batch, current rows of the touched buckets)`` as the version of ``batch_id``.
 
-        Returns False when that version is already committed (a replayed batch).
+        Returns False when that batch is already committed (a replayed batch).
         Only the bucket numbers of the batch reach the driver, at most ``buckets``.
         """
-        if version in self.versions():
+        tag = f"batch={batch_id}"
+        if self.versions_table.has_tag(tag):
             return False
-        tagged = batch.withColumn("bucket", F.pmod(self.bucket_of, F.lit(self.buckets)).cast("int"))
-        touched = {r["bucket"] for r in tagged.select("bucket").distinct().collect()}
-        existing = self.read(below=version, only=touched)
-        merged = merge(batch, existing)
-        merged.withColumn("bucket", F.pmod(self.bucket_of, F.lit(self.buckets)).cast("int")) \
-            .write.mode("overwrite").partitionBy("bucket").parquet(self.version_path(version))
+        bucket = F.pmod(self.bucket_of, F.lit(self.buckets)).cast("int")
+        touched = {r["bucket"] for r in batch.select(bucket.alias("bucket")).distinct().collect()}
+        merged = merge(batch, self.read(only=touched))
+        path = self.versions_table.next_path(tag)
+        merged.withColumn("bucket", bucket).write.mode("errorifexists").partitionBy("bucket").parquet(path)
         return True

@@ -38,8 +38,7 @@ def merge_esg_fetches(spark: SparkSession, root: str, history_path: str | None =
     table = VersionedTable(spark, history_path or scratch_path(spark, "esg_history"))
     previous = table.read()
     merged = merge_esg(counting_esg_rows(landed.esg_feed, landed.fetch_log), previous)
-    version = table.commit(merged)
-    return spark.read.parquet(table.version_path(version)).select(*ESG_HISTORY_COLUMNS)
+    return spark.read.parquet(table.commit(merged)).select(*ESG_HISTORY_COLUMNS)
 
 
 def total_mismatches(history: DataFrame, tolerance: float = 0.005) -> DataFrame:

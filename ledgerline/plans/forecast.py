@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.plans.prices import member_returns, sector_means
+from ledgerline.operators.upsert import VersionedTable
 from ledgerline.session import scratch_path
 from ledgerline.sources.landed import Landed
 
@@ -44,7 +45,7 @@ def forecast(means: DataFrame, lags: int = 5, train_share: float = 0.8, model_pa
     ])
     model = pipeline.fit(train)
     if model_path is not None:
-        model.write().overwrite().save(model_path)
+        model.save(VersionedTable(means.sparkSession, model_path).next_path())
     return model.transform(test).select("sector", "date", "next_date", F.col("next_ret").alias("actual_ret"),
                                         "predicted_ret")
 

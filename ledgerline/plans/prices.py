@@ -50,8 +50,7 @@ def upsert_price_fetches(spark: SparkSession, history_path: str, counting_rows:
     """Upsert counting price rows into the persistent history at ``history_path``; returns the new version."""
     table = VersionedTable(spark, history_path)
     merged = merge_prices(counting_rows, table.read())
-    version = table.commit(merged)
-    return spark.read.parquet(table.version_path(version))
+    return spark.read.parquet(table.commit(merged))
 
 
 def merge_price_fetches(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:

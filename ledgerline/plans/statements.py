@@ -105,8 +105,7 @@ def merge_statement_fetches(spark: SparkSession, root: str, history_path: str |
     landed = Landed(spark, root)
     table = VersionedTable(spark, history_path or scratch_path(spark, "statement_history"))
     merged = merge_statements(rows_of_ok_fetches(landed.statement_lines, landed.fetch_log), table.read())
-    version = table.commit(merged)
-    return spark.read.parquet(table.version_path(version)).select(
+    return spark.read.parquet(table.commit(merged)).select(
         "ticker", "statement", "end_date", "metric", "value", "fetch_id")
 
 

@@ -4,12 +4,16 @@ Every stage replaces its outputs rather than appending, so running a stage
 again, or the whole day again after a stop, leaves exactly the output of one
 uninterrupted run.  Folders live under one run root:
 
-    raw/<dataset>            CSV, the rows the run read (extract)
-    curated/<table>          Parquet, the six star-schema tables (transform)
-    curated/_rejected        Parquet, rows set aside with a reason
-    warehouse/<table>/v=N    Parquet versions; the latest committed one is current (load)
-    snapshots/<table>        Parquet snapshot of the warehouse (publish)
-    exports/<report>         one numbered CSV per report (publish)
+    raw/<dataset>/v=N        CSV, the rows the run read (extract)
+    curated/<table>/v=N      Parquet, the six star-schema tables (transform)
+    curated/_rejected/v=N    Parquet, rows set aside with a reason
+    warehouse/<table>/v=N    Parquet, the checked tables (load)
+    snapshots/<table>/v=N    Parquet snapshot of the warehouse (publish)
+    exports/<report>/v=N     one numbered CSV per report (publish)
+
+Each dataset is a :class:`VersionedTable`: replacing it commits a new version
+folder and the latest committed version is current, so nothing is deleted
+and a stopped write is never read.
 """
 
 from __future__ import annotations
@@ -47,6 +51,11 @@ def _count(spark: SparkSession, path: str, fmt: str, schema: StructType | None =
     return spark.read.parquet(path).count()
 
 
+def dataset(spark: SparkSession, out: str, zone: str, name: str) -> VersionedTable:
+    """The versioned dataset ``zone/name`` of a run folder."""
+    return VersionedTable(spark, f"{out}/{zone}/{name}")
+
+
 def raw_datasets(landed: Landed, sector: str, start, as_of) -> dict[str, DataFrame]:
     """The seven raw datasets of one sector's companies."""
     start, as_of = params.to_date(start), params.to_date(as_of)
@@ -69,8 +78,7 @@ def extract(spark: SparkSession, root: str, out: str, sector: str = params.SECTO
     """Write the raw zone and return (dataset, rows) as read back from the written files."""
     rows = []
     for name, df in raw_datasets(Landed(spark, root), sector, start, as_of).items():
-        path = f"{out}/raw/{name}"
-        write_csv(df, path)
+        path = dataset(spark, out, "raw", name).commit(df, write=write_csv)
         rows.append((name, _count(spark, path, "csv", df.schema)))
     return spark.createDataFrame(rows, "dataset string, rows bigint")
 
@@ -113,7 +121,10 @@ class RawZoneCurated:
     def __init__(self, spark: SparkSession, out: str, sector: str = params.SECTOR, start=params.PRICE_START,
                  as_of=params.DEFAULT_AS_OF):
         def raw(name: str) -> DataFrame:
-            return read_csv(spark, f"{out}/raw/{name}", RAW_SCHEMAS[name])
+            path = dataset(spark, out, "raw", name).latest_path()
+            if path is None:
+                raise FileNotFoundError(f"no committed raw dataset {name} under {out}; run the extract first")
+            return read_csv(spark, path, RAW_SCHEMAS[name])
 
         checkpoint_dir(spark)
         self.company = company_dimension(raw("constituents"), sector).checkpoint(eager=True)
@@ -147,10 +158,9 @@ def transform(spark: SparkSession, root: str, out: str, sector: str = params.SEC
     curated = RawZoneCurated(spark, out, sector, start, as_of)
     rows = []
     for name, df in curated.tables().items():
-        path = f"{out}/curated/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = dataset(spark, out, "curated", name).commit(df)
         rows.append((name, _count(spark, path, "parquet")))
-    curated.rejected.write.mode("overwrite").parquet(f"{out}/curated/_rejected")
+    dataset(spark, out, "curated", "_rejected").commit(curated.rejected)
     return spark.createDataFrame(rows, "table string, rows bigint")
 
 
@@ -168,15 +178,14 @@ class CheckFailed(RuntimeError):
 
 def load(spark: SparkSession, out: str) -> DataFrame:
     """Check the curated tables, then replace the warehouse tables, dimensions before facts."""
-    curated = {t: spark.read.parquet(f"{out}/curated/{t}") for t in TABLE_ORDER}
+    curated = {t: dataset(spark, out, "curated", t).read() for t in TABLE_ORDER}
     found = {name: df.limit(1).count() for name, df in checks.warehouse_checks(curated).items()}
     if any(found.values()):
         raise CheckFailed(f"warehouse checks failed: {found}")
     rows = []
     for name in TABLE_ORDER:
-        table = VersionedTable(spark, f"{out}/warehouse/{name}")
-        version = table.commit(curated[name])
-        rows.append((name, spark.read.parquet(table.version_path(version)).count()))
+        path = dataset(spark, out, "warehouse", name).commit(curated[name])
+        rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table string, rows bigint")
 
 
@@ -191,7 +200,7 @@ def load_warehouse(spark: SparkSession, root: str, out: str | None = None,
 
 def warehouse_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The current version of each warehouse table."""
-    return {t: VersionedTable(spark, f"{out}/warehouse/{t}").read() for t in TABLE_ORDER}
+    return {t: dataset(spark, out, "warehouse", t).read() for t in TABLE_ORDER}
 
 
 def report_frames(tables: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
@@ -242,14 +251,13 @@ def unified(name: str, report: DataFrame) -> DataFrame:
 def publish(spark: SparkSession, out: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:
     """Snapshot the warehouse to Parquet, run the reports on the snapshot and export numbered CSVs."""
     tables = warehouse_tables(spark, out)
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/snapshots/{name}")
-    snap = {name: spark.read.parquet(f"{out}/snapshots/{name}") for name in TABLE_ORDER}
+    snap = {name: spark.read.parquet(dataset(spark, out, "snapshots", name).commit(df))
+            for name, df in tables.items()}
     frames = []
     for name, report in report_frames(snap, as_of).items():
         rows = numbered(name, report)
         ordered = rows.select("row_no", *report.columns).orderBy("row_no")
-        write_csv(ordered.coalesce(1), f"{out}/exports/{name}")
+        dataset(spark, out, "exports", name).commit(ordered.coalesce(1), write=write_csv)
         frames.append(unified(name, rows))
     result = frames[0]
     for f in frames[1:]:
@@ -307,8 +315,7 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str)
     """Write each table to its own Parquet folder and check the read-back equals it as a multiset."""
     rows = []
     for name, df in tables.items():
-        path = f"{out}/snapshots/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = dataset(spark, out, "snapshots", name).commit(df)
         back = spark.read.parquet(path)
         same = [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema] and back.exceptAll(df).limit(1).count() == 0 \
             and df.exceptAll(back).limit(1).count() == 0
@@ -321,9 +328,9 @@ def snapshot_warehouse_parquet(spark: SparkSession, root: str, out: str | None =
     return snapshot_tables(spark, Curated(spark, root).tables(), out or scratch_path(spark, "run"))
 
 
-def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write rows as CSV (replacing the folder) and read them back with the same declared schema."""
-    write_csv(df, path)
+def csv_roundtrip(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Write rows as a new CSV version of the dataset at ``root`` and read them back by column name."""
+    path = VersionedTable(spark, root).commit(df, write=write_csv)
     return read_csv(spark, path, df.schema)
 
 

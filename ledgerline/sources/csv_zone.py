@@ -20,8 +20,12 @@ READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "tru
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV dataset at ``path`` with ``df`` (one folder of part files)."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as a CSV dataset into the new folder ``path`` (one folder of part files).
+
+    Datasets are replaced by writing a new version folder (see
+    :class:`ledgerline.operators.upsert.VersionedTable`), never by deleting.
+    """
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgerline.functions.dates import feed_date
 from ledgerline.functions.numbers import nan_to_null
-from ledgerline.operators.upsert import BucketedHistory
+from ledgerline.operators.upsert import BucketedHistory, VersionedTable
 from ledgerline.plans.facts import DECODED_CTE
 from ledgerline.plans.prices import MERGE_PRICE_FETCHES_SQL, PRICE_HISTORY_COLUMNS, merge_prices
 from ledgerline.session import scratch_path
@@ -62,7 +62,7 @@ def price_upsert_stream(spark: SparkSession, source: str, fetch_log: DataFrame,
         rows = batch.join(ok_ids, "fetch_id", "left_semi").withColumn("date", feed_date("trade_date")) \
             .where(F.col("date").isNotNull()) \
             .withColumns({c: nan_to_null(c) for c in ("open", "high", "low", "close", "adj_close")})
-        history.upsert(batch_id + 1, rows, lambda new, old: merge_prices(
+        history.upsert(batch_id, rows, lambda new, old: merge_prices(
             new, None if old is None else old.select(*PRICE_HISTORY_COLUMNS)))
 
     stream = read_stream(spark, source, SCHEMAS["price_feed"], files_per_batch)
@@ -85,27 +85,45 @@ def stream_price_upsert(spark: SparkSession, root: str, out: str | None = None,
 
 PRICE_HISTORY_SCHEMA = ("ticker string, date date, open double, high double, low double, close double, "
                         "adj_close double, volume bigint, fetch_id bigint, fetched_at timestamp")
+REVIEW_RECORD_SCHEMA = ("response_id bigint, ticker string, page_no int, record_pos int, author_info string, "
+                        "rating string, pros string, cons string")
 REVIEW_RECORD_COLUMNS = ["response_id", "ticker", "page_no", "record_pos", "author_info", "rating", "pros", "cons"]
 
 
+def _batch_of(tag: str) -> int:
+    return int(tag.split("=", 1)[1]) if tag.startswith("batch=") else -1
+
+
+def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """Union of the committed per-batch outputs under ``root`` (optionally only batches before one)."""
+    paths = [p for _, tag, p in VersionedTable(spark, root).committed()
+             if before is None or _batch_of(tag) < before]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def review_records_stream(spark: SparkSession, source: str, target: str, rejected: str, checkpoint: str,
                           files_per_batch: int | None = None):
-    """Start a stream that appends each new response's reviews once, and rejected responses aside."""
+    """Start a stream that appends each new response's reviews once, and rejected responses aside.
+
+    Batch N writes one committed folder tagged with N to each table, rejected
+    responses first; a replayed batch skips what it already committed and
+    only looks at batches before N for responses seen earlier.
+    """
+    records, side = VersionedTable(spark, target), VersionedTable(spark, rejected)
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch={batch_id}"
+        if records.has_tag(tag):
+            return
         responses = batch.dropDuplicates(["response_id"])
-        try:
-            seen = spark.read.parquet(target).where(F.col("batch") < batch_id).select("response_id").distinct()
-            responses = responses.join(seen, "response_id", "left_anti")
-        except Exception as exc:   # no earlier batch has written yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        status = response_status(responses)
-        tagged = responses.join(status, "response_id")
+        seen = read_batches(spark, target, before=batch_id)
+        if seen is not None:
+            responses = responses.join(seen.select("response_id").distinct(), "response_id", "left_anti")
+        tagged = responses.join(response_status(responses), "response_id")
+        if not side.has_tag(tag):
+            side.commit(tagged.where(F.col("reason").isNotNull()).select("response_id", "reason"), tag=tag)
         good = decode_reviews(tagged.where(F.col("reason").isNull()), keep=("response_id",))
-        good.select(*REVIEW_RECORD_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-        tagged.where(F.col("reason").isNotNull()).select("response_id", "reason") \
-            .write.mode("overwrite").parquet(f"{rejected}/batch={batch_id}")
+        records.commit(good.select(*REVIEW_RECORD_COLUMNS), tag=tag)
 
     stream = read_stream(spark, source, SCHEMAS["review_responses"], files_per_batch)
     return (stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
@@ -118,7 +136,10 @@ def stream_review_records(spark: SparkSession, root: str, out: str | None = None
     out = out or scratch_path(spark, "stream")
     _run(review_records_stream(spark, landed_stream_path(root, "review_responses"), f"{out}/review_records",
                                f"{out}/rejected_responses", f"{out}/_checkpoints/review_records", files_per_batch))
-    return spark.read.parquet(f"{out}/review_records").select(*REVIEW_RECORD_COLUMNS)
+    rows = read_batches(spark, f"{out}/review_records")
+    if rows is None:
+        return spark.createDataFrame([], REVIEW_RECORD_SCHEMA)
+    return rows.select(*REVIEW_RECORD_COLUMNS)
 
 
 def fetch_status_counts(fetch_log: DataFrame) -> DataFrame:
@@ -130,14 +151,17 @@ def fetch_status_counts(fetch_log: DataFrame) -> DataFrame:
 
 def fetch_status_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                         files_per_batch: int | None = None):
-    """Start a stream keeping hourly fetch counts; every batch replaces the target with the full counts.
+    """Start a stream keeping hourly fetch counts; every batch commits the full counts as a new version.
 
     No watermark: attempts arriving late for an old hour still count there.
     The state holds one row per (hour, feed, status), which grows with time,
     not with the number of attempts.
     """
+    table = VersionedTable(spark, target)
+
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        if not table.has_tag(f"batch={batch_id}"):
+            table.commit(batch, tag=f"batch={batch_id}")
 
     counts = fetch_status_counts(read_stream(spark, source, SCHEMAS["fetch_log"], files_per_batch))
     return (counts.writeStream.outputMode("complete").foreachBatch(replace)
@@ -150,7 +174,11 @@ def stream_fetch_status_counts(spark: SparkSession, root: str, out: str | None =
     out = out or scratch_path(spark, "stream")
     _run(fetch_status_stream(spark, landed_stream_path(root, "fetch_log"), f"{out}/fetch_status_counts",
                              f"{out}/_checkpoints/fetch_status_counts", files_per_batch))
-    return spark.read.parquet(f"{out}/fetch_status_counts")
+    counts = VersionedTable(spark, f"{out}/fetch_status_counts").read()
+    if counts is None:
+        return spark.createDataFrame([], "window_start timestamp, feed string, status string, attempts bigint, "
+                                         "rows_returned bigint")
+    return counts
 
 
 # ---------------------------------------------------------------------------

@@ -100,7 +100,8 @@ def test_bucketed_history_rewrites_only_touched_buckets(spark):
     assert history.upsert(1, spark.createDataFrame(first, PRICE_SCHEMA), merge)
     assert history.upsert(2, spark.createDataFrame(second, PRICE_SCHEMA), merge)
     assert not history.upsert(2, spark.createDataFrame(second, PRICE_SCHEMA), merge)    # replayed batch
-    written = [n for n in os.listdir(history.version_path(2).replace("file:", "")) if n.startswith("bucket=")]
+    second_path = history.versions_table.committed()[-1][2].replace("file:", "")
+    written = [n for n in os.listdir(second_path) if n.startswith("bucket=")]
     assert len(written) == 1
     rows = {(r["ticker"], r["date"]): r["close"] for r in history.read().collect()}
     assert len(rows) == 9 and rows[("A", dt.date(2021, 1, 4))] == 99.0 and rows[("B", dt.date(2021, 1, 4))] == 10.0

@@ -59,7 +59,7 @@ def test_review_stream_adds_each_response_once(spark, sf001, work):
     for name, src in (("a.parquet", paths[0]), ("b.parquet", paths[1]), ("c.parquet", paths[0])):
         shutil.copy(src, os.path.join(landing, name))
         jobs.review_records_stream(spark, landing, target, rejected, ckpt, files_per_batch=1).awaitTermination()
-    got = spark.read.parquet(target).drop("batch")
+    got = jobs.read_batches(spark, target)
     from ledgerline.sources.responses import decode_reviews
     want = decode_reviews(Landed(spark, sf001).review_responses, keep=("response_id",)) \
         .select(*jobs.REVIEW_RECORD_COLUMNS)
@@ -81,8 +81,8 @@ def test_review_stream_sets_bad_responses_aside(spark, work):
     df.coalesce(1).write.parquet(os.path.join(landing, "batch1"))
     target, rejected, ckpt = (os.path.join(work, n) for n in ("records", "rejected", "ckpt"))
     jobs.review_records_stream(spark, os.path.join(landing, "batch1"), target, rejected, ckpt).awaitTermination()
-    assert [r.response_id for r in spark.read.parquet(target).collect()] == [1]
-    assert sorted((r.response_id, r.reason) for r in spark.read.parquet(rejected).collect()) == \
+    assert [r.response_id for r in jobs.read_batches(spark, target).collect()] == [1]
+    assert sorted((r.response_id, r.reason) for r in jobs.read_batches(spark, rejected).collect()) == \
         [(2, "no_result"), (3, "malformed")]
 
 
@@ -91,6 +91,6 @@ def test_fetch_status_counts_stream_equals_batch(spark, sf001, work):
     _split(os.path.join(sf001, "fetch_log.parquet"), staging, "started_at", 3)
     target, ckpt = os.path.join(work, "counts"), os.path.join(work, "ckpt")
     jobs.fetch_status_stream(spark, staging, target, ckpt, files_per_batch=1).awaitTermination()
-    got = spark.read.parquet(target)
+    got = jobs.VersionedTable(spark, target).read()
     want = jobs.fetch_status_counts(Landed(spark, sf001).fetch_log)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from ledgerline.plans import zones
-from ledgerline.sources.csv_zone import read_csv, write_csv
+from ledgerline.sources.csv_zone import read_csv
 
 
 def test_csv_roundtrip_keeps_awkward_text(spark):
@@ -16,10 +16,11 @@ def test_csv_roundtrip_keeps_awkward_text(spark):
             ("BBB", 3, 2, "back\\slash", "", "  ", "tab\tend")]
     df = spark.createDataFrame(rows, "ticker string, page_no int, record_pos int, author_info string, "
                                      "rating string, pros string, cons string")
-    path = os.path.join(tempfile.mkdtemp(prefix="ledgerline-csv-"), "reviews")
-    write_csv(df, path)
-    write_csv(df, path)                  # replacing, not appending
-    back = read_csv(spark, path, df.schema)
+    root = os.path.join(tempfile.mkdtemp(prefix="ledgerline-csv-"), "reviews")
+    zones.csv_roundtrip(spark, df, root)
+    back = zones.csv_roundtrip(spark, df, root)          # a second version replaces the first
+    assert zones.VersionedTable(spark, root).versions() == [1, 2]
+    assert read_csv(spark, zones.VersionedTable(spark, root).latest_path(), df.schema).count() == len(rows)
     got = sorted(tuple(r) for r in back.collect())
     want = sorted(tuple(None if v == "" else v for v in r) for r in rows)
     assert [tuple(None if v == "" else v for v in r) for r in got] == want
@@ -28,12 +29,12 @@ def test_csv_roundtrip_keeps_awkward_text(spark):
 def test_daily_run_is_repeatable(spark, sf0001):
     out = tempfile.mkdtemp(prefix="ledgerline-run-")
     first = sorted(tuple(r) for r in zones.daily_run(spark, sf0001, out).collect())
-    snapshot = {t: sorted(map(tuple, spark.read.parquet(f"{out}/snapshots/{t}").collect()))
+    snapshot = {t: sorted(map(tuple, zones.dataset(spark, out, "snapshots", t).read().collect()))
                 for t in zones.TABLE_ORDER}
     second = sorted(tuple(r) for r in zones.daily_run(spark, sf0001, out).collect())
     assert first == second
     for t in zones.TABLE_ORDER:
-        assert sorted(map(tuple, spark.read.parquet(f"{out}/snapshots/{t}").collect())) == snapshot[t]
+        assert sorted(map(tuple, zones.dataset(spark, out, "snapshots", t).read().collect())) == snapshot[t]
     for name in zones.REPORT_ORDER:
         assert os.path.isdir(f"{out}/exports/{name}")
 
@@ -44,11 +45,10 @@ def test_load_stops_on_a_failed_check(spark, sf0001):
     zones.transform(spark, sf0001, out)
     zones.load(spark, out)
     before = {t: zones.warehouse_tables(spark, out)[t].count() for t in zones.TABLE_ORDER}
-    company = spark.read.parquet(f"{out}/curated/company")
-    # Plant a repeated key in a fresh copy of the curated company table.
-    company.unionByName(company.limit(1)).write.mode("overwrite").parquet(f"{out}/curated/company_bad")
-    bad = spark.read.parquet(f"{out}/curated/company_bad")
-    bad.write.mode("overwrite").parquet(f"{out}/curated/company")
+    curated_company = zones.dataset(spark, out, "curated", "company")
+    company = curated_company.read()
+    # Plant a repeated key in a new version of the curated company table.
+    curated_company.commit(company.unionByName(company.limit(1)))
     with pytest.raises(zones.CheckFailed):
         zones.load(spark, out)
     after = {t: zones.warehouse_tables(spark, out)[t].count() for t in zones.TABLE_ORDER}
