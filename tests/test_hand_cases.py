@@ -5,6 +5,7 @@ import datetime as dt
 from ledgerline.plans import reports
 from ledgerline.plans.dimensions import company_dimension, month_dimension
 
+# Made-up constituents for the test; two rows are incomplete or outside the sector.
 CONSTITUENTS = [
     (0, "AAA", "Alder Bank", "reports", "Financials", "Banks", "Albany, New York", "2001-02-03", "1", "1901"),
     (1, "BBB", "Birch Tools", "reports", "Industrials", "Machinery", "Austin, Texas", "2005-01-04", "2", "1960"),
@@ -36,6 +37,7 @@ def test_month_calendar(spark):
     assert (months["2012-01"], months["2021-12"], months["2045-04"]) == (1, 120, 400)
 
 
+# Made-up daily bars for the test, with a repeated bar and a zero open.
 PRICES = [("AAA", dt.date(2021, 12, 30), 10.0, 12.0, 8.0, 11.0), ("AAA", dt.date(2021, 12, 31), 11.0, 14.0, 10.0, 13.75),
           ("AAA", dt.date(2022, 1, 3), 14.0, 15.0, 13.0, 14.0), ("DDD", dt.date(2021, 12, 31), 20.0, 21.0, 1.0, 19.0),
           ("DDD", dt.date(2021, 12, 31), 20.0, 21.0, 1.0, 19.0), ("DDD", dt.date(2022, 1, 3), 0.0, 2.0, 0.0, 1.0)]

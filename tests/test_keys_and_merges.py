@@ -11,7 +11,7 @@ from ledgerline.session import scratch_path
 
 
 def _rows():
-    # A hot key holding most rows, repeated rows and nulls in the sort columns.
+    # Made-up rows for the test: a hot key holding most rows, repeated rows and nulls in the sort columns.
     rows = [("HOT", i % 50, float(i)) for i in range(300)]
     rows += [("A", 1, 1.0), ("A", 1, 1.0), ("B", None, 2.0), (None, 3, None), ("C", 2, float("nan"))]
     return rows
