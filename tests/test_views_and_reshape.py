@@ -1,6 +1,7 @@
 """SQL text over named views gives the DataFrame reports; reshaping helpers on nested rows."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import Row
 
@@ -23,7 +24,12 @@ def test_sql_reports_equal_dataframe_reports(spark, sf001):
     ]
     for sql, args, df in pairs:
         got = [tuple(r) for r in views.sql_over_views(spark, tables, sql, **args).collect()]
-        assert got == [tuple(r) for r in df.collect()]
+        want = [tuple(r) for r in df.collect()]
+        assert len(got) == len(want)
+        for a, b in zip(got, want):
+            # Means may differ in the last bits when rows are summed in another order.
+            assert all(math.isclose(x, y, rel_tol=1e-12) if isinstance(x, float) and isinstance(y, float) else x == y
+                       for x, y in zip(a, b)), (a, b)
 
 
 def test_flatten_struct_and_union_ragged(spark):
