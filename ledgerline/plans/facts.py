@@ -272,6 +272,15 @@ class Curated:
         return {"stockprices": self._stockprices, "esg_scores": self._esg, "financials": self._financials,
                 "glassdoor_reviews": self._reviews}[name][2]
 
+    def unnumbered(self) -> dict[str, DataFrame]:
+        """The six tables with each fact's columns except ``index``, skipping the numbering pass."""
+        columns = {"stockprices": STOCKPRICE_COLUMNS, "esg_scores": ESG_COLUMNS, "financials": FINANCIAL_COLUMNS,
+                   "glassdoor_reviews": REVIEW_COLUMNS}
+        out = {"company": self.company, "year": self.year}
+        for name, cols in columns.items():
+            out[name] = self.rows(name).select(*[c for c in cols if c != "index"])
+        return out
+
     def tables(self) -> dict[str, DataFrame]:
         """The six curated tables by warehouse name, dimensions first."""
         return {"company": self.company, "year": self.year, "financials": self.financials,

@@ -180,7 +180,7 @@ def natural_key_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_natural_keys(spark: SparkSession, root: str) -> DataFrame:
     """Natural keys of the built tables that occur more than once."""
-    return natural_key_duplicates(Curated(spark, root).tables())
+    return natural_key_duplicates(Curated(spark, root).unnumbered())
 
 
 def warehouse_key_violations(spark: SparkSession, root: str) -> DataFrame:
