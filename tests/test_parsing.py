@@ -77,3 +77,14 @@ def test_response_status_and_flatten(spark):
     assert flat[1].result__page__source__url == "u" and flat[1].error is None
     assert json.loads(flat[1].result__reviews)[0]["pros"] == "p"
     assert flat[3].error == "Insufficient credits" and flat[3].code == "402" and flat[3].id is None
+
+
+def test_html_table_by_position_and_generic_records(spark):
+    from ledgerline.sources.html_pages import html_records, html_table
+    pages = spark.createDataFrame([(1, LISTING)], "page_id long, html string")
+    changes = html_table(pages, ["date"], table_no=1).collect()
+    assert [(r.row_pos, r.date) for r in changes] == [(0, "2022-01-01")]
+    assert html_table(pages, ["symbol"], table_no=5).count() == 0
+    review_page = spark.createDataFrame([(7, "AAA", REVIEWS)], "page_id long, ticker string, html string")
+    ads = html_records(review_page, ("div", "ad", None), [("rating", ("span", "ratingNumber", None))]).collect()
+    assert [(r.record_pos, r.rating) for r in ads] == [(0, "9.9")]
