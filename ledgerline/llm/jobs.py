@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing, packing, simhash, token_counts
+from ledgerline.llm import mixing, packing, quality_rules, simhash, token_counts
 from ledgerline.llm.common import table
 
 # Tokenizer file in the folder that the environment variable TOKENIZER_DIR names, and its use.
@@ -42,3 +42,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     return mixing.mix_sources(table(spark, root, "documents"), SOURCE_WEIGHTS).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text measures of every document, and whether it is good enough to train on."""
+    return quality_rules.judge(table(spark, root, "documents"))
