@@ -36,7 +36,7 @@ RULES: dict[str, dict[str, str]] = {
     "ordinary_words": {"bad": "n_ordinary < 0.4 * n_words", "good": "n_ordinary > 0.8 * n_words"},
 }
 VOTES = [(rule, vote) for rule, conditions in RULES.items() for vote in conditions]
-ROUNDS = 50
+ROUNDS = 20
 # Rates of a vote on good and on bad documents: (rate, rate).
 Rates = dict[tuple[str, str], tuple[float, float]]
 
@@ -126,7 +126,7 @@ def estimate(combinations: DataFrame) -> tuple[float, Rates]:
             new[rule, vote] = (limit(on_good, on_bad), on_bad)
         moved = max(abs(new_share - good_share), *(abs(a - b) for v in VOTES for a, b in zip(new[v], rates[v])))
         good_share, rates = new_share, new
-        if moved < 1e-3:
+        if moved < 0.01:
             break
     return good_share, rates
 
