@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing, packing, quality_rules, simhash, token_counts
+from ledgerline.llm import (mixing, packing, phrases, pii, quality_rules, simhash, token_counts, toxicity,
+                            url_filter, warc)
 from ledgerline.llm.common import table
+from ledgerline.llm.url_filter import UrlRule
 
 # Tokenizer file in the folder that the environment variable TOKENIZER_DIR names, and its use.
 TOKENIZER = "word_bpe_49k.json"
@@ -17,6 +19,10 @@ SEQUENCE_TOKENS = 4096
 LONG_DOCUMENT_TOKENS = 2048
 # Weights of the sources in alphabetical order, repeating.
 SOURCE_WEIGHTS = [3, 1, 2]
+# Time stamp of archive records; fixed, so that a rerun writes the same archives.
+ARCHIVE_DATE = "2024-01-01T00:00:00Z"
+URL_RULES = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/"), UrlRule("block", "example.org", "/en/1"),
+             UrlRule("allow", "com", "/fr/"), UrlRule("block", "com", "/de/")]
 
 
 def tokenizer_path() -> str:
@@ -47,3 +53,28 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of every document, and whether it is good enough to train on."""
     return quality_rules.judge(table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return pii.find_personal_data(table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic."""
+    return toxicity.score_toxicity(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def phrase_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Phrase fingerprint of every document, held against an edited text and the next document."""
+    return phrases.compare_with_next(table(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages the archives hold in full and which refer to another page."""
+    return warc.archived_pages(table(spark, root, "pages"), ARCHIVE_DATE)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path and verdict of every page's URL."""
+    return url_filter.judge_urls(table(spark, root, "pages"), URL_RULES, url_filter.example_urls(spark))

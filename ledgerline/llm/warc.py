@@ -1,12 +1,11 @@
 """Web archives (WARC): writing pages once per distinct payload, and reading archives back.
 
 Of pages with the same payload, one is stored as a ``response`` record and the others as
-``revisit`` records, which carry the payload's digest and the response's record id but not the
-payload.  Which page becomes the response is settled on page headers alone: they are grouped
-by digest and no payload is moved for it.
+``revisit`` records, which name the response and the payload's digest but hold no payload.
+Which page becomes the response is settled on page headers alone, grouped by digest.
 
 Archives are written and read with Spark's own file formats, so they can lie in any store that
-Spark reaches.
+Spark reaches.  A file holds one task's records; readers hold one file at a time.
 """
 
 from __future__ import annotations
@@ -19,10 +18,123 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import stored, whole_text
+from ledgerline.session import scratch_path
 
-VERSION = "WARC/1.1"
 LINE = "\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Bytes of payload that one archive file holds, about: a reader holds one file at a time.
-FILE_BYTES = 32 << 20
+HTTP_HEADER = f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}{LINE}"
+RECORD_FIELDS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "url": "WARC-Target-URI",
+                 "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To"}
+_SCHEMA = pa.schema([*((name, pa.string()) for name in RECORD_FIELDS), ("payload", pa.binary())])
+
+
+def payload_digest(payload: Column) -> Column:
+    """SHA-1 in upper-case base 32: each of the 32 characters stands for five of the 160 bits."""
+    digits = F.sha1(payload)
+
+    def character(i: Column) -> Column:
+        first = F.floor(i * 5 / 4).cast("int")
+        byte = F.conv(F.substring(digits, first + 1, F.lit(2)), 16, 10).cast("int")
+        # The last character ends with the last hexadecimal digit, which then stands alone.
+        bits = F.when(first == 39, byte * 16).otherwise(byte)
+        at = F.floor(bits / F.pow(F.lit(2), 3 - (i * 5) % 4)).cast("int").bitwiseAND(31)
+        return F.substring(F.lit(BASE32), at + 1, F.lit(1))
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), character), "")
+
+
+def record_id(id: Column) -> Column:
+    return F.concat(F.lit("<urn:page:"), F.coalesce(id.cast("string"), F.lit("")), F.lit(">"))
+
+
+def resolve_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """Add ``refers_to`` to ``(id, payload_digest, payload_bytes)``: the largest id with that payload.
+
+    It is null for that page itself, for payloads under ``least_bytes`` and where no page with
+    the payload has an id.
+    """
+    latest = headers.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest").agg(F.max("id").alias("latest"))
+    other = F.when(~F.col("id").eqNullSafe(F.col("latest")), F.col("latest"))
+    return headers.join(latest, "payload_digest", "left").withColumn("refers_to", other).drop("latest")
+
+
+def write_archives(pages: DataFrame, path: str, date: str, id: str = "page_id", url: str = "url", html: str = "html",
+                   least_bytes: int = 0) -> None:
+    """Write one record per page to compressed archives under the new folder ``path``.
+
+    A null payload counts as empty.  ``date`` is the records' time stamp.
+    """
+    payload = whole_text(html)
+    named = pages.select(F.col(id).alias("id"), F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]", "").alias("url"),
+                         payload.alias("payload"), payload_digest(payload).alias("payload_digest"))
+    headers = stored(named.select("id", "payload_digest", F.octet_length("payload").alias("payload_bytes")).distinct(), "headers")
+    refers = resolve_revisits(headers, least_bytes).select(
+        F.col("id").alias("_id"), F.col("payload_digest").alias("_digest"), "refers_to")
+    records = named.join(refers, F.col("id").eqNullSafe(F.col("_id")) & (F.col("payload_digest") == F.col("_digest")))
+    revisit = F.col("refers_to").isNotNull()
+    block = F.when(revisit, "").otherwise(F.concat(F.lit(HTTP_HEADER), "payload"))
+    lines = [
+        F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
+        F.concat(F.lit("WARC-Record-ID: "), record_id(F.col("id"))), F.lit(f"WARC-Date: {date}"),
+        F.concat(F.lit("WARC-Target-URI: "), "url"), F.concat(F.lit("WARC-Payload-Digest: sha1:"), "payload_digest"),
+        F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), record_id(F.col("refers_to")))),
+        F.when(revisit, f"WARC-Profile: {SAME_PAYLOAD}"), F.lit("Content-Type: application/http; msgtype=response"),
+        F.concat(F.lit("Content-Length: "), F.octet_length(block))]
+    # The text writer ends each row with the separator, which is how a record ends.
+    records.select(F.concat(F.concat_ws(LINE, *lines), F.lit(LINE * 2), block)) \
+        .write.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
+
+
+def _records(archive: bytes) -> Iterator[dict]:
+    data = b""
+    while archive:
+        member = zlib.decompressobj(wbits=31)
+        data += member.decompress(archive)
+        archive = member.unused_data
+    at = 0
+    while (end := data.find(b"\r\n\r\n", at)) >= 0:
+        fields = dict(line.split(": ", 1) for line in data[at:end].decode("utf-8").split(LINE)[1:])
+        block = data[end + 4:end + 4 + int(fields["Content-Length"])]
+        at = end + 4 + len(block) + 4
+        yield {name: fields.get(field) for name, field in RECORD_FIELDS.items()} | {"payload": block.partition(b"\r\n\r\n")[2]}
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Every record under ``path``: ``(record_id, record_type, url, payload_digest, refers_to, payload)``."""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive in batch.column(0):
+                rows, size = [], 0
+                for record in _records(archive.as_py()):
+                    rows.append(record)
+                    size += len(record["payload"])
+                    if size > 8 << 20:
+                        yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+                        rows, size = [], 0
+                yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+
+    files = spark.read.format("binaryFile").load(path).select("content")
+    return files.mapInArrow(parse, ", ".join(f"{name} string" for name in RECORD_FIELDS) + ", payload binary")
+
+
+def archived_pages(pages: DataFrame, date: str, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+    """Archive the pages in the shared folder and describe each by what the archives then hold.
+
+    ``(id, payload_bytes, payload_digest, record_type, refers_to)``; size and digest of a
+    revisit are those of the response it refers to.
+    """
+    path = scratch_path(pages.sparkSession, "warc")
+    write_archives(pages, path, date, id, url, html)
+    page = F.regexp_extract("record_id", "^<urn:page:(.*)>$", 1)
+    read = stored(read_archives(pages.sparkSession, path).select(
+        "record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        payload_digest(F.col("payload")).alias("payload_digest"),
+        F.when(page != "", page).cast(pages.schema[id].dataType).alias(id)), "records")
+    own = read.where("record_type = 'response'").select(id, "payload_bytes", "payload_digest", "record_type",
+                                                       F.lit(None).cast(pages.schema[id].dataType).alias("refers_to"))
+    originals = read.where("record_type = 'response'").dropDuplicates(["record_id", "payload_digest"]).select(
+        F.col("record_id").alias("_original"), F.col(id).alias("_id"), "payload_bytes", "payload_digest")
+    revisits = read.where("record_type = 'revisit'").select(id, "record_type", "refers_to")
+    return own.unionByName(revisits.join(originals, F.col("refers_to") == F.col("_original"))
+                           .select(id, "payload_bytes", "payload_digest", "record_type", F.col("_id").alias("refers_to")))
