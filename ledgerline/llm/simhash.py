@@ -194,8 +194,10 @@ def keep_one_of_each_group(documents: DataFrame, id: str = "doc_id", text: str =
     The smallest id of a group stays, once if its row is repeated.  Rows with a null id stay.
     """
     groups = near_duplicate_groups(documents, id, text, shingle, max_bits)
-    kept = groups.where(F.col(id) == F.col("component_id")).groupBy(id).agg((F.count("*") > 1).alias("_repeated"))
-    kept = stored(kept, "kept-documents")
-    once = documents.join(kept.where(~F.col("_repeated")), id, "left_semi")
-    repeated = documents.join(kept.where("_repeated"), id, "left_semi").dropDuplicates([id])
-    return once.unionByName(repeated).unionByName(documents.where(F.col(id).isNull()))
+    kept = stored(groups.where(F.col(id) == F.col("component_id")).groupBy(id)
+                  .agg((F.count("*") > 1).alias("_repeated")), "kept-documents")
+    repeated = stored(kept.where("_repeated").select(id), "repeated-documents")
+    # The texts are shuffled once, at any size: the kept ids grow with the corpus.
+    once = documents.join(kept.where(~F.col("_repeated")).hint("merge"), id, "left_semi")
+    return once.unionByName(documents.join(repeated, id, "left_semi").dropDuplicates([id])) \
+        .unionByName(documents.where(F.col(id).isNull()))
