@@ -22,23 +22,26 @@ from ledgerline.llm.common import whole_text
 HASHES = 128
 
 
-def parse(text: str, phrases: set[str], at: int = 0, end: int | None = None) -> int:
-    """Add the phrases of ``text[at:end]``; return where its last, unfinished phrase starts."""
-    end = len(text) if end is None else end
-    upto = at + 1
+def parse(text: str, phrases: set[str], at: int, end: int) -> tuple[list[str], int]:
+    """Parse ``text[at:end]`` and add its phrases to those known.
+
+    Returns the new phrases and where the last, unfinished one starts.
+    """
+    new, upto = [], at + 1
     while upto <= end:
         phrase = text[at:upto]
         if phrase not in phrases:
             phrases.add(phrase)
+            new.append(phrase)
             at = upto
         upto += 1
-    return at
+    return new, at
 
 
-def signature(phrases: set[str]) -> np.ndarray:
-    """The smallest distinct 32-bit hashes of the phrases, in order."""
-    hashes = np.fromiter((xxhash.xxh32_intdigest(p) for p in phrases), np.uint32, len(phrases))
-    return np.unique(hashes)[:HASHES]
+def signature(phrases: list[str], earlier: np.ndarray | None = None) -> np.ndarray:
+    """The smallest distinct 32-bit hashes of the phrases and of an earlier signature, in order."""
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, phrases), np.uint32, len(phrases))
+    return np.unique(hashes if earlier is None else np.concatenate([earlier, hashes]))[:HASHES]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -56,18 +59,20 @@ class _Parsed:
 
     def __init__(self, id: object, text: str):
         self.id, self.text, self.kept = id, text, len(text) - len(text) // 3
-        self.prefix: set[str] = set()
-        self.open = parse(text, self.prefix, 0, self.kept)
-        phrases = self.prefix.copy()
-        self.signature = self._finish(text, phrases)
+        self.phrases: set[str] = set()
+        new, self.open = parse(text, self.phrases, 0, self.kept)
+        self.start = signature(new)
+        self.signature = self._finish(text)
 
-    def _finish(self, text: str, phrases: set[str]) -> np.ndarray:
-        rest = text[parse(text, phrases, self.open):]
-        return signature(phrases | {rest} if rest else phrases)
+    def _finish(self, text: str) -> np.ndarray:
+        """Signature of a text that starts like this one; its own phrases are forgotten again."""
+        new, rest = parse(text, self.phrases, self.open, len(text))
+        self.phrases.difference_update(new)
+        return signature([*new, text[rest:]] if rest < len(text) else new, self.start)
 
     def compared(self, following: _Parsed) -> tuple:
         edited = self.text[:self.kept] + following.text[:len(self.text) - self.kept]
-        changed = self._finish(edited, self.prefix)
+        changed = self._finish(edited)
         return (self.id, len(self.text), hashlib.sha256(edited.encode("utf-8")).hexdigest(), hexadecimal(self.signature),
                 hexadecimal(changed), likeness(self.signature, changed), likeness(self.signature, following.signature))
 

@@ -32,7 +32,7 @@ _APART = re.compile(r"(?<![^\W_])(?:[a-z0-9@$!][ ._*-]{1,3}){3,}[a-z0-9@$!](?![^
 _EDGES = ".,;:!?\"'()[]{}<>|*#&%-_"
 _TRIPLED = re.compile(r"(.)\1\1")
 # Labelled documents to learn from, at most; the sample is spread evenly over the ids.
-TRAINING_ROWS = 10_000
+TRAINING_ROWS = 5_000
 FEATURES = 1 << 20
 PREFIXES = (4, 5, 6)
 LEAST_EXCESS = 5.0
