@@ -12,8 +12,10 @@ import datetime as _dt
 SECTOR = "Financials"
 # First trade date the price extract keeps.
 PRICE_START = _dt.date(2021, 1, 1)
-# Run date used when a caller does not pass one.  Pass the real run date in
-# production; this default keeps example runs reproducible.
+# End of the price window unless a run date is passed: every landed bar counts.
+PRICE_END = _dt.date(9999, 12, 31)
+# Day that reports about one day or about ages look back from when a caller does not pass
+# one.  Pass the real run date in production; this default keeps example runs reproducible.
 DEFAULT_AS_OF = _dt.date(2022, 6, 17)
 # Month calendar: first month and number of months.
 CALENDAR_START = "2012-01"

@@ -70,18 +70,20 @@ def _attach_month(df: DataFrame, months: DataFrame, date_col: str = "date") -> D
 
 
 def stockprices_fact(price_feed: DataFrame, fetch_log: DataFrame, company: DataFrame, months: DataFrame,
-                     start=params.PRICE_START, as_of=params.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
+                     start=params.PRICE_START, as_of=params.PRICE_END) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Daily bars of each ticker's current price fetch inside [start, as_of), keyed and complete."""
     return stockprices_from_rows(rows_of_current_fetch(price_feed, fetch_log, ["prices"]), company, months,
                                  start, as_of)
 
 
 def stockprices_from_rows(feed_rows: DataFrame, company: DataFrame, months: DataFrame, start=params.PRICE_START,
-                          as_of=params.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
+                          as_of=params.PRICE_END) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The price fact from already selected feed rows (the current fetch of each ticker)."""
     start, as_of = params.to_date(start), params.to_date(as_of)
     rows = feed_rows.withColumn("date", feed_date("trade_date"))
-    windowed = rows.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(as_of)))
+    # The same window on the raw text reaches the Parquet scan; the date then decides.
+    window_text = (F.col("trade_date") >= start.isoformat()) & (F.col("trade_date") < as_of.isoformat())
+    windowed = rows.where(window_text & (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(as_of)))
     rejected = _rejects(rows.where(F.col("date").isNull()) .unionByName(windowed), "stockprices",
                         "trade_date", "date", months)
     keyed = _attach_month(_attach_company(windowed, company), months)
@@ -208,7 +210,7 @@ class Curated:
     """
 
     def __init__(self, spark: SparkSession, root: str, sector: str = params.SECTOR,
-                 start=params.PRICE_START, as_of=params.DEFAULT_AS_OF, keep_incomplete: bool = False):
+                 start=params.PRICE_START, as_of=params.PRICE_END, keep_incomplete: bool = False):
         self.spark = spark
         self.landed = Landed(spark, root)
         self.sector = sector
@@ -293,7 +295,7 @@ def _curated(spark, root, **kw) -> Curated:
 
 
 def build_stockprices(spark: SparkSession, root: str, start=params.PRICE_START,
-                      as_of=params.DEFAULT_AS_OF) -> DataFrame:
+                      as_of=params.PRICE_END) -> DataFrame:
     """Daily price fact of the sector's companies."""
     return _curated(spark, root, start=start, as_of=as_of).stockprices
 
@@ -313,7 +315,7 @@ def build_reviews(spark: SparkSession, root: str) -> DataFrame:
     return _curated(spark, root).glassdoor_reviews
 
 
-def rejected_fact_rows(spark: SparkSession, root: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:
+def rejected_fact_rows(spark: SparkSession, root: str, as_of=params.PRICE_END) -> DataFrame:
     """Rows the fact builders set aside, with the table, raw date text and reason."""
     return _curated(spark, root, as_of=as_of).rejected
 
@@ -362,7 +364,7 @@ stockprices AS (
            """ + _nn("r.close") + """ AS closing, """ + _nn("r.adj_close") + """ AS adj_close, r.volume
     FROM price_rows r JOIN company c ON r.ticker = c.ticker
     JOIN months m ON strftime(r.date, '%Y-%m') = m.month_year
-    WHERE r.date >= DATE '2021-01-01' AND r.date < DATE '2022-06-17') b
+    WHERE r.date >= DATE '2021-01-01') b
   WHERE opening IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND closing IS NOT NULL
     AND adj_close IS NOT NULL AND volume IS NOT NULL AND security IS NOT NULL)"""
 
@@ -452,7 +454,7 @@ REJECTED_FACT_ROWS_SQL = "WITH " + CURATED_CTES + """
 SELECT 'stockprices' AS fact, ticker, trade_date AS raw_date,
        CASE WHEN date IS NULL THEN 'unparseable_date' ELSE 'outside_calendar' END AS reason
 FROM price_rows
-WHERE date IS NULL OR (date >= DATE '2021-01-01' AND date < DATE '2022-06-17'
+WHERE date IS NULL OR (date >= DATE '2021-01-01'
                        AND strftime(date, '%Y-%m') NOT IN (SELECT month_year FROM months))
 UNION ALL
 SELECT 'esg_scores', ticker, score_date,

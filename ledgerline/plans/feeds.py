@@ -14,7 +14,7 @@ from ledgerline.sources.landed import Landed
 
 
 def universe_prices(landed: Landed, sector: str = params.SECTOR, start=params.PRICE_START,
-                    end=params.DEFAULT_AS_OF) -> DataFrame:
+                    end=params.PRICE_END) -> DataFrame:
     """Daily bars of the universe's current price fetches dated in [start, end), NaN as null."""
     start, end = params.to_date(start), params.to_date(end)
     rows = rows_of_current_fetch(landed.price_feed, landed.fetch_log, ["prices"]) \
@@ -26,7 +26,7 @@ def universe_prices(landed: Landed, sector: str = params.SECTOR, start=params.PR
 
 
 def read_price_feed(spark: SparkSession, root: str, sector: str = params.SECTOR, start=params.PRICE_START,
-                    end=params.DEFAULT_AS_OF) -> DataFrame:
+                    end=params.PRICE_END) -> DataFrame:
     """Typed daily bars of the sector universe from each ticker's current price fetch, inside the window."""
     return universe_prices(Landed(spark, root), sector, start, end)
 
@@ -57,7 +57,7 @@ SELECT ticker, date, """ + ", ".join(f"{_nn(c)} AS {c}" for c in ("open", "high"
   SELECT p.*, try_strptime(substr(p.trade_date, 1, 10), '%Y-%m-%d')::DATE AS date
   FROM price_feed p JOIN current_fetch f ON p.fetch_id = f.fetch_id AND f.feed = 'prices'
   WHERE p.ticker IN (SELECT symbol FROM constituents WHERE gics_sector = 'Financials')) t
-WHERE date >= DATE '2021-01-01' AND date < DATE '2022-06-17'"""
+WHERE date >= DATE '2021-01-01'"""
 
 READ_ESG_FEED_SQL = "WITH " + CURRENT_FETCH_CTE + """
 SELECT ticker, date, """ + ", ".join(f"{_nn(c)} AS {c}" for c in ("e_score", "s_score", "g_score", "total_score")) + """

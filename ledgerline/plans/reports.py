@@ -77,7 +77,7 @@ def rating_ranking(spark: SparkSession, root: str, k: int = 10, ascending: bool
 
 
 def price_ranking(spark: SparkSession, root: str, end="2021-12-31", start=None, k: int = 10,
-                  midpoint: bool = False, as_of=params.DEFAULT_AS_OF) -> DataFrame:
+                  midpoint: bool = False, as_of=params.PRICE_END) -> DataFrame:
     """Companies by price level of their bars up to ``end``."""
     c = Curated(spark, root, as_of=as_of)
     return price_report(c.rows("stockprices"), c.company, end, start, k, midpoint)

@@ -74,7 +74,7 @@ def raw_datasets(landed: Landed, sector: str, start, as_of) -> dict[str, DataFra
 
 
 def extract(spark: SparkSession, root: str, out: str, sector: str = params.SECTOR, start=params.PRICE_START,
-            as_of=params.DEFAULT_AS_OF) -> DataFrame:
+            as_of=params.PRICE_END) -> DataFrame:
     """Write the raw zone and return (dataset, rows) as read back from the written files."""
     rows = []
     for name, df in raw_datasets(Landed(spark, root), sector, start, as_of).items():
@@ -84,7 +84,7 @@ def extract(spark: SparkSession, root: str, out: str, sector: str = params.SECTO
 
 
 def extract_raw_zone(spark: SparkSession, root: str, out: str | None = None, sector: str = params.SECTOR,
-                     start=params.PRICE_START, as_of=params.DEFAULT_AS_OF) -> DataFrame:
+                     start=params.PRICE_START, as_of=params.PRICE_END) -> DataFrame:
     """Daily extract: landed inputs become seven raw CSV datasets for one sector's companies."""
     return extract(spark, root, out or scratch_path(spark, "run"), sector, start, as_of)
 
@@ -119,7 +119,7 @@ class RawZoneCurated:
     """
 
     def __init__(self, spark: SparkSession, out: str, sector: str = params.SECTOR, start=params.PRICE_START,
-                 as_of=params.DEFAULT_AS_OF):
+                 as_of=params.PRICE_END):
         def raw(name: str) -> DataFrame:
             path = dataset(spark, out, "raw", name).latest_path()
             if path is None:
@@ -150,7 +150,7 @@ class RawZoneCurated:
 
 
 def transform(spark: SparkSession, root: str, out: str, sector: str = params.SECTOR, start=params.PRICE_START,
-              as_of=params.DEFAULT_AS_OF) -> DataFrame:
+              as_of=params.PRICE_END) -> DataFrame:
     """Build the curated tables from the raw zone under ``out``; write them and the rejected rows.
 
     Returns (table, rows) as read back from the written folders.
@@ -165,7 +165,7 @@ def transform(spark: SparkSession, root: str, out: str, sector: str = params.SEC
 
 
 def transform_curated_zone(spark: SparkSession, root: str, out: str | None = None, sector: str = params.SECTOR,
-                           start=params.PRICE_START, as_of=params.DEFAULT_AS_OF) -> DataFrame:
+                           start=params.PRICE_START, as_of=params.PRICE_END) -> DataFrame:
     """Daily transform: extract the raw zone, then build the six curated star-schema tables from it."""
     out = out or scratch_path(spark, "run")
     extract(spark, root, out, sector, start, as_of)
@@ -190,7 +190,7 @@ def load(spark: SparkSession, out: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, root: str, out: str | None = None,
-                   as_of=params.DEFAULT_AS_OF) -> DataFrame:
+                   as_of=params.PRICE_END) -> DataFrame:
     """Check the six curated tables and replace the warehouse tables only if every check passes."""
     out = out or scratch_path(spark, "run")
     extract(spark, root, out, as_of=as_of)
@@ -266,13 +266,16 @@ def publish(spark: SparkSession, out: str, as_of=params.DEFAULT_AS_OF) -> DataFr
 
 
 def publish_reports(spark: SparkSession, root: str, out: str | None = None,
-                    as_of=params.DEFAULT_AS_OF) -> DataFrame:
-    """Snapshot the warehouse, run the five reports and export them as numbered CSV files."""
-    out = out or scratch_path(spark, "run")
-    extract(spark, root, out, as_of=as_of)
-    transform(spark, root, out, as_of=as_of)
+                    as_of=None) -> DataFrame:
+    """Snapshot the warehouse, run the five reports and export them as numbered CSV files.
+
+    Without a run date every landed bar is loaded, and the movers are those of the example day.
+    """
+    out, end = out or scratch_path(spark, "run"), as_of or params.PRICE_END
+    extract(spark, root, out, as_of=end)
+    transform(spark, root, out, as_of=end)
     load(spark, out)
-    return publish(spark, out, as_of)
+    return publish(spark, out, as_of or params.DEFAULT_AS_OF)
 
 
 def _stage(name: str, fn, retries: int = 1):
@@ -287,7 +290,7 @@ def _stage(name: str, fn, retries: int = 1):
     return None
 
 
-def daily_run(spark: SparkSession, root: str, out: str, as_of=params.DEFAULT_AS_OF,
+def daily_run(spark: SparkSession, root: str, out: str, as_of=None,
               sector: str = params.SECTOR, start=params.PRICE_START) -> DataFrame:
     """Extract, transform, check and load, then snapshot and report; each stage retried once.
 
@@ -295,18 +298,18 @@ def daily_run(spark: SparkSession, root: str, out: str, as_of=params.DEFAULT_AS_
     point and started again with the same ``as_of`` converges to the output of
     one uninterrupted run.  A failed check stops the run before loading.
     """
-    as_of = params.to_date(as_of)
-    _stage("extract", lambda: extract(spark, root, out, sector, start, as_of).collect())
-    _stage("transform", lambda: transform(spark, root, out, sector, start, as_of).collect())
+    end, day = params.to_date(as_of or params.PRICE_END), params.to_date(as_of or params.DEFAULT_AS_OF)
+    _stage("extract", lambda: extract(spark, root, out, sector, start, end).collect())
+    _stage("transform", lambda: transform(spark, root, out, sector, start, end).collect())
     loaded = _stage("load", lambda: load(spark, out).collect())
-    published = _stage("publish", lambda: publish(spark, out, as_of).groupBy("report").count().collect())
+    published = _stage("publish", lambda: publish(spark, out, day).groupBy("report").count().collect())
     counts = {r["report"]: r["count"] for r in published}
     rows = [(r["table"], r["rows"]) for r in loaded] + [(n, counts.get(n, 0)) for n in REPORT_ORDER]
     return spark.createDataFrame(rows, "name string, rows bigint")
 
 
 def daily_refresh(spark: SparkSession, root: str, out: str | None = None,
-                  as_of=params.DEFAULT_AS_OF) -> DataFrame:
+                  as_of=None) -> DataFrame:
     """The scheduled daily run over one landing folder; returns rows per table and report."""
     return daily_run(spark, root, out or scratch_path(spark, "run"), as_of)
 
@@ -386,7 +389,7 @@ EXTRACT_RAW_ZONE_SQL = "WITH " + CURATED_CTES + """,
 universe AS (SELECT DISTINCT symbol AS ticker FROM constituents WHERE gics_sector = 'Financials')
 SELECT 'constituents' AS dataset, count(*) AS rows FROM constituents WHERE gics_sector = 'Financials'
 UNION ALL SELECT 'prices', count(*) FROM price_rows
-  WHERE ticker IN (SELECT ticker FROM universe) AND date >= DATE '2021-01-01' AND date < DATE '2022-06-17'
+  WHERE ticker IN (SELECT ticker FROM universe) AND date >= DATE '2021-01-01'
 UNION ALL SELECT 'esg', count(*) FROM esg_feed e JOIN current_fetch f ON e.fetch_id = f.fetch_id AND f.feed = 'esg'
   WHERE e.ticker IN (SELECT ticker FROM universe)
 UNION ALL SELECT 'balance_sheet', count(*) FROM (""" + PIVOT_BALANCE_SHEET_SQL + """) b

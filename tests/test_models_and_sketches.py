@@ -41,7 +41,7 @@ def test_distinct_authors_exact_when_small(spark, sf001):
 def test_distinct_authors_sketch_for_large_counts(spark):
     rows = [("T", f"author {i % 5000}") for i in range(20000)]
     df = spark.createDataFrame(rows, "ticker string, author_info string")
-    (r,) = reviews.distinct_authors(df, exact_below=100).collect()
+    (r,) = reviews.distinct_authors(df).collect()
     assert r.reviews == 20000 and abs(r.approx_authors - 5000) <= 0.05 * 5000
 
 

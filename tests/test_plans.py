@@ -1,5 +1,8 @@
 """Plan checks: Python stays out of table jobs, filters and column pruning reach the scans."""
 
+from pyspark.sql import functions as F
+
+from ledgerline import params
 from ledgerline.plans import prices, reports
 from ledgerline.plans.facts import Curated
 from ledgerline.sources.landed import Landed
@@ -27,3 +30,10 @@ def test_status_filter_and_pruning_reach_the_scans(spark, sf001):
 def test_merge_limits_candidates_before_the_shuffle(spark, sf001):
     plan = _plan(prices.merged_prices(Landed(spark, sf001)))
     assert "WindowGroupLimit" in plan
+
+
+def test_price_window_reaches_the_scan_and_keeps_every_bar_by_default(spark, sf001):
+    c = Curated(spark, sf001)
+    assert "GreaterThanOrEqual(trade_date,2021-01-01)" in _plan(c.rows("stockprices"))
+    after = c.rows("stockprices").where(F.col("date") >= F.lit(params.DEFAULT_AS_OF)).count()
+    assert after == Curated(spark, sf001, start=params.DEFAULT_AS_OF).rows("stockprices").count() > 0
