@@ -31,9 +31,7 @@ _SCHEMA = pa.schema([*((name, pa.string()) for name in RECORD_FIELDS), ("payload
 
 def payload_digest(payload: Column) -> Column:
     """SHA-1 in upper-case base 32: each of the 32 characters stands for five of the 160 bits."""
-    digits = F.sha1(payload)
-
-    def character(i: Column) -> Column:
+    def character(digits: Column, i: Column) -> Column:
         first = F.floor(i * 5 / 4).cast("int")
         byte = F.conv(F.substring(digits, first + 1, F.lit(2)), 16, 10).cast("int")
         # The last character ends with the last hexadecimal digit, which then stands alone.
@@ -41,7 +39,11 @@ def payload_digest(payload: Column) -> Column:
         at = F.floor(bits / F.pow(F.lit(2), 3 - (i * 5) % 4)).cast("int").bitwiseAND(31)
         return F.substring(F.lit(BASE32), at + 1, F.lit(1))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), character), "")
+    def spelt(digits: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: character(digits, i)), "")
+
+    # As an array's element the hash is computed once, not again for every character.
+    return F.get(F.transform(F.array(F.sha1(payload)), spelt), 0)
 
 
 def record_id(id: Column) -> Column:
