@@ -10,6 +10,8 @@ Spark reaches.  A file holds one task's records; readers hold one file at a time
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -26,23 +28,18 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 HTTP_HEADER = f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}{LINE}"
 RECORD_FIELDS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "url": "WARC-Target-URI",
                  "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To"}
-_SCHEMA = pa.schema([*((name, pa.string()) for name in RECORD_FIELDS), ("payload", pa.binary())])
+# What a reader finds in a record's payload, whatever its header says.
+_FOUND = {"found_bytes": pa.int64(), "found_digest": pa.string(), "payload": pa.binary()}
+_SCHEMA = pa.schema([*((name, pa.string()) for name in RECORD_FIELDS), *_FOUND.items()])
 
 
 def payload_digest(payload: Column) -> Column:
-    """SHA-1 in upper-case base 32: each of the 32 characters stands for five of the 160 bits."""
-    def character(digits: Column, i: Column) -> Column:
-        first = F.floor(i * 5 / 4).cast("int")
-        byte = F.conv(F.substring(digits, first + 1, F.lit(2)), 16, 10).cast("int")
-        # The last character ends with the last hexadecimal digit, which then stands alone.
-        bits = F.when(first == 39, byte * 16).otherwise(byte)
-        at = F.floor(bits / F.pow(F.lit(2), 3 - (i * 5) % 4)).cast("int").bitwiseAND(31)
-        return F.substring(F.lit(BASE32), at + 1, F.lit(1))
-
+    """SHA-1 in upper-case base 32: every ten of its 40 hexadecimal digits are eight characters."""
     def spelt(digits: Column) -> Column:
-        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: character(digits, i)), "")
+        parts = [F.lpad(F.conv(F.substring(digits, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
+        return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
-    # As an array's element the hash is computed once, not again for every character.
+    # As an array's element the hash is computed once, not again for every part.
     return F.get(F.transform(F.array(F.sha1(payload)), spelt), 0)
 
 
@@ -89,35 +86,43 @@ def write_archives(pages: DataFrame, path: str, date: str, id: str = "page_id",
 
 
 def _records(archive: bytes) -> Iterator[dict]:
-    data = b""
+    members = []
     while archive:
         member = zlib.decompressobj(wbits=31)
-        data += member.decompress(archive)
+        members.append(member.decompress(archive))
         archive = member.unused_data
-    at = 0
+    data, at = b"".join(members), 0
     while (end := data.find(b"\r\n\r\n", at)) >= 0:
         fields = dict(line.split(": ", 1) for line in data[at:end].decode("utf-8").split(LINE)[1:])
         block = data[end + 4:end + 4 + int(fields["Content-Length"])]
         at = end + 4 + len(block) + 4
-        yield {name: fields.get(field) for name, field in RECORD_FIELDS.items()} | {"payload": block.partition(b"\r\n\r\n")[2]}
+        payload = block.partition(b"\r\n\r\n")[2]
+        yield {name: fields.get(field) for name, field in RECORD_FIELDS.items()} | {
+            "payload": payload, "found_bytes": len(payload),
+            "found_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode("ascii")}
+
 
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """Every record under ``path``, with size and digest of the payload that it really holds.
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record under ``path``: ``(record_id, record_type, url, payload_digest, refers_to, payload)``."""
+    ``(record_id, record_type, url, payload_digest, refers_to, found_bytes, found_digest,
+    payload)``; without ``payloads`` the last is null, which spares moving them.
+    """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0):
                 rows, size = [], 0
                 for record in _records(archive.as_py()):
-                    rows.append(record)
-                    size += len(record["payload"])
+                    rows.append(record if payloads else record | {"payload": None})
+                    size += len(rows[-1]["payload"] or b"") + 500
                     if size > 8 << 20:
                         yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(parse, ", ".join(f"{name} string" for name in RECORD_FIELDS) + ", payload binary")
+    return files.mapInArrow(parse, ", ".join(f"{name} string" for name in RECORD_FIELDS)
+                            + ", found_bytes long, found_digest string, payload binary")
 
 
 def archived_pages(pages: DataFrame, date: str, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -128,15 +133,18 @@ def archived_pages(pages: DataFrame, date: str, id: str = "page_id", url: str =
     """
     path = scratch_path(pages.sparkSession, "warc")
     write_archives(pages, path, date, id, url, html)
+    kind = pages.schema[id].dataType
     page = F.regexp_extract("record_id", "^<urn:page:(.*)>$", 1)
-    read = stored(read_archives(pages.sparkSession, path).select(
-        "record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        payload_digest(F.col("payload")).alias("payload_digest"),
-        F.when(page != "", page).cast(pages.schema[id].dataType).alias(id)), "records")
-    own = read.where("record_type = 'response'").select(id, "payload_bytes", "payload_digest", "record_type",
-                                                       F.lit(None).cast(pages.schema[id].dataType).alias("refers_to"))
-    originals = read.where("record_type = 'response'").dropDuplicates(["record_id", "payload_digest"]).select(
-        F.col("record_id").alias("_original"), F.col(id).alias("_id"), "payload_bytes", "payload_digest")
-    revisits = read.where("record_type = 'revisit'").select(id, "record_type", "refers_to")
-    return own.unionByName(revisits.join(originals, F.col("refers_to") == F.col("_original"))
-                           .select(id, "payload_bytes", "payload_digest", "record_type", F.col("_id").alias("refers_to")))
+    read = stored(read_archives(pages.sparkSession, path, payloads=False).select(
+        F.when(page != "", page).cast(kind).alias(id), "record_id", "record_type", "refers_to", "found_bytes", "found_digest",
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("named_digest")), "records")
+    responses = read.where("record_type = 'response'").select(
+        id, "record_id", F.col("found_bytes").alias("payload_bytes"), F.col("found_digest").alias("payload_digest"), "record_type")
+    # An id that is repeated with other payloads has several responses; the digest tells them apart.
+    originals = responses.dropDuplicates(["record_id", "payload_digest"]) \
+        .select(F.col(id).alias("_id"), "record_id", "payload_bytes", "payload_digest")
+    revisits = read.where("record_type = 'revisit'").select(
+        id, "record_type", F.col("refers_to").alias("record_id"), F.col("named_digest").alias("payload_digest"))
+    return responses.select(id, "payload_bytes", "payload_digest", "record_type", F.lit(None).cast(kind).alias("refers_to")) \
+        .unionByName(revisits.join(originals, ["record_id", "payload_digest"])
+                     .select(id, "payload_bytes", "payload_digest", "record_type", F.col("_id").alias("refers_to")))

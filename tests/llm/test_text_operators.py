@@ -143,6 +143,15 @@ def test_archives_round_trip(spark):
     assert (found[1].record_type, found[1].refers_to, found[2].record_type) == ("revisit", 2, "response")
 
 
+def test_repeated_page_ids_keep_their_own_payloads(spark):
+    rows = [(1, "u", "a"), (1, "u", "a"), (5, "u", "a"), (5, "u", "b"), (2, "u", "b"), (None, "u", "b")]
+    found = warc.archived_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), "2024-01-01T00:00:00Z").collect()
+    digest = {text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode() for text in "ab"}
+    assert sorted((r.page_id or 0, r.payload_digest, r.record_type, r.refers_to) for r in found) == sorted([
+        (1, digest["a"], "revisit", 5), (1, digest["a"], "revisit", 5), (5, digest["a"], "response", None),
+        (5, digest["b"], "response", None), (2, digest["b"], "revisit", 5), (0, digest["b"], "revisit", 5)])
+
+
 def test_phrase_fingerprints_tell_edits_from_other_texts(documents):
     rows = phrases.compare_with_next(documents.where("doc_id < 7")).orderBy("doc_id").collect()
     assert rows[0].fingerprint == rows[1].fingerprint and rows[1].near_next == 1.0 and rows[4].n_chars == 0
