@@ -153,5 +153,6 @@ class BucketedHistory:
         touched = {r["bucket"] for r in batch.select(bucket.alias("bucket")).distinct().collect()}
         merged = merge(batch, self.read(only=touched))
         path = self.versions_table.next_path(tag)
-        merged.withColumn("bucket", bucket).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        # All rows of a bucket go to one task, so a version holds one file per touched bucket.
+        merged.withColumn("bucket", bucket).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
         return True

@@ -19,12 +19,12 @@ SCORES = ["e_score", "s_score", "g_score", "total_score"]
 
 def merge_esg(counting_rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """One score per (ticker, date) from the latest fetch; within a fetch the smallest score_date text."""
-    batch = counting_rows.select(*ESG_HISTORY_COLUMNS, "fetched_at", "score_date")
+    stored = [*ESG_HISTORY_COLUMNS, "fetched_at", "score_date"]
+    batch = counting_rows.select(*stored)
     if history is not None:
-        history = history.select(*ESG_HISTORY_COLUMNS, "fetched_at",
-                                 F.date_format("date", "yyyy-MM-dd").alias("score_date"))
+        history = history.select(*stored)
     order = [F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("score_date").asc()]
-    return upsert_latest(history, batch, ["ticker", "date"], order).select(*ESG_HISTORY_COLUMNS, "fetched_at")
+    return upsert_latest(history, batch, ["ticker", "date"], order)
 
 
 def merged_esg(landed: Landed) -> DataFrame:

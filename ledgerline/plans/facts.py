@@ -113,7 +113,7 @@ def esg_from_rows(feed_rows: DataFrame, company: DataFrame,
         "ticker", "ticker_id", "security", "date", "score_date",
         *[nan_to_null(c).alias(c) for c in ("e_score", "s_score", "g_score", "total_score")],
     ).dropna(how="any", subset=["ticker_id", "security", "e_score", "s_score", "g_score", "total_score"])
-    rejected = _rejects(scored, "esg_scores", "score_date", "date", months)
+    rejected = _rejects(rows, "esg_scores", "score_date", "date", months)
     keyed = _attach_month(scored.where(F.col("date").isNotNull()), months)
     fact = sequential_key(keyed.select(*[c for c in ESG_COLUMNS if c != "index"]), "index",
                           ["ticker", "date"], buckets=["ticker", "month_year"]).select(*ESG_COLUMNS)
@@ -185,15 +185,17 @@ def reviews_fact(responses: DataFrame, company: DataFrame,
 def reviews_from_decoded(decoded: DataFrame, company: DataFrame,
                          months: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The review fact from decoded review records."""
-    reviews = _attach_company(decoded, company.select("ticker", "ticker_id", "security"))
-    shaped = reviews.select(
-        "ticker", "page_no", "record_pos", "ticker_id",
+    cleaned = decoded.select(
+        "ticker", "page_no", "record_pos",
         review_date_text("author_info").alias("raw_date"),
         author_part("author_info").alias("author"),
         strip_chars("pros").alias("pros"), strip_chars("cons").alias("cons"),
         F.col("rating").try_cast("double").alias("ratings"),
     ).withColumn("date", review_date("raw_date"))
-    rejected = _rejects(shaped, "glassdoor_reviews", "raw_date", "date", months)
+    # A ticker that is listed twice has its reviews in the fact twice, but a rejected review is one row.
+    rejected = _rejects(cleaned.join(company.select("ticker"), "ticker", "left_semi"), "glassdoor_reviews",
+                        "raw_date", "date", months)
+    shaped = _attach_company(cleaned, company)
     keyed = _attach_month(shaped.where(F.col("date").isNotNull()), months).select(
         "ticker", "page_no", "record_pos", "ticker_id", "date", "month_year", "month_year_id",
         "author", "pros", "cons", "ratings")
@@ -459,7 +461,9 @@ WHERE date IS NULL OR (date >= DATE '2021-01-01'
 UNION ALL
 SELECT 'esg_scores', ticker, score_date,
        CASE WHEN date IS NULL THEN 'unparseable_date' ELSE 'outside_calendar' END
-FROM esg_scored WHERE date IS NULL OR strftime(date, '%Y-%m') NOT IN (SELECT month_year FROM months)
+FROM (SELECT e.ticker, e.score_date, try_strptime(substr(score_date, 1, 10), '%Y-%m-%d')::DATE AS date
+      FROM esg_feed e JOIN current_fetch f ON e.fetch_id = f.fetch_id AND f.feed = 'esg') s
+WHERE date IS NULL OR strftime(date, '%Y-%m') NOT IN (SELECT month_year FROM months)
 UNION ALL
 SELECT 'financials', ticker, end_date,
        CASE WHEN d IS NULL THEN 'unparseable_date' ELSE 'outside_calendar' END
@@ -468,4 +472,5 @@ WHERE d IS NULL OR strftime(d, '%Y-%m') NOT IN (SELECT month_year FROM months)
 UNION ALL
 SELECT 'glassdoor_reviews', ticker, raw_date,
        CASE WHEN date IS NULL THEN 'unparseable_date' ELSE 'outside_calendar' END
-FROM review_dated WHERE date IS NULL OR strftime(date, '%Y-%m') NOT IN (SELECT month_year FROM months)"""
+FROM (SELECT DISTINCT ticker, page_no, record_pos, raw_date, date FROM review_dated) r
+WHERE date IS NULL OR strftime(date, '%Y-%m') NOT IN (SELECT month_year FROM months)"""

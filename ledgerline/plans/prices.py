@@ -29,28 +29,29 @@ cloudpickle.register_pickle_by_value(pair_stats)
 
 PRICE_HISTORY_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume",
                          "fetch_id", "fetched_at"]
+# A stored history also keeps the date as it was received, which settles ties within a fetch.
+STORED_PRICE_COLUMNS = [*PRICE_HISTORY_COLUMNS, "trade_date"]
 
 
 def merge_prices(counting_rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """One bar per (ticker, date) from the latest fetch; within a fetch the smallest trade_date text."""
-    batch = counting_rows.select(*PRICE_HISTORY_COLUMNS, "trade_date")
+    batch = counting_rows.select(*STORED_PRICE_COLUMNS)
     if history is not None:
-        history = history.select(*PRICE_HISTORY_COLUMNS, F.date_format("date", "yyyy-MM-dd").alias("trade_date"))
-    merged = upsert_latest(history, batch, ["ticker", "date"],
-                           [F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("trade_date").asc()])
-    return merged.select(*PRICE_HISTORY_COLUMNS)
+        history = history.select(*STORED_PRICE_COLUMNS)
+    return upsert_latest(history, batch, ["ticker", "date"],
+                         [F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("trade_date").asc()])
 
 
 def merged_prices(landed: Landed) -> DataFrame:
     """The merged price history of every 'ok' fetch of the landing folder."""
-    return merge_prices(counting_price_rows(landed.price_feed, landed.fetch_log))
+    return merge_prices(counting_price_rows(landed.price_feed, landed.fetch_log)).select(*PRICE_HISTORY_COLUMNS)
 
 
 def upsert_price_fetches(spark: SparkSession, history_path: str, counting_rows: DataFrame) -> DataFrame:
     """Upsert counting price rows into the persistent history at ``history_path``; returns the new version."""
     table = VersionedTable(spark, history_path)
     merged = merge_prices(counting_rows, table.read())
-    return spark.read.parquet(table.commit(merged))
+    return spark.read.parquet(table.commit(merged)).select(*PRICE_HISTORY_COLUMNS)
 
 
 def merge_price_fetches(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:

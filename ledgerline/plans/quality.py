@@ -11,10 +11,12 @@ from ledgerline import params
 from ledgerline.functions.dates import feed_date, listing_date, statement_date
 from ledgerline.functions.numbers import nan_to_null
 from ledgerline.operators import checks
+from ledgerline.operators.upsert import VersionedTable
 from ledgerline.plans.dimensions import sector_rows
 from ledgerline.plans.dimensions import LISTING_DATE_SQL
 from ledgerline.plans.facts import CURATED_CTES, DECODED_CTE, Curated
 from ledgerline.plans.prices import MERGED_PRICES_CTE, merged_prices
+from ledgerline.session import scratch_path
 from ledgerline.sources.fetches import counting_price_rows, rows_of_ok_fetches
 from ledgerline.sources.landed import Landed
 from ledgerline.sources.responses import decode_reviews
@@ -73,9 +75,10 @@ def quarantine(landed: Landed) -> DataFrame:
     return failed.unionByName(unknown)
 
 
-def quarantine_failed_fetches(spark: SparkSession, root: str) -> DataFrame:
-    """Fetches no run may use, with the feed rows they landed."""
-    return quarantine(Landed(spark, root))
+def quarantine_failed_fetches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the list of fetches no run may use, with the feed rows they landed, as a new version of ``out``."""
+    table = VersionedTable(spark, out or scratch_path(spark, "quarantine"))
+    return spark.read.parquet(table.commit(quarantine(Landed(spark, root))))
 
 
 def ticker_feed_coverage(spark: SparkSession, root: str) -> DataFrame:

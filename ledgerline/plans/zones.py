@@ -56,14 +56,23 @@ def dataset(spark: SparkSession, out: str, zone: str, name: str) -> VersionedTab
     return VersionedTable(spark, f"{out}/{zone}/{name}")
 
 
+# Price rows whose date can't be read lie beside the raw datasets, for the transform to list as rejected.
+UNREADABLE_PRICES = "_unreadable_prices"
+
+
+def sector_price_rows(landed: Landed, sector: str) -> DataFrame:
+    """Every row of the current price fetches of one sector's companies."""
+    universe = sector_rows(landed.constituents, sector).select(F.col("symbol").alias("ticker")).distinct()
+    return rows_of_current_fetch(landed.price_feed, landed.fetch_log, ["prices"]).join(universe, "ticker", "left_semi")
+
+
 def raw_datasets(landed: Landed, sector: str, start, as_of) -> dict[str, DataFrame]:
     """The seven raw datasets of one sector's companies."""
     start, as_of = params.to_date(start), params.to_date(as_of)
     universe_rows = sector_rows(landed.constituents, sector)
     universe = universe_rows.select(F.col("symbol").alias("ticker")).distinct()
-    prices = rows_of_current_fetch(landed.price_feed, landed.fetch_log, ["prices"]).join(universe, "ticker", "left_semi")
     day = feed_date("trade_date")
-    prices = prices.where((day >= F.lit(start)) & (day < F.lit(as_of)))
+    prices = sector_price_rows(landed, sector).where((day >= F.lit(start)) & (day < F.lit(as_of)))
     esg = rows_of_current_fetch(landed.esg_feed, landed.fetch_log, ["esg"]).join(universe, "ticker", "left_semi")
     out = {"constituents": universe_rows, "prices": prices, "esg": esg}
     for name, metrics in (("balance_sheet", BALANCE_METRICS), ("income_statement", INCOME_METRICS),
@@ -76,8 +85,10 @@ def raw_datasets(landed: Landed, sector: str, start, as_of) -> dict[str, DataFra
 def extract(spark: SparkSession, root: str, out: str, sector: str = params.SECTOR, start=params.PRICE_START,
             as_of=params.PRICE_END) -> DataFrame:
     """Write the raw zone and return (dataset, rows) as read back from the written files."""
-    rows = []
-    for name, df in raw_datasets(Landed(spark, root), sector, start, as_of).items():
+    rows, landed = [], Landed(spark, root)
+    unreadable = sector_price_rows(landed, sector).where(feed_date("trade_date").isNull())
+    dataset(spark, out, "raw", UNREADABLE_PRICES).commit(unreadable, write=write_csv)
+    for name, df in raw_datasets(landed, sector, start, as_of).items():
         path = dataset(spark, out, "raw", name).commit(df, write=write_csv)
         rows.append((name, _count(spark, path, "csv", df.schema)))
     return spark.createDataFrame(rows, "dataset string, rows bigint")
@@ -99,6 +110,7 @@ _S, _D, _I = StringType(), DoubleType(), IntegerType()
 RAW_SCHEMAS = {
     "constituents": SCHEMAS["constituents"],
     "prices": SCHEMAS["price_feed"],
+    UNREADABLE_PRICES: SCHEMAS["price_feed"],
     "esg": SCHEMAS["esg_feed"],
     "balance_sheet": _struct(("ticker", _S), ("end_date", _S), ("total_assets", _D), ("total_liability", _D),
                              ("total_shareholder_equity", _D)),
@@ -129,7 +141,8 @@ class RawZoneCurated:
         checkpoint_dir(spark)
         self.company = company_dimension(raw("constituents"), sector).checkpoint(eager=True)
         self.year = month_dimension(spark)
-        self._stockprices = stockprices_from_rows(raw("prices"), self.company, self.year, start, as_of)
+        prices = raw("prices").unionByName(raw(UNREADABLE_PRICES))
+        self._stockprices = stockprices_from_rows(prices, self.company, self.year, start, as_of)
         self._esg = esg_from_rows(raw("esg"), self.company, self.year)
         pivots = {name: raw(name).where(F.col("end_date") != F.lit("TTM"))
                   for name in ("balance_sheet", "income_statement", "cash_flow")}

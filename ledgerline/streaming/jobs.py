@@ -18,11 +18,11 @@ from ledgerline.functions.dates import feed_date
 from ledgerline.functions.numbers import nan_to_null
 from ledgerline.operators.upsert import BucketedHistory, VersionedTable
 from ledgerline.plans.facts import DECODED_CTE
-from ledgerline.plans.prices import MERGE_PRICE_FETCHES_SQL, PRICE_HISTORY_COLUMNS, merge_prices
+from ledgerline.plans.prices import MERGE_PRICE_FETCHES_SQL, PRICE_HISTORY_COLUMNS, STORED_PRICE_COLUMNS, merge_prices
 from ledgerline.session import scratch_path
 from ledgerline.sources.fetches import ok_fetches
 from ledgerline.sources.landed import SCHEMAS, Landed, table_path
-from ledgerline.sources.responses import decode_reviews, response_status
+from ledgerline.sources.responses import decode_reviews, rejection_reason
 
 
 def landed_stream_path(root: str, name: str) -> str:
@@ -63,7 +63,7 @@ def price_upsert_stream(spark: SparkSession, source: str, fetch_log: DataFrame,
             .where(F.col("date").isNotNull()) \
             .withColumns({c: nan_to_null(c) for c in ("open", "high", "low", "close", "adj_close")})
         history.upsert(batch_id, rows, lambda new, old: merge_prices(
-            new, None if old is None else old.select(*PRICE_HISTORY_COLUMNS)))
+            new, None if old is None else old.select(*STORED_PRICE_COLUMNS)))
 
     stream = read_stream(spark, source, SCHEMAS["price_feed"], files_per_batch)
     return (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -116,10 +116,11 @@ def review_records_stream(spark: SparkSession, source: str, target: str, rejecte
         if records.has_tag(tag):
             return
         responses = batch.dropDuplicates(["response_id"])
-        seen = read_batches(spark, target, before=batch_id)
-        if seen is not None:
-            responses = responses.join(seen.select("response_id").distinct(), "response_id", "left_anti")
-        tagged = responses.join(response_status(responses), "response_id")
+        for earlier in (target, rejected):
+            seen = read_batches(spark, earlier, before=batch_id)
+            if seen is not None:
+                responses = responses.join(seen.select("response_id"), "response_id", "left_anti")
+        tagged = responses.withColumn("reason", rejection_reason())
         if not side.has_tag(tag):
             side.commit(tagged.where(F.col("reason").isNotNull()).select("response_id", "reason"), tag=tag)
         good = decode_reviews(tagged.where(F.col("reason").isNull()), keep=("response_id",))

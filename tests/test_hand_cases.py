@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerline.plans import reports
 from ledgerline.plans.dimensions import company_dimension, month_dimension
 
@@ -139,3 +141,16 @@ def test_review_fact_cleans_text_and_splits_author(spark):
     assert {r.month_year_id for r in rows} == {124, 129}
     assert [(r.fact, r.ticker, r.raw_date, r.reason) for r in rejected.collect()] == \
         [("glassdoor_reviews", "DDD", "Software Engineer", "unparseable_date")]
+
+
+def test_unreadable_score_dates_are_rejected_once(spark):
+    from ledgerline.plans.dimensions import month_dimension
+    from ledgerline.plans.facts import esg_from_rows
+    company = _company(spark)
+    listed_twice = company.unionByName(company.where("ticker = 'AAA'").withColumn("ticker_id", F.lit(9)))
+    rows = [("AAA", "2021-01-01", 1.0), ("AAA", "soon", 1.0), ("AAA", "later", None), ("ZZZ", "unknown", 1.0)]
+    feed = spark.createDataFrame(rows, "ticker string, score_date string, e_score double") \
+        .withColumns({c: F.lit(1.0) for c in ("s_score", "g_score", "total_score")})
+    fact, rejected, _ = esg_from_rows(feed, listed_twice, month_dimension(spark))
+    assert fact.count() == 2
+    assert sorted((r.ticker, r.raw_date) for r in rejected.collect()) == [("AAA", "later"), ("AAA", "soon"), ("ZZZ", "unknown")]

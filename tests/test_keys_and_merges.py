@@ -64,6 +64,15 @@ def test_merge_is_order_independent_and_idempotent(spark):
         assert final == once
 
 
+def test_date_text_settles_ties_across_merges(spark):
+    day, at = dt.date(2021, 1, 4), dt.datetime(2022, 1, 1)
+    # One fetch delivers the day twice, and the smaller date text is not the plain one.
+    rows = [_price("A", day, 1.0, 1, at, "2021-01-04 00:00:00"), _price("A", day, 2.0, 1, at, "2021-01-04T00:00:00")]
+    first, second = (spark.createDataFrame([row], PRICE_SCHEMA) for row in rows)
+    for one, other in ((first, second), (second, first)):
+        assert [r.close for r in merge_prices(other, merge_prices(one)).collect()] == [1.0]
+
+
 def test_versioned_table_ignores_uncommitted_versions(spark):
     table = VersionedTable(spark, scratch_path(spark, "versions_test"))
     assert table.read() is None

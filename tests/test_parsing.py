@@ -3,7 +3,7 @@
 import json
 
 from ledgerline.sources.html_pages import listing_table_rows, review_blocks
-from ledgerline.sources.responses import decode_reviews, flatten_fields, response_status
+from ledgerline.sources.responses import decode_reviews, flatten_fields, rejection_reason
 
 # Made-up listing page for the test: links, entities, footnote markers, an unclosed cell
 # and a second table that must be ignored.
@@ -57,7 +57,8 @@ def _responses(spark):
     empty = {"id": "r2", "result": {"reviews": [], "page": {"number": 2, "source": {"url": "v", "proxy": {}}}}}
     error = {"error": "Insufficient credits", "code": 402}
     rows = [(1, "AAA", 1, json.dumps(good)), (2, "AAA", 2, json.dumps(empty)), (3, "BBB", 1, json.dumps(error)),
-            (4, "BBB", 2, '{"id": "r4", "result": {"reviews": [{"author_info": "x"')]
+            (4, "BBB", 2, '{"id": "r4", "result": {"reviews": [{"author_info": "x"'),
+            (5, "CCC", 1, json.dumps(good) + " and more"), (6, "CCC", 2, None), (7, "CCC", 3, "")]
     return spark.createDataFrame(rows, "response_id long, ticker string, page_no int, body string")
 
 
@@ -69,8 +70,8 @@ def test_decode_reviews(spark):
 
 
 def test_response_status_and_flatten(spark):
-    status = {r.response_id: r.reason for r in response_status(_responses(spark)).collect()}
-    assert status == {1: None, 2: None, 3: "no_result", 4: "malformed"}
+    status = {r.response_id: r.reason for r in _responses(spark).withColumn("reason", rejection_reason()).collect()}
+    assert status == {1: None, 2: None, 3: "no_result"} | dict.fromkeys([4, 5, 6, 7], "malformed")
     flat = {r.response_id: r for r in flatten_fields(_responses(spark)).collect()}
     assert set(flat) == {1, 2, 3}
     assert flat[1].id == "r1" and flat[1].result__page__number == "1" and flat[1].cost == "0.002"
@@ -79,6 +80,15 @@ def test_response_status_and_flatten(spark):
     assert flat[3].error == "Insufficient credits" and flat[3].code == "402" and flat[3].id is None
 
 
+def test_numbers_stay_as_spelt(spark):
+    # A made-up response whose texts hold quotes and numbers too.
+    body = r'{"id": "7 \"8.50\", 9.0", "cost": 0.0020, "elapsed": 1E-5, "code": -3, "result": {"reviews": [{"rating": 4.50, "pros": "a: 1.0"}]}}'
+    responses = spark.createDataFrame([(1, "AAA", 1, body)], "response_id long, ticker string, page_no int, body string")
+    flat, review = flatten_fields(responses).first(), decode_reviews(responses).first()
+    assert (flat.id, flat.cost, flat.elapsed, flat.code) == ('7 "8.50", 9.0', "0.0020", "1E-5", "-3")
+    assert flat.result__reviews == '[{"rating":4.50,"pros":"a: 1.0"}]' and (review.rating, review.pros) == ("4.50", "a: 1.0")
+
+
 def test_html_table_by_position_and_generic_records(spark):
     from ledgerline.sources.html_pages import html_records, html_table
     pages = spark.createDataFrame([(1, LISTING)], "page_id long, html string")

@@ -84,6 +84,9 @@ def test_review_stream_sets_bad_responses_aside(spark, work):
     assert [r.response_id for r in jobs.read_batches(spark, target).collect()] == [1]
     assert sorted((r.response_id, r.reason) for r in jobs.read_batches(spark, rejected).collect()) == \
         [(2, "no_result"), (3, "malformed")]
+    df.coalesce(1).write.mode("append").parquet(os.path.join(landing, "batch1"))
+    jobs.review_records_stream(spark, os.path.join(landing, "batch1"), target, rejected, ckpt).awaitTermination()
+    assert jobs.read_batches(spark, target).count() == 1 and jobs.read_batches(spark, rejected).count() == 2
 
 
 def test_fetch_status_counts_stream_equals_batch(spark, sf001, work):

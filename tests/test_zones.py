@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import zones
 from ledgerline.sources.csv_zone import read_csv
@@ -68,3 +69,20 @@ def test_transform_from_raw_zone_equals_builders(spark, request, folder):
         assert a.columns == b.columns
         assert a.count() == b.count(), name
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_unreadable_price_dates_reach_the_rejected_rows(spark, sf0001):
+    from ledgerline.plans.facts import rejected_fact_rows
+    landing, out = (tempfile.mkdtemp(prefix="ledgerline-run-") for _ in range(2))
+    for name in os.listdir(sf0001):
+        if name != "price_feed.parquet":
+            os.symlink(os.path.join(sf0001, name), os.path.join(landing, name))
+    # Some dates are made unreadable for the test.
+    feed = spark.read.parquet(os.path.join(sf0001, "price_feed.parquet"))
+    feed.withColumn("trade_date", F.when(F.col("volume") % 50 == 0, "unknown").otherwise(F.col("trade_date"))) \
+        .write.parquet(os.path.join(landing, "price_feed.parquet"))
+    zones.extract(spark, landing, out)
+    curated = zones.RawZoneCurated(spark, out)
+    want = rejected_fact_rows(spark, landing).where("fact = 'stockprices'").join(curated.company, "ticker", "left_semi")
+    got = curated.rejected.where("fact = 'stockprices'").join(curated.company, "ticker", "left_semi")
+    assert got.count() == want.count() > 0
