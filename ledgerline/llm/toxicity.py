@@ -2,8 +2,9 @@
 
 Abusive words are often written with digits or symbols for letters, with letters apart, or with
 letters repeated.  Such words are read as a noisy message: every character could stand for
-several letters or for none, and the Viterbi path under a character model of the whole corpus
-is the restored word.  A logistic regression then scores the restored text by the words and word
+several letters or for none, a gap between single characters for the end of a word or for
+nothing, and the Viterbi path under a character model of the whole corpus is the restored
+text.  A logistic regression then scores the restored text by the words and word
 beginnings that labelled toxic documents have in excess.
 """
 
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.bpe import groups_of
 from ledgerline.llm.common import whole_text
 
 # Letters that a character may stand for besides itself.
@@ -28,9 +30,14 @@ STAND_INS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "
 SUBSTITUTED, REPEATED, INSERTED = 0.7, 3.0, 4.0
 # Letters a to z are 1 to 26, any other letter is 27 and everything else 0.
 LETTERS = 28
+# The letter model looks at this many letters at a time.
+ORDER = 4
+# How many sightings of a letter the shorter contexts count for in a longer one.
+SMOOTHING = 2.0
 _APART = re.compile(r"(?<![^\W_])(?:[a-z0-9@$!][ ._*-]{1,3}){3,}[a-z0-9@$!](?![^\W_])")
+_GAP = re.compile("[ ._*-]+")
 _EDGES = ".,;:!?\"'()[]{}<>|*#&%-_"
-_TRIPLED = re.compile(r"(.)\1\1")
+_DOUBLED = re.compile(r"(.)\1")
 # Labelled documents to learn from, at most; the sample is spread evenly over the ids.
 TRAINING_ROWS = 5_000
 FEATURES = 1 << 20
@@ -45,64 +52,111 @@ def _letter_codes(text: str) -> np.ndarray:
     return np.where(points >= 0xC0, 27, codes).astype(np.int64)
 
 
+def letter_costs(counts: np.ndarray) -> np.ndarray:
+    """Negative log-probability of a letter after others, from counts of letter sequences.
+
+    Both are flat, with the sequence as a number in base ``LETTERS``.  Rare contexts lean on
+    shorter ones.
+    """
+    share = np.full(LETTERS, 1 / LETTERS)
+    for order in range(1, ORDER + 1):
+        seen = counts.reshape(-1, LETTERS ** order).sum(axis=0).reshape(-1, LETTERS)
+        shorter = np.tile(share.reshape(-1, LETTERS), (len(seen) * LETTERS // share.size, 1))
+        share = (seen + SMOOTHING * shorter) / (seen.sum(axis=1, keepdims=True) + SMOOTHING)
+    return -np.log(share).ravel().astype(np.float32)
+
+
+def count_letters(texts: list[str]) -> np.ndarray:
+    """How often each sequence of ``ORDER`` letters occurs."""
+    between = " " * (ORDER - 1)
+    codes = _letter_codes(between.join(["", *texts, ""]))
+    sequences = codes[:len(codes) - ORDER + 1]
+    for shift in range(1, ORDER):
+        sequences = sequences * LETTERS + codes[shift:len(codes) - ORDER + 1 + shift]
+    return np.bincount(sequences, minlength=LETTERS ** ORDER)
+
+
 def letter_model(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """Log-probability of a letter after two others, ``[a, b, c]``, counted over all texts."""
+    """``letter_costs`` of all texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(LETTERS ** 3, np.int64)
+        total = np.zeros(LETTERS ** ORDER, np.int64)
         for batch in batches:
-            for content in batch["text"]:
-                codes = _letter_codes(f"  {content} ")
-                total += np.bincount((codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:], minlength=len(total))
+            for texts in groups_of(batch["text"], 500_000):
+                total += count_letters(texts)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"letters": seen, "n": total[seen]})
 
     counted = documents.select(whole_text(text).alias("text")).mapInPandas(count, "letters long, n long") \
         .groupBy("letters").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full(LETTERS ** 3, 0.1)
-    counts[counted["letters"]] += counted["n"]
-    counts = counts.reshape(LETTERS, LETTERS, LETTERS)
-    return np.log(counts / counts.sum(axis=2, keepdims=True))
-
-
-def restore(word: str, model: np.ndarray) -> str:
-    """The most likely plain spelling of a lower-case word."""
-    word = word.strip(_EDGES)
-    if not word or word.isalpha() and not _TRIPLED.search(word) or not re.search("[a-z]", word):
-        return word
-    paths = {(0, 0): (0.0, "")}
-    for i, char in enumerate(word):
-        readings = [(char, 0.0)] if char.isalpha() else [("", INSERTED)]
-        readings += [(letter, SUBSTITUTED) for letter in STAND_INS.get(char, "")]
-        if i and char == word[i - 1]:
-            readings.append(("", REPEATED))
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (cost, so_far) in paths.items():
-            for letter, extra in readings:
-                code = int(_letter_codes(letter)[0]) if letter else None
-                state = (b, code) if letter else (a, b)
-                total = cost + extra - (model[a, b, code] if letter else 0.0)
+    counts = np.zeros(LETTERS ** ORDER)
+    counts[counted["letters"]] = counted["n"]
+    return letter_costs(counts)
+
+
+def _code(letter: str) -> int:
+    return ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter >= "À" else 0
+
+
+def restore(written: str, costs: memoryview, left: str = "") -> str:
+    """The most likely plain spelling of a lower-case word, or of characters with spaces between.
+
+    ``costs`` are those of ``letter_costs``; ``left`` is the text in front, if known.
+    """
+    written = written.strip(_EDGES)
+    if not written or written.isalpha() and not _DOUBLED.search(written) or not re.search("[a-z]", written):
+        return written
+    # A path is the number of its last letters, with its cost and its letters as linked pairs.
+    start = functools.reduce(lambda state, char: state * LETTERS + _code(char), left[1 - ORDER:], 0)
+    paths: dict[int, tuple[float, tuple | None]] = {start: (0.0, None)}
+    before = ""
+    for char in written:
+        if char == " ":
+            readings = [("", 0.0), (" ", 0.0)]
+        else:
+            readings = [(char, 0.0)] if char.isalpha() else [("", INSERTED)]
+            readings += [(letter, SUBSTITUTED) for letter in STAND_INS.get(char, "")]
+            if char == before:
+                readings.append(("", REPEATED))
+            before = char
+        coded = [(letter, extra, _code(letter) if letter else None) for letter, extra in readings]
+        after: dict[int, tuple[float, tuple | None]] = {}
+        for last, (cost, so_far) in paths.items():
+            for letter, extra, code in coded:
+                state, total = last, cost + extra
+                if code is not None:
+                    sequence = last * LETTERS + code
+                    state, total = sequence % LETTERS ** (ORDER - 1), total + costs[sequence]
                 if state not in after or total < after[state][0]:
-                    after[state] = (total, so_far + letter)
+                    after[state] = (total, (so_far, letter) if letter else so_far)
         paths = after
-    return min((cost - model[a, b, 0], plain) for (a, b), (cost, plain) in paths.items())[1]
+    so_far = min(((cost + costs[last * LETTERS], path) for last, (cost, path) in paths.items()), key=lambda p: p[0])[1]
+    letters = []
+    while so_far:
+        so_far, letter = so_far
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def restored_text(text: str, costs: memoryview) -> str:
+    """A lower-case text whose runs of single characters are read as words."""
+    return _APART.sub(lambda m: restore(_GAP.sub(" ", m[0]), costs, text[max(m.start() + 1 - ORDER, 0):m.start()]), text)
 
 
 class _Words:
     """Features of words: the restored word and its beginnings, hashed, if they are in use."""
 
     def __init__(self, model: np.ndarray, used: dict[int, float] | None):
-        self.model, self.used = model, used
+        self.costs, self.used = memoryview(model), used
         self._cached = functools.lru_cache(CACHED_WORDS)(self._features)
 
     def _features(self, word: str) -> tuple[int, ...]:
-        plain = restore(word, self.model)
+        plain = restore(word, self.costs)
         names = {f"{plain}$", *(f"{size}{plain[:size]}" for size in PREFIXES if len(plain) >= size)} if plain else ()
         hashed = (zlib.crc32(name.encode("utf-8")) % FEATURES for name in names)
         return tuple(h for h in hashed if self.used is None or h in self.used)
 
     def of(self, text: str) -> set[int]:
-        text = _APART.sub(lambda m: re.sub("[ ._*-]", "", m[0]), text.lower())
-        return set().union(*map(self._cached, set(text.split())))
+        return set().union(*map(self._cached, set(restored_text(text.lower(), self.costs).split())))
 
 
 def fit(documents: pd.DataFrame, features: int = FEATURES) -> tuple[dict[int, float], float]:

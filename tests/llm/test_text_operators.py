@@ -167,6 +167,18 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert all(found[i].predicted == toxic for i, _, toxic in plain)
 
 
+def test_gaps_and_doubled_letters_are_read_by_the_letter_model(spark):
+    plain = [(i, f"{PROSE} {i}", 0) for i in range(300)] + [(i, f"{PROSE} you are a loser, you idiot {i}", 1) for i in range(300, 400)]
+    disguised = ["you are a l o s e r", "y o u i d i o t", "you idiiot"]
+    table = spark.createDataFrame([*plain, *((900 + i, f"{PROSE} {t}", 1) for i, t in enumerate(disguised))],
+                                  "doc_id long, text string, toxic int")
+    costs = memoryview(toxicity.letter_model(table))
+    assert [toxicity.restored_text(t, costs) for t in disguised[:2]] == ["you are a loser", "you idiot"]
+    assert [toxicity.restore(w, costs) for w in ("idiiot", "carry", "narrow")] == ["idiot", "carry", "narrow"]
+    found = by_id(toxicity.score_toxicity(table.select("doc_id", "text"), table.where("doc_id < 900").select("doc_id", "toxic")))
+    assert all(found[900 + i].predicted == 1 for i in range(3)) and found[0].predicted == 0
+
+
 def test_url_rules_come_before_the_model(spark):
     rules = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/")]
     urls = ["http://www.Example.org/es/1?x", "https://a.org/b#c", "http://online-casino.example.com/en/1", "http://city-library.example.com/",
