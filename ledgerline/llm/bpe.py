@@ -123,7 +123,9 @@ class WordEndBpe:
         number = self._words.__getitem__
         out = []
         for text in texts:
-            words = text.lower().split() if _PLAIN.fullmatch(text) else _ASCII_SPACE.split(text)
+            # Special tokens only count as they are spelt, so texts that may hold one keep their case.
+            plain = "<|" not in text and _PLAIN.fullmatch(text)
+            words = text.lower().split() if plain else _ASCII_SPACE.split(text)
             out.append(np.fromiter(map(number, words), np.int64, len(words)))
         fresh = [*islice(reversed(self._words), len(self._words) - self._encoded)][::-1]
         if fresh:

@@ -49,6 +49,13 @@ def test_tokens_equal_the_library(text):
     assert bpe.shared(path).encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["a <|ENDOFTEXT|> b", "a <|endoftext|> b", "A<|StartOfText|><|endoftext|>B", "é <|EndOfText|> 漢"])
+def test_special_tokens_count_only_as_spelt(text, tokenizer):
+    from tokenizers import Tokenizer
+    expected = Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
+    assert bpe.shared(tokenizer).encode([text])[0].tolist() == expected
+
+
 def test_trie_search_equals_comparing_all_pairs():
     random = np.random.default_rng(3)
     centres = random.integers(0, 1 << 62, 6).tolist()
