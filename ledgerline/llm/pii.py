@@ -142,21 +142,35 @@ def find_personal_data(documents: DataFrame, id: str = "doc_id", text: str = "te
                        both.alias("spans"))
 
 
+def _united(spans: Column) -> Column:
+    """Overlapping ``(start, end, kind)`` spans joined into one, of the longest one's kind; by start."""
+    none = F.array().cast("array<struct<start:int,end:int,kind:string,longest:int>>")
+
+    def add(so_far: Column, span: Column) -> Column:
+        size = span["end"] - span["start"]
+        last = F.get(so_far, F.size(so_far) - 1)
+        union = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"),
+                         F.when(size > last["longest"], span["kind"]).otherwise(last["kind"]).alias("kind"),
+                         F.greatest(last["longest"], size).alias("longest"))
+        alone = F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"), size.alias("longest"))
+        return F.when(span["start"] < last["end"], F.concat(F.slice(so_far, 1, F.size(so_far) - 1), F.array(union))) \
+            .otherwise(F.concat(so_far, F.array(alone)))
+
+    return F.aggregate(F.array_sort(spans), none, add)
+
+
 def redacted_documents(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """All documents with every span of personal data replaced by its kind, as in ``<email>``.
 
-    Null texts stay null.
+    Overlapping spans are replaced as one, by the kind of the longest.  Null texts stay null.
     """
     found = _discovered(_scanned(documents, id, text))
     content = F.col(text)
     spans = F.concat(F.transform(formatted(content), lambda s: F.struct(s["start"], s["end"], s["kind"])), F.coalesce(
         F.transform("found", lambda s: F.struct(s["start"], s["end"], s["kind"])), F.array()))
-    start = F.struct(content.alias("text"), F.length(content).alias("upto"))
 
     def cover(so_far: Column, span: Column) -> Column:
-        size = F.least(span["end"], so_far["upto"]) - span["start"]
-        covered = F.overlay(so_far["text"], F.concat(F.lit("<"), span["kind"], F.lit(">")), span["start"] + 1, size)
-        return F.struct(covered.alias("text"), span["start"].alias("upto"))
+        return F.overlay(so_far, F.concat(F.lit("<"), span["kind"], F.lit(">")), span["start"] + 1, span["end"] - span["start"])
 
-    clean = F.aggregate(F.reverse(F.array_sort(spans)), start, cover, lambda end: end["text"])
+    clean = F.aggregate(F.reverse(_united(spans)), content, cover)
     return _with_found(documents, found, id, F.xxhash64(whole_text(text))).withColumn(text, clean).select(*documents.columns)

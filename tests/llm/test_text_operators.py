@@ -140,6 +140,13 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[50].text == "my login <context>"
 
 
+def test_overlapping_personal_data_is_masked_whole(spark):
+    # Made-up numbers and addresses.
+    texts = ["call +33.1.42.68.53.00 now", "jo.10.0.0.1.smith@mail.com", "a@b.example, 10.0.0.1 and 10.0.0.2"]
+    masked = by_id(pii.redacted_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    assert [masked[i].text for i in range(3)] == ["call <phone> now", "<email>", "<email>, <ip> and <ip>"]
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a/1", "<p>x</p>"), (2, "http://a/2", "<p>x</p>"), (3, None, None), (4, "u", "é\r\n\r\nWARC/1.1\r\n\r\n")]
     found = by_id(warc.archived_pages(spark.createDataFrame(rows, "page_id long, url string, html string"),
