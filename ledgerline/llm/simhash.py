@@ -167,6 +167,19 @@ def fingerprint_links(prints: DataFrame, max_bits: int, tile: int = TILE) -> Dat
         .mapInArrow(lambda batches: _search(batches, max_bits), "a long, b long")
 
 
+def _grouped(documents: DataFrame, id: str, text: str, shingle: int, max_bits: int) -> DataFrame:
+    """``(id, text_hash, fingerprint, root)`` per row; ``root`` is one fingerprint of the group.
+
+    Fingerprints are what is linked, so an id that stands on different texts joins no groups.
+    """
+    printed = stored(documents.select(F.col(id).alias("id"), F.xxhash64(whole_text(text)).alias("text_hash"),
+                                      fingerprints(documents, text, shingle).alias("fingerprint")), "fingerprints")
+    distinct = printed.where("id is not null").select(F.col("fingerprint").alias("id"), "fingerprint").distinct()
+    roots = connected_components(fingerprint_links(stored(distinct, "distinct-fingerprints"), max_bits), "a", "b")
+    return printed.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
+        .select("id", "text_hash", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4,
                           max_bits: int = 4) -> DataFrame:
     """``(id, fingerprint, component_id)`` for every row of ``documents``.
@@ -175,15 +188,12 @@ def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str =
     links between fingerprints that differ in at most ``max_bits`` bits.  A null text counts as
     empty, and texts without words share fingerprint zero.  Repeated rows each get their row.
     Rows with a null id are fingerprinted but link nothing; their ``component_id`` is that of
-    documents with the same fingerprint, or null.
+    documents with the same fingerprint, or null.  Two groups carry the same ``component_id``
+    only if their smallest id stands on a text of each.
     """
-    printed = stored(documents.select(F.col(id).alias("id"), fingerprints(documents, text, shingle)
-                                      .alias("fingerprint")), "fingerprints")
-    distinct = stored(printed.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    roots = connected_components(fingerprint_links(distinct.where("id is not null"), max_bits), "a", "b")
-    groups = distinct.join(roots.withColumnRenamed("node", "id"), "id", "left") \
-        .select("fingerprint", F.coalesce("root", "id").alias("component_id"))
-    return printed.join(groups, "fingerprint").select(
+    rows = stored(_grouped(documents, id, text, shingle, max_bits), "groups")
+    names = rows.groupBy("root").agg(F.min("id").alias("component_id"))
+    return rows.join(names, "root").select(
         F.col("id").alias(id), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -191,13 +201,18 @@ def keep_one_of_each_group(documents: DataFrame, id: str = "doc_id", text: str =
                            max_bits: int = 4) -> DataFrame:
     """The documents that represent their near-duplicate group, with all their columns.
 
-    The smallest id of a group stays, once if its row is repeated.  Rows with a null id stay.
+    The smallest id of a group stays, with one text if it has several there, and once if its row
+    is repeated.  Rows with a null id stay.
     """
-    groups = near_duplicate_groups(documents, id, text, shingle, max_bits)
-    kept = stored(groups.where(F.col(id) == F.col("component_id")).groupBy(id)
-                  .agg((F.count("*") > 1).alias("_repeated")), "kept-documents")
-    repeated = stored(kept.where("_repeated").select(id), "repeated-documents")
+    rows = _grouped(documents, id, text, shingle, max_bits).where("id is not null")
+    first = rows.groupBy("root", "id", "text_hash").count().groupBy("root") \
+        .agg(F.min(F.struct("id", "text_hash", "count")).alias("first"))
+    kept = stored(first.select(F.col("first.id").alias("_id"), F.col("first.text_hash").alias("_text_hash"),
+                               (F.col("first.count") > 1).alias("_repeated")), "kept-documents")
+    repeated = stored(kept.where("_repeated"), "repeated-documents")
+    same = (F.col(id) == F.col("_id")) & (F.xxhash64(whole_text(text)) == F.col("_text_hash"))
     # The texts are shuffled once, at any size: the kept ids grow with the corpus.
-    once = documents.join(kept.where(~F.col("_repeated")).hint("merge"), id, "left_semi")
-    return once.unionByName(documents.join(repeated, id, "left_semi").dropDuplicates([id])) \
-        .unionByName(documents.where(F.col(id).isNull()))
+    once = documents.join(kept.where(~F.col("_repeated")).hint("merge"), same, "left_semi")
+    one_each = documents.join(repeated, same, "left_semi").withColumn("_text_hash", F.xxhash64(whole_text(text))) \
+        .dropDuplicates([id, "_text_hash"]).drop("_text_hash")
+    return once.unionByName(one_each).unionByName(documents.where(F.col(id).isNull()))

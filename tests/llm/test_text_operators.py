@@ -79,6 +79,13 @@ def test_near_duplicates_form_groups(spark, documents):
     assert simhash.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_repeated_ids_keep_their_different_texts(spark):
+    other = " ".join(f"w{i}" for i in range(60))
+    table = spark.createDataFrame([(1, PROSE), (1, other), (1, other), (2, other), (3, PROSE)], "doc_id long, text string")
+    kept = simhash.keep_one_of_each_group(table).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, PROSE), (1, other)])
+
+
 def test_tiles_lose_no_link(spark):
     prints = [(i, 1 << i) for i in range(40)]
     table = spark.createDataFrame(prints, "id long, fingerprint long")
