@@ -2,7 +2,7 @@
 
 Mail addresses, IP addresses, card numbers and phone numbers have formats of their own.  They
 also serve as seeds: the words in front of them become patterns, a pattern is trusted by the
-share of its distinct values that are known or themselves trusted, and after a few rounds the
+share of its distinct values that are known or themselves trusted, and round by round the
 trusted patterns reveal identifiers of any other format.
 
 Only spans and their contexts are grouped and joined; texts stay where they are.
@@ -29,7 +29,8 @@ IDENTIFIER = r"(?<![A-Za-z0-9@._%+/-])(?=[A-Za-z@._%+/-]*+[0-9])[A-Za-z0-9@._%+/
 CONTEXT = "context"
 CONTEXT_CHARS = 40
 LAST_WORDS = r"(?:[^\s]+\s+)?[^\s]+\s*$"
-ROUNDS = 3
+# Rounds end once they add less than this to the summed trust of all contexts.
+SETTLED = 1e-3
 LEAST_SUPPORT = 3.0
 LEAST_TRUST = 0.6
 
@@ -85,19 +86,22 @@ def trusted_contexts(mentions: DataFrame) -> DataFrame:
 
     A context's trust is the summed trust in its distinct values over their number plus one; a
     known value counts 1, any other as much as its most trusted context, if that passes the
-    limits.
+    limits.  Trust only ever rises, so rounds go on until it no longer does.
     """
     links = stored(mentions.where(F.length("context") > 0).groupBy("context", "value")
                    .agg(F.max(F.col("known").cast("double")).alias("trust")), "contexts")
-    values = links
-    for _ in range(ROUNDS):
+    values, before = links, 0.0
+    while True:
         contexts = values.groupBy("context").agg(F.sum("trust").alias("support"), F.count("*").alias("n")) \
             .where((F.col("support") >= LEAST_SUPPORT) & (F.col("support") >= LEAST_TRUST * (F.col("n") + 1)))
         contexts = stored(contexts.select("context", (F.col("support") / (F.col("n") + 1)).alias("context_trust")), "trusted")
+        total = contexts.agg(F.sum("context_trust")).first()[0] or 0.0
+        if total - before < SETTLED:
+            return contexts.select("context")
+        before = total
         best = links.where("trust < 1").join(contexts, "context").groupBy("value").agg(F.max("context_trust").alias("best"))
         values = links.join(best, "value", "left") \
             .select("context", "value", F.greatest("trust", F.coalesce("best", F.lit(0.0))).alias("trust"))
-    return contexts.select("context")
 
 
 def _scanned(documents: DataFrame, id: str, text: str) -> DataFrame:

@@ -134,6 +134,14 @@ def test_quality_rules_keep_prose(documents):
     assert sorted(r.doc_id for r in quality_rules.good_documents(documents).collect())[:3] == [1, 2, 3]
 
 
+def test_long_chains_of_contexts_are_followed(spark):
+    # Made-up identifiers; each context passes only once the values it shares with the one before are trusted.
+    rows = [(f"c{k}", f"known{k}-{i}", True) for k in range(7) for i in range(10)]
+    rows += [(f"c{k}", f"v{j}-{i}", False) for k in range(7) for j in (k - 1, k) if j >= 0 for i in range(4)]
+    found = pii.trusted_contexts(spark.createDataFrame(rows, "context string, value string, known boolean")).collect()
+    assert sorted(r.context for r in found) == [f"c{k}" for k in range(7)]
+
+
 def test_personal_data_is_found_and_masked(spark):
     text = "é write to a.b@mail.example or 10.0.0.255, card 4111 1111 1111 1111, call +1 (702) 555-0742."
     seeds = [(i, f"my login {i}user@example.com") for i in range(20)] + [(50, "my login zz81-x99"), (51, None), (52, "9" * 5000)]
