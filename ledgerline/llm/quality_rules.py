@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import WORD, stored, whole_text
@@ -36,7 +37,8 @@ RULES: dict[str, dict[str, str]] = {
     "ordinary_words": {"bad": "n_ordinary < 0.4 * n_words", "good": "n_ordinary > 0.8 * n_words"},
 }
 VOTES = [(rule, vote) for rule, conditions in RULES.items() for vote in conditions]
-ROUNDS = 20
+# The estimate ends once no rate moves by more than this in a round.
+SETTLED = 1e-3
 # Rates of a vote on good and on bad documents: (rate, rate).
 Rates = dict[tuple[str, str], tuple[float, float]]
 
@@ -103,8 +105,8 @@ def posterior(good_share: float, rates: Rates) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def estimate(combinations: DataFrame) -> tuple[float, Rates]:
-    """Fit the share of good documents and the votes' rates to ``(a vote per rule, count)``.
+def estimate(combinations: list[Row]) -> tuple[float, Rates]:
+    """Fit the share of good documents and the votes' rates to ``(a vote per rule, count)`` rows.
 
     Starts from votes that are mostly right.  Each rate counts one vote and one abstention in
     advance, and no vote may speak against its own meaning, so a document that no rule objects
@@ -112,29 +114,27 @@ def estimate(combinations: DataFrame) -> tuple[float, Rates]:
     """
     good_share = 0.9
     rates = {(rule, vote): (0.01, 0.3) if vote == "bad" else (0.9, 0.3) for rule, vote in VOTES}
-    for _ in range(ROUNDS):
-        good = posterior(good_share, rates)
-        sums = [F.sum(F.col("count") * good), F.sum("count")]
-        for rule, vote in VOTES:
-            cast = F.when(F.col(rule) == vote, F.col("count")).otherwise(0)
-            sums += [F.sum(cast * good), F.sum(cast * (1 - good))]
-        n_good, n, *cast_sums = (value or 0.0 for value in combinations.agg(*sums).first())
+    counts = np.array([row["count"] for row in combinations], float)
+    cast = np.array([[row[rule] == vote for rule, vote in VOTES] for row in combinations], float).reshape(-1, len(VOTES))
+    moved = math.inf
+    while moved >= SETTLED:
+        odds = math.log(good_share / (1 - good_share)) + cast @ [math.log(rates[v][0] / rates[v][1]) for v in VOTES]
+        good = counts / (1 + np.exp(-odds))
+        n_good, n = float(good.sum()), float(counts.sum())
         new_share, new = (n_good + 1) / (n + 2), {}
-        for (rule, vote), on_good, on_bad in zip(VOTES, cast_sums[::2], cast_sums[1::2]):
+        for (rule, vote), on_good, on_bad in zip(VOTES, (good @ cast).tolist(), ((counts - good) @ cast).tolist()):
             on_good, on_bad = (on_good + 1) / (n_good + 2), (on_bad + 1) / (n - n_good + 2)
             limit = min if vote == "bad" else max
             new[rule, vote] = (limit(on_good, on_bad), on_bad)
         moved = max(abs(new_share - good_share), *(abs(a - b) for v in VOTES for a, b in zip(new[v], rates[v])))
         good_share, rates = new_share, new
-        if moved < 0.01:
-            break
     return good_share, rates
 
 
 def _verdict(measured: DataFrame) -> Column:
     """Passes the plain limits and is probably good, by rules fitted to those that pass the limits."""
     judged = measured.where(~base_failed()).select(*votes())
-    combinations = stored(judged.groupBy(*RULES).count(), "votes").coalesce(1)
+    combinations = judged.groupBy(*RULES).count().collect()
     return ~base_failed() & (posterior(*estimate(combinations)) >= 0.5)
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from ledgerline.llm import (bpe, mixing, packing, phrases, pii, quality_rules, simhash, toxicity, url_filter, warc)
 from ledgerline.llm.url_filter import UrlRule
@@ -134,6 +135,16 @@ def test_quality_rules_keep_prose(documents):
     assert sorted(r.doc_id for r in quality_rules.good_documents(documents).collect())[:3] == [1, 2, 3]
 
 
+def test_vote_rates_settle():
+    rules = [*quality_rules.RULES]
+    counts = [(("bad", *[None] * 5), 300), ((None, "bad", None, None, None, "bad"), 200), ((*[None] * 5, "good"), 6000),
+              (("bad", *[None] * 4, "good"), 250), ((*[None] * 5, "bad"), 900), ((*[None] * 6,), 2500)]
+    share, rates = quality_rules.estimate([Row(**dict(zip(rules, votes)), count=n) for votes, n in counts])
+    odds = {votes: np.log(share / (1 - share)) + sum(np.log(np.divide(*rates[v])) for v in zip(rules, votes) if v[1]) for votes, _ in counts}
+    again = sum(n / (1 + np.exp(-odds[votes])) for votes, n in counts) / sum(n for _, n in counts)
+    assert abs(again - share) < 1e-3
+
+
 def test_long_chains_of_contexts_are_followed(spark):
     # Made-up identifiers; each context passes only once the values it shares with the one before are trusted.
     rows = [(f"c{k}", f"known{k}-{i}", True) for k in range(7) for i in range(10)]
