@@ -11,25 +11,24 @@ import pandas as pd
 
 
 def block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sums over shared dates for every ticker pair a < b of one (group, date block).
+    """Sums over shared dates for every ticker pair a < b of one (sector, pair of tiles, date block).
 
-    Input columns: sector, ticker, date, ret.  With X the dates x tickers
-    matrix of returns (0 where missing) and M its presence mask, the pair sums
-    are entries of M'M, X'M, (X*X)'M and X'X.
+    Input columns: sector, tile_a, tile_b, tile, ticker, date, ret; tiles follow the order of
+    tickers.  With X and Y the dates x tickers matrices of the two tiles' returns (0 where
+    missing) and M and N their presence masks, the pair sums are entries of M'N, X'N, M'Y,
+    (X*X)'N, M'(Y*Y) and X'Y.
     """
     wide = pdf.pivot_table(index="date", columns="ticker", values="ret", aggfunc="first")
     tickers = np.array(sorted(wide.columns))
     wide = wide[tickers]
     present = (~wide.isna()).to_numpy(dtype=float)
     x = np.nan_to_num(wide.to_numpy(dtype=float))
-    n = present.T @ present
-    sx = x.T @ present
-    sxx = (x * x).T @ present
-    sxy = x.T @ x
-    ia, ib = np.triu_indices(len(tickers), k=1)
-    keep = n[ia, ib] > 0
-    ia, ib = ia[keep], ib[keep]
+    tile = pdf.drop_duplicates("ticker").set_index("ticker")["tile"].reindex(tickers).to_numpy()
+    a, b = np.flatnonzero(tile == pdf["tile_a"].iloc[0]), np.flatnonzero(tile == pdf["tile_b"].iloc[0])
+    x, m, y, k = x[:, a], present[:, a], x[:, b], present[:, b]
+    n = m.T @ k
+    at = np.nonzero((n > 0) & (a[:, None] < b))
     return pd.DataFrame({
-        "sector": pdf["sector"].iloc[0], "ticker_a": tickers[ia], "ticker_b": tickers[ib],
-        "n": n[ia, ib].astype("int64"), "sx": sx[ia, ib], "sy": sx[ib, ia], "sxx": sxx[ia, ib],
-        "syy": sxx[ib, ia], "sxy": sxy[ia, ib]})
+        "sector": pdf["sector"].iloc[0], "ticker_a": tickers[a[at[0]]], "ticker_b": tickers[b[at[1]]],
+        "n": n[at].astype("int64"), "sx": (x.T @ k)[at], "sy": (m.T @ y)[at], "sxx": ((x * x).T @ k)[at],
+        "syy": (m.T @ (y * y))[at], "sxy": (x.T @ y)[at]})

@@ -237,17 +237,30 @@ _PAIR_STATS = StructType([StructField("sector", StringType()), StructField("tick
                           StructField("sxy", DoubleType())])
 
 
-def pair_correlations(member_rets: DataFrame, min_days: int = 60, block_days: int = 366) -> DataFrame:
+def ticker_tiles(members: DataFrame, size: int) -> DataFrame:
+    """(sector, ticker, tile, tiles): each sector's tickers in order, cut into tiles of ``size``."""
+    by_sector = Window.partitionBy("sector")
+    place = F.row_number().over(by_sector.orderBy("ticker")) - 1
+    return members.select("sector", "ticker", F.floor(place / size).cast("int").alias("tile"),
+                          F.ceil(F.count(F.lit(1)).over(by_sector) / size).cast("int").alias("tiles"))
+
+
+def pair_correlations(member_rets: DataFrame, members: DataFrame, min_days: int = 60, block_days: int = 366,
+                      tile: int = 500) -> DataFrame:
     """Pearson correlation of returns for every same-sector ticker pair with enough shared dates.
 
-    Pairs are never formed by a self-join per date.  Each task takes one sector
-    and one block of dates, turns it into a dates x tickers matrix and computes
-    every pair's sums with matrix products; Spark then adds the per-block sums
-    by pair.  A task holds ``block_days`` rows of one sector's tickers.
+    Pairs are never formed by a self-join per date.  Each sector's ``members`` are
+    cut into tiles; a group is one pair of tiles and one block of dates, turned
+    into dates x tickers matrices whose products are every pair's sums.  Spark then
+    adds the per-block sums by pair.  A group holds ``block_days`` dates of at most
+    two tiles of ``tile`` tickers, however large the sector.
     """
     blocks = member_rets.withColumn("_block", F.floor(F.datediff("date", F.lit("1970-01-01")) / block_days))
-    stats = blocks.select("sector", "_block", "ticker", "date", "ret") \
-        .groupBy("sector", "_block").applyInPandas(pair_stats.block_pair_sums, _PAIR_STATS)
+    tiled = blocks.join(ticker_tiles(members, tile), ["sector", "ticker"]) \
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    stats = tiled.select("sector", F.least("tile", "_other").alias("tile_a"), F.greatest("tile", "_other").alias("tile_b"),
+                         "_block", "tile", "ticker", "date", "ret") \
+        .groupBy("sector", "tile_a", "tile_b", "_block").applyInPandas(pair_stats.block_pair_sums, _PAIR_STATS)
     sums = stats.groupBy("sector", "ticker_a", "ticker_b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     n = F.col("n").cast("double")
@@ -263,7 +276,8 @@ def pair_correlations(member_rets: DataFrame, min_days: int = 60, block_days: in
 
 def return_correlation_pairs(spark: SparkSession, root: str, min_days: int = 60) -> DataFrame:
     """Correlation of daily returns for every same-sector pair with at least ``min_days`` shared dates."""
-    return pair_correlations(member_returns(Landed(spark, root)), min_days)
+    landed = Landed(spark, root)
+    return pair_correlations(member_returns(landed), sector_members(landed.constituents), min_days)
 
 
 def sector_betas(member_rets: DataFrame, min_days: int = 20) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import reports
+from ledgerline.plans import prices, reports
 from ledgerline.plans.dimensions import company_dimension, month_dimension
 
 # Made-up constituents for the test; two rows are incomplete or outside the sector.
@@ -154,3 +156,17 @@ def test_unreadable_score_dates_are_rejected_once(spark):
     fact, rejected, _ = esg_from_rows(feed, listed_twice, month_dimension(spark))
     assert fact.count() == 2
     assert sorted((r.ticker, r.raw_date) for r in rejected.collect()) == [("AAA", "later"), ("AAA", "soon"), ("ZZZ", "unknown")]
+
+
+@pytest.mark.parametrize("tile", [2, 3, 100])
+def test_pair_correlations_do_not_depend_on_tiles(spark, tile):
+    random = np.random.default_rng(5)
+    rets = random.normal(size=(7, 90))
+    days = [dt.date(2022, 12, 1) + dt.timedelta(days=i) for i in range(90)]
+    rows = [("S", f"T{t}", day, float(rets[t, i])) for t in range(7) for i, day in enumerate(days)]
+    members = spark.createDataFrame([("S", f"T{t}") for t in range(7)], "sector string, ticker string")
+    found = prices.pair_correlations(spark.createDataFrame(rows, "sector string, ticker string, date date, ret double"),
+                                     members, block_days=50, tile=tile).collect()
+    expected = np.corrcoef(rets)
+    assert sorted((r.ticker_a, r.ticker_b) for r in found) == [(f"T{a}", f"T{b}") for a in range(7) for b in range(a + 1, 7)]
+    assert all(r.n == 90 and abs(r.corr - expected[int(r.ticker_a[1]), int(r.ticker_b[1])]) < 1e-9 for r in found)
