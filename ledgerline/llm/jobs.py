@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (mixing, packing, phrases, pii, quality_rules, simhash, token_counts, toxicity,
-                            url_filter, warc)
+from ledgerline.llm import (collocations, filter_audit, mixing, packing, phrases, pii, quality_rules, repeated_passages,
+                            simhash, token_counts, toxicity, url_filter, warc)
 from ledgerline.llm.common import table
 from ledgerline.llm.url_filter import UrlRule
 
@@ -78,3 +78,18 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
     return url_filter.judge_urls(table(spark, root, "pages"), URL_RULES, url_filter.example_urls(spark))
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return collocations.collocations(table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each text filter removes, in every order of the filters."""
+    return filter_audit.audit_filters(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is left without the passages that an earlier one holds."""
+    return repeated_passages.drop_repeated_passages(table(spark, root, "documents"))
