@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from ledgerline.llm.common import whole_text
 
 PASSAGE = 50
 # Bytes of a trigger.
-TRIGGER = 20
+TRIGGER = 16
 # Bytes of text that are cut into phrases at once, and rows of phrases that are compared at once.
 BLOCK = 1 << 20
 ROWS = 1 << 17
@@ -106,52 +107,55 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield cut(batch, pieces)
 
 
+def _own(trigger: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Numbers for triggers of documents that need not meet the same trigger of others."""
+    return (trigger ^ ids * np.int64(0x5851F42D4C957F2D)) * np.int64(0x2545F4914F6CDD1D)
+
+
 def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The triggers of every document.
+    """``(trigger, id)`` of every document; a trigger on two rows or more is shared.
 
-    ``asked`` is the trigger whose other documents are sought.  Where a block already holds
-    several documents with a trigger, only one asks for the others; the rest ask for a number of
-    their own, so a trigger in very many documents doesn't gather them all in one place.  All of
-    these stand twice, as rows that are known to be shared.
+    Where a block already holds several documents with a trigger, only one asks for others under
+    it; the rest have numbers of their own, so a trigger in very many documents doesn't gather
+    them all in one place.  All of these stand twice, as they are known to be shared.
     """
     for batch, _, row, _, _, _, trigger in _blocks(batches):
         ids = np.asarray(batch.column("id"))[row]
-        order = np.lexsort((ids, trigger))
+        order = np.argsort(trigger, kind="stable")
         trigger, ids = trigger[order], ids[order]
-        same = trigger[1:] == trigger[:-1]
-        fresh = np.append(True, ~same | (ids[1:] != ids[:-1]))[:len(ids)]
+        fresh = np.append(True, (trigger[1:] != trigger[:-1]) | (ids[1:] != ids[:-1]))[:len(ids)]
         trigger, ids = trigger[fresh], ids[fresh]
         later = np.append(False, trigger[1:] == trigger[:-1])[:len(ids)]
         shared = later | np.append(later[1:], False)[:len(ids)]
-        own = (trigger ^ ids * np.int64(0x5851F42D4C957F2D)) * np.int64(0x2545F4914F6CDD1D)
-        asked = np.where(later, own, trigger)
         twice = np.repeat(np.arange(len(ids)), 1 + shared)
-        yield pa.RecordBatch.from_arrays([pa.array(asked[twice]), pa.array(trigger[twice], mask=~later[twice]), pa.array(ids[twice])],
-                                         ["asked", "trigger", "id"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.where(later, _own(trigger, ids), trigger)[twice]), pa.array(ids[twice])],
+                                         ["trigger", "id"])
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Phrases with a shared trigger: ``(trigger, id, copy, place, size, phrase)``.
 
     Of equal phrases in a block only that of the smallest id is compared further; the others are
-    repeated whole, have no ``phrase`` and are spread by a number of their own.
+    repeated whole, have no ``phrase`` and are spread by numbers of their own.
     """
     for batch, content, row, place, start, stop, trigger in _blocks(batches):
-        held = batch.column("triggers")
-        shared = np.isin(trigger, np.concatenate([np.asarray(held[int(r)].values) for r in np.unique(row)]))
+        held, ids = batch.column("triggers"), np.asarray(batch.column("id"))[row]
+        known = np.sort(np.concatenate([np.asarray(held[int(r)].values) for r in np.unique(row)]))
+        shared = np.zeros(len(row), bool)
+        for asked in (trigger, _own(trigger, ids)):
+            shared |= known[np.minimum(np.searchsorted(known, asked), len(known) - 1)] == asked
         if not shared.any():
             continue
-        row, place, start, stop, trigger = (values[shared] for values in (row, place, start, stop, trigger))
-        ids, data = np.asarray(batch.column("id"))[row], content.tobytes()
+        row, ids, place, start, stop, trigger = (values[shared] for values in (row, ids, place, start, stop, trigger))
+        data = content.tobytes()
         phrases = pa.array([data[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())
         code = np.asarray(phrases.dictionary_encode().indices)
         lowest = np.full(code.max() + 1, _LAST_ID)
         np.minimum.at(lowest, code, ids)
         repeated = ids > lowest[code]
-        own = (trigger ^ (ids + place) * np.int64(0x5851F42D4C957F2D)) * np.int64(0x2545F4914F6CDD1D)
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.where(repeated, own, trigger)), pa.array(ids), batch.column("copy").take(pa.array(row)), pa.array(place),
-            pa.array((stop - start).astype(np.int32)), pa.array(np.where(repeated, None, np.array(phrases, object)), pa.binary())],
+            pa.array(np.where(repeated, _own(trigger, ids + place), trigger)), pa.array(ids), batch.column("copy").take(pa.array(row)),
+            pa.array(place), pa.array((stop - start).astype(np.int32)), pc.if_else(pa.array(repeated), pa.scalar(None, pa.binary()), phrases)],
             ["trigger", "id", "copy", "place", "size", "phrase"])
 
 
@@ -215,7 +219,7 @@ def repeated_spans(triggers: np.ndarray, ids: np.ndarray, phrases: pa.Array) ->
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated spans from phrases that come ordered by trigger: ``(id, copy, start, stop)``."""
+    """``(id, copy, span)`` from phrases that come ordered by trigger; a span is 256 * start + length."""
     def resolve(rows: pa.Table) -> pa.RecordBatch:
         done, open = rows.filter(rows["phrase"].is_null()), rows.filter(rows["phrase"].is_valid())
         place, size = np.asarray(done["place"]), np.asarray(done["size"])
@@ -225,8 +229,8 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, start, stop = repeated_spans(np.asarray(open["trigger"]), np.asarray(open["id"]), phrases)
             place = np.asarray(open["place"])[row]
             spans.append((open["id"].take(pa.array(row)), open["copy"].take(pa.array(row)), place + start, place + stop))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.asarray(c) for c in column])) for column in zip(*spans)],
-                                          ["id", "copy", "start", "stop"])
+        ids, copies, start, stop = (np.concatenate([np.asarray(c) for c in column]) for column in zip(*spans))
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(copies), pa.array(start << 8 | stop - start)], ["id", "copy", "span"])
 
     held, size = [], 0
     for batch in chain(batches, [None]):
@@ -246,22 +250,27 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(rows) - cut
 
 
+def without_spans(content: bytes, spans: np.ndarray) -> tuple[bytes, int]:
+    """What is left of ``content`` without the spans, and how many runs were cut out."""
+    spans = np.sort(spans)
+    start, stop = spans >> 8, np.maximum.accumulate((spans >> 8) + (spans & 255))
+    apart = np.flatnonzero(start[1:] > stop[:-1]) + 1
+    ends = [0, *stop[apart - 1].tolist(), int(stop[-1])]
+    starts = [int(start[0]), *start[apart].tolist(), len(content)]
+    return b"".join(content[a:b] for a, b in zip(ends, starts)), len(apart) + 1
+
+
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's size and what is left of it without its repeated spans."""
     for batch in batches:
         rows = []
-        for id, copy, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "copy", "text", "spans"))):
-            content, upto, runs, kept = text.encode("utf-8"), 0, 0, []
-            for span in sorted((s["start"], s["stop"]) for s in spans or () if s["copy"] == copy):
-                if span[0] > upto or not runs:
-                    runs += 1
-                    kept.append(content[upto:span[0]])
-                upto = max(upto, span[1])
-            kept = b"".join([*kept, content[upto:]])
-            rows.append((id, len(content), len(content) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
-        yield pa.RecordBatch.from_arrays([pa.array(column, type) for column, type in zip(
-            zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()))],
-            ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        for text, spans in zip(batch.column("text"), batch.column("spans")):
+            content = text.as_py().encode("utf-8")
+            kept, runs = without_spans(content, np.asarray(spans.values)) if spans.is_valid else (content, 0)
+            rows.append((len(content), len(content) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
+        columns = zip(*rows) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()]))],
+                                         ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
 def drop_repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -274,16 +283,17 @@ def drop_repeated_passages(documents: DataFrame, id: str = "doc_id", text: str =
     don't remove each other's passages.
     """
     named = F.coalesce(F.col(id).cast("long"), F.lit(_LAST_ID))
-    texts = documents.select(named.alias("id"), whole_text(text).alias("text"), F.xxhash64(whole_text(text)).alias("copy"))
-    asked = texts.select("id", "text").mapInArrow(_triggers, "asked long, trigger long, id long")
-    shared = asked.withColumn("documents", F.count("id").over(Window.partitionBy("asked"))).where("documents > 1") \
-        .groupBy("id").agg(F.collect_set(F.coalesce("trigger", "asked")).alias("triggers"))
+    texts = documents.select(named.alias("id"), whole_text(text).alias("text"), F.hash(whole_text(text)).alias("copy"))
+    triggers = texts.select("id", "text").mapInArrow(_triggers, "trigger long, id long")
+    shared = triggers.withColumn("rows", F.count("id").over(Window.partitionBy("trigger"))).where("rows > 1") \
+        .groupBy("id").agg(F.collect_set("trigger").alias("triggers"))
     # Texts are shuffled by id at any size, and once for both joins.
     phrases = texts.hint("merge").join(shared, "id") \
-        .mapInArrow(_phrases, "trigger long, id long, copy long, place long, size int, phrase binary")
-    spans = phrases.repartition("trigger").sortWithinPartitions("trigger") \
-        .mapInArrow(_spans, "id long, copy long, start long, stop long") \
-        .groupBy("id").agg(F.collect_list(F.struct("copy", "start", "stop")).alias("spans"))
-    return texts.hint("merge").join(spans, "id", "left") \
+        .mapInArrow(_phrases, "trigger long, id long, copy int, place long, size int, phrase binary")
+    spans = phrases.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(_spans, "id long, copy int, span long") \
+        .repartition("id").groupBy("id", F.col("copy").alias("of")).agg(F.collect_list("span").alias("spans"))
+    # Ids alone decide where a text goes; the copy tells texts apart that share an id.
+    same_text = F.col("copy").bitwiseXOR(F.col("of")) == 0
+    return texts.hint("merge").join(spans.withColumnRenamed("id", "spans_id"), (F.col("id") == F.col("spans_id")) & same_text, "left") \
         .mapInArrow(_kept, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string") \
         .select(F.when(F.col("id") != _LAST_ID, F.col("id")).alias(id), "n_bytes", "n_removed", "n_spans", "kept_sha256")
