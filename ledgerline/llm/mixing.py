@@ -73,7 +73,7 @@ def source_cuts(sized: DataFrame, weights: list[float], share: float, most_epoch
     ranges = stored(ranged.groupBy("source", "range").agg(F.sum("size").alias("words")), "ranges")
     sources = source_targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")),
                              "source", weights, share, most_epochs)
-    epochs = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sources = stored(sources.withColumn("epochs", epochs), "sources") \
         .withColumn("part", F.col("target") - F.col("epochs") * F.col("source_size"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -83,7 +83,7 @@ def source_cuts(sized: DataFrame, weights: list[float], share: float, most_epoch
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     places = _by_source(_by_source(ranged.withColumn("upto", F.sum("size").over(order)), starts, "range"), sources) \
         .withColumn("upto", F.col("upto") + F.col("start"))
-    fits = F.col("upto") <= F.col("part")
+    fits = (F.col("upto") <= F.col("part")) & (F.col("part") > 0)
     cuts = stored(places.where(fits).groupBy("source").agg(F.min("key").alias("cut"), F.max("upto").alias("taken")), "cuts")
     missing = F.col("part") - F.coalesce("taken", F.lit(0))
     off_by = F.abs(F.col("size") - missing)
@@ -117,7 +117,8 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5,
     """``(id, source, size, source_size, target, copies)`` for every document.
 
     ``size`` counts words (a null text has none) and ``copies`` how often the mix takes the
-    document.  Null sources form a source of their own.  Rows with equal id and text are taken
+    document.  Null sources form a source of their own.  A source without any words has target 0
+    and is not taken.  Rows with equal id and text are taken
     equally often.
     """
     sized = _sized(documents, id, text, source)
