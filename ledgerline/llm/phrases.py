@@ -91,20 +91,27 @@ def compare_with_next(documents: DataFrame, id: str = "doc_id", text: str = "tex
     named = documents.select(F.col(id).cast("long").alias("id"), whole_text(text).alias("text"))
     ranges = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / ranges for i in range(1, ranges)]
-    limits = sorted(set(named.agg(F.percentile_approx(place, shares, 100 * ranges)).first()[0] or []))
-    ranged = F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit < place)) if limits else F.lit(0)
-    # One row per range: its first document, by falling id.
-    firsts = {r["range"]: r["first"] for r in
-              named.groupBy(ranged.alias("range")).agg(F.max(place).alias("first")).collect()}
-    used = sorted(firsts)
-    before = [(firsts[r], used[(i + 1) % len(used)]) for i, r in enumerate(used)]
-    also = F.array(*[F.when(place == first, F.struct(F.lit(r).alias("range"), F.lit(True).alias("extra")))
-                     for first, r in before]) if before else F.array()
-    # A range's first document also follows the last one of the next higher range; the very
-    # first document follows the very last one.
-    own = F.array(F.struct(ranged.alias("range"), F.lit(False).alias("extra")))
-    dealt = named.select("id", "text", F.explode(F.concat(own, F.array_compact(also))).alias("to")) \
-        .select("id", "text", "to.*").repartition("range") \
+    quantiles = named.select(place.cast("double").alias("place")).approxQuantile("place", shares, 0.1 / ranges)
+    limits = np.unique(np.clip(quantiles, -(2.0 ** 63), 2.0 ** 63 - 1024).astype(np.int64)) if quantiles else np.zeros(0, np.int64)
+
+    @F.pandas_udf("int")
+    def range_of(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(limits, places), dtype="int32")
+
+    # One row per range: its first document, by falling id.  It also follows the last one of the
+    # next higher range; the very first document follows the very last one.
+    firsts = named.groupBy(range_of(place).alias("range")).agg(F.max(place).alias("first")).orderBy("range").collect()
+    also = {r["first"]: firsts[(i + 1) % len(firsts)]["range"] for i, r in enumerate(firsts)}
+
+    @F.pandas_udf("array<int>")
+    def ranges_of(places: pd.Series) -> pd.Series:
+        """The document's range and, as -1 - range, the one whose last document it follows."""
+        own = np.searchsorted(limits, places)
+        return pd.Series([[r] if p not in also else [r, -1 - also[p]] for p, r in zip(places, own)])
+
+    dealt = named.select("id", "text", F.explode(ranges_of(place)).alias("to")) \
+        .select("id", "text", F.when(F.col("to") < 0, -1 - F.col("to")).otherwise(F.col("to")).alias("range"),
+                (F.col("to") < 0).alias("extra")).repartition("range") \
         .sortWithinPartitions("range", "extra", F.desc_nulls_last("id"), F.xxhash64("text"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
