@@ -15,8 +15,9 @@ from ledgerline.llm.common import stored
 def _towards_lowest(links: DataFrame, only_smaller: bool) -> DataFrame:
     """Link every neighbour of a node (or every smaller one) to the node's lowest neighbour."""
     sides = links if only_smaller else links.union(links.select("low", "node"))
-    lowest = sides.groupBy("node").agg(F.min("low").alias("first")) \
-        .withColumn("first", F.least("node", "first"))
+    # Stored first, so that a node with very many links can be split over the tasks of the join.
+    lowest = stored(sides.groupBy("node").agg(F.min("low").alias("first"))
+                    .withColumn("first", F.least("node", "first")), "lowest")
     moved = sides.join(lowest, "node")
     if only_smaller:
         moved = moved.select(F.col("low").alias("node"), F.col("first").alias("low")) \

@@ -192,7 +192,8 @@ def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str =
     only if their smallest id stands on a text of each.
     """
     rows = stored(_grouped(documents, id, text, shingle, max_bits), "groups")
-    names = rows.groupBy("root").agg(F.min("id").alias("component_id"))
+    # Stored first, so that a group of very many documents can be split over the tasks of the join.
+    names = stored(rows.groupBy("root").agg(F.min("id").alias("component_id")), "group-names")
     return rows.join(names, "root").select(
         F.col("id").alias(id), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
