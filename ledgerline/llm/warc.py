@@ -53,7 +53,9 @@ def resolve_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
     It is null for that page itself, for payloads under ``least_bytes`` and where no page with
     the payload has an id.
     """
-    latest = headers.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest").agg(F.max("id").alias("latest"))
+    # Stored first, so that a payload of very many pages can be split over the tasks of the join.
+    latest = stored(headers.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
+                    .agg(F.max("id").alias("latest")), "latest")
     other = F.when(~F.col("id").eqNullSafe(F.col("latest")), F.col("latest"))
     return headers.join(latest, "payload_digest", "left").withColumn("refers_to", other).drop("latest")
 
@@ -141,8 +143,8 @@ def archived_pages(pages: DataFrame, date: str, id: str = "page_id", url: str =
     responses = read.where("record_type = 'response'").select(
         id, "record_id", F.col("found_bytes").alias("payload_bytes"), F.col("found_digest").alias("payload_digest"), "record_type")
     # An id that is repeated with other payloads has several responses; the digest tells them apart.
-    originals = responses.dropDuplicates(["record_id", "payload_digest"]) \
-        .select(F.col(id).alias("_id"), "record_id", "payload_bytes", "payload_digest")
+    originals = stored(responses.dropDuplicates(["record_id", "payload_digest"])
+                       .select(F.col(id).alias("_id"), "record_id", "payload_bytes", "payload_digest"), "originals")
     revisits = read.where("record_type = 'revisit'").select(
         id, "record_type", F.col("refers_to").alias("record_id"), F.col("named_digest").alias("payload_digest"))
     return responses.select(id, "payload_bytes", "payload_digest", "record_type", F.lit(None).cast(kind).alias("refers_to")) \
