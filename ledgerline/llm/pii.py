@@ -27,8 +27,9 @@ FORMATS: dict[str, str] = {
 # An identifier of unknown format: at least six characters in one piece, one of them a digit.
 IDENTIFIER = r"(?<![A-Za-z0-9@._%+/-])(?=[A-Za-z@._%+/-]*+[0-9])[A-Za-z0-9@._%+/-]{5,}[A-Za-z0-9]"
 CONTEXT = "context"
-CONTEXT_CHARS = 40
 LAST_WORDS = r"(?:[^\s]+\s+)?[^\s]+\s*$"
+# Characters before a match in which its last two words are sought first.
+NEARBY = 40
 # Rounds end once they add less than this to the summed trust of all contexts.
 SETTLED = 1e-3
 LEAST_SUPPORT = 3.0
@@ -64,8 +65,9 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _with_context(text: Column, matches: Column, kind: str) -> Column:
     def add(match: Column) -> Column:
-        before = F.substring(text, F.greatest(match["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                             F.least(match["start"], F.lit(CONTEXT_CHARS)))
+        near = F.substring(text, F.greatest(match["start"] - NEARBY, F.lit(0)) + 1, F.least(match["start"], F.lit(NEARBY)))
+        whole = near.rlike(r"\s" + r"[^\s]+\s+[^\s]+\s*$")
+        before = F.when(whole, near).otherwise(F.substring(text, F.lit(1), match["start"]))
         return F.struct(F.lit(kind).alias("kind"), match["start"].alias("start"), match["end"].alias("end"),
                         match["value"].alias("value"),
                         F.lower(F.trim(F.regexp_extract(before, LAST_WORDS, 0))).alias("context"))
@@ -123,7 +125,7 @@ def _discovered(scanned: DataFrame) -> DataFrame:
 
 
 def _with_found(documents: DataFrame, found: DataFrame, id: str, text_hash: Column) -> DataFrame:
-    found = found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash"), "found")
+    found = found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash"), F.col("found").alias("_found"))
     return documents.join(found, F.col(id).eqNullSafe(F.col("_id")) & (text_hash == F.col("_text_hash")), "left")
 
 
@@ -135,13 +137,13 @@ def find_personal_data(documents: DataFrame, id: str = "doc_id", text: str = "te
     """Per row, the number of spans of each format, a hash of these spans, and all spans.
 
     ``spans`` lists ``kind:start:end`` by kind, those found by context last.  A null text counts
-    as empty.
+    as empty, and repeated rows each get their row.
     """
     scanned = _scanned(documents, id, text)
     counts = [F.size(F.array_remove("base.kind", kind)) for kind in FORMATS]
     counts = [(F.size("base") - others).cast("long").alias(f"n_{kind}") for kind, others in zip(FORMATS, counts)]
     rows = _with_found(scanned, _discovered(scanned), "id", F.col("text_hash"))
-    both = F.concat_ws(",", F.when(F.size("base") > 0, _listed(F.col("base"))), _listed(F.col("found")))
+    both = F.concat_ws(",", F.when(F.size("base") > 0, _listed(F.col("base"))), _listed(F.col("_found")))
     return rows.select(F.col("id").alias(id), *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                        both.alias("spans"))
 
@@ -171,7 +173,7 @@ def redacted_documents(documents: DataFrame, id: str = "doc_id", text: str = "te
     found = _discovered(_scanned(documents, id, text))
     content = F.col(text)
     spans = F.concat(F.transform(formatted(content), lambda s: F.struct(s["start"], s["end"], s["kind"])), F.coalesce(
-        F.transform("found", lambda s: F.struct(s["start"], s["end"], s["kind"])), F.array()))
+        F.transform("_found", lambda s: F.struct(s["start"], s["end"], s["kind"])), F.array()))
 
     def cover(so_far: Column, span: Column) -> Column:
         return F.overlay(so_far, F.concat(F.lit("<"), span["kind"], F.lit(">")), span["start"] + 1, span["end"] - span["start"])
