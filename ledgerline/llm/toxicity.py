@@ -166,7 +166,7 @@ def fit(documents: pd.DataFrame, features: int = FEATURES) -> tuple[dict[int, fl
     """
     toxic = documents["toxic"].to_numpy(float)
     if not 0 < toxic.sum() < len(toxic):
-        return {}, math.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))
+        return {}, math.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 1.5))
     row = np.repeat(np.arange(len(documents)), documents["found"].map(len))
     column = np.concatenate(documents["found"].to_numpy()).astype(np.int64)
     with_it, in_toxic = np.bincount(column, minlength=features), np.bincount(column, toxic[row], minlength=features)
@@ -196,6 +196,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, parts: int = 5, id:
 
     ``score`` is the probability of label 1.  Learns from at most ``training_rows`` labelled
     documents outside the held-out part.  A null text counts as empty; a null id is not held out.
+    Without a usable label every document scores below 0.5.  Repeated rows each get their score.
     """
     model = letter_model(documents, text)
     sample = labels.where(F.col(id).isNotNull() & F.col(label).isNotNull() & ~held_out(F.col(id), parts)) \
@@ -207,7 +208,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, parts: int = 5, id:
         for batch in batches:
             yield pd.DataFrame({"toxic": batch["toxic"], "found": [sorted(words.of(t)) for t in batch["text"]]})
 
-    known = documents.join(F.broadcast(sample), F.col(id) == F.col("_id")).select("toxic", whole_text(text).alias("text"))
+    known = documents.select(F.col(id).alias("_labelled"), whole_text(text).alias("text")) \
+        .join(F.broadcast(sample), F.col("_labelled") == F.col("_id")).select("toxic", "text")
     weights, bias = fit(known.mapInPandas(features, "toxic double, found array<int>").toPandas())
 
     @F.pandas_udf("double")
