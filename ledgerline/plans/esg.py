@@ -7,7 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.upsert import VersionedTable, upsert_latest
+from ledgerline.operators.incremental import FetchedHistory, apply_new_fetches
+from ledgerline.operators.upsert import upsert_latest
 from ledgerline.plans.facts import CURATED_CTES as _CURATED, Curated
 from ledgerline.session import checkpoint_dir, scratch_path
 from ledgerline.sources.fetches import counting_esg_rows
@@ -17,14 +18,23 @@ ESG_HISTORY_COLUMNS = ["ticker", "date", "e_score", "s_score", "g_score", "total
 SCORES = ["e_score", "s_score", "g_score", "total_score"]
 
 
+def _latest_score() -> list:
+    return [F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("score_date").asc()]
+
+
+def esg_history(landed: Landed) -> FetchedHistory:
+    """How the score history is kept from the landed ESG fetches."""
+    return FetchedHistory(landed.esg_feed, counting_esg_rows, ["ticker", "date"], _latest_score(),
+                          [*ESG_HISTORY_COLUMNS, "fetched_at", "score_date"], SCORES)
+
+
 def merge_esg(counting_rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """One score per (ticker, date) from the latest fetch; within a fetch the smallest score_date text."""
     stored = [*ESG_HISTORY_COLUMNS, "fetched_at", "score_date"]
     batch = counting_rows.select(*stored)
     if history is not None:
         history = history.select(*stored)
-    order = [F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("score_date").asc()]
-    return upsert_latest(history, batch, ["ticker", "date"], order)
+    return upsert_latest(history, batch, ["ticker", "date"], _latest_score())
 
 
 def merged_esg(landed: Landed) -> DataFrame:
@@ -33,12 +43,10 @@ def merged_esg(landed: Landed) -> DataFrame:
 
 
 def merge_esg_fetches(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
-    """Upsert every 'ok' ESG fetch into the persistent score history and return it."""
+    """Upsert the 'ok' ESG fetches that the persistent score history lacks, and return it."""
     landed = Landed(spark, root)
-    table = VersionedTable(spark, history_path or scratch_path(spark, "esg_history"))
-    previous = table.read()
-    merged = merge_esg(counting_esg_rows(landed.esg_feed, landed.fetch_log), previous)
-    return spark.read.parquet(table.commit(merged)).select(*ESG_HISTORY_COLUMNS)
+    path = history_path or scratch_path(spark, "esg_history")
+    return apply_new_fetches(spark, path, landed.fetch_log, esg_history(landed)).select(*ESG_HISTORY_COLUMNS)
 
 
 def total_mismatches(history: DataFrame, tolerance: float = 0.005) -> DataFrame:

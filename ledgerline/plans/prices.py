@@ -19,7 +19,8 @@ from ledgerline import params
 from ledgerline.functions.dates import month_key
 from ledgerline.functions.numbers import round_half_up
 from ledgerline.operators import pair_stats
-from ledgerline.operators.upsert import VersionedTable, upsert_latest
+from ledgerline.operators.incremental import FetchedHistory, apply_new_fetches
+from ledgerline.operators.upsert import upsert_latest
 from ledgerline.plans.dimensions import sector_rows
 from ledgerline.session import scratch_path
 from ledgerline.sources.fetches import counting_price_rows
@@ -33,13 +34,22 @@ PRICE_HISTORY_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "adj_
 STORED_PRICE_COLUMNS = [*PRICE_HISTORY_COLUMNS, "trade_date"]
 
 
+def _latest_bar() -> list:
+    return [F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("trade_date").asc()]
+
+
+def price_history(landed: Landed) -> FetchedHistory:
+    """How the price history is kept from the landed price fetches."""
+    return FetchedHistory(landed.price_feed, counting_price_rows, ["ticker", "date"], _latest_bar(), STORED_PRICE_COLUMNS,
+                          ["open", "high", "low", "close", "adj_close", "volume"])
+
+
 def merge_prices(counting_rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """One bar per (ticker, date) from the latest fetch; within a fetch the smallest trade_date text."""
     batch = counting_rows.select(*STORED_PRICE_COLUMNS)
     if history is not None:
         history = history.select(*STORED_PRICE_COLUMNS)
-    return upsert_latest(history, batch, ["ticker", "date"],
-                         [F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("trade_date").asc()])
+    return upsert_latest(history, batch, ["ticker", "date"], _latest_bar())
 
 
 def merged_prices(landed: Landed) -> DataFrame:
@@ -47,18 +57,11 @@ def merged_prices(landed: Landed) -> DataFrame:
     return merge_prices(counting_price_rows(landed.price_feed, landed.fetch_log)).select(*PRICE_HISTORY_COLUMNS)
 
 
-def upsert_price_fetches(spark: SparkSession, history_path: str, counting_rows: DataFrame) -> DataFrame:
-    """Upsert counting price rows into the persistent history at ``history_path``; returns the new version."""
-    table = VersionedTable(spark, history_path)
-    merged = merge_prices(counting_rows, table.read())
-    return spark.read.parquet(table.commit(merged)).select(*PRICE_HISTORY_COLUMNS)
-
-
 def merge_price_fetches(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
-    """Upsert every 'ok' price fetch into the persistent price history and return it."""
+    """Upsert the 'ok' price fetches that the persistent price history lacks, and return it."""
     landed = Landed(spark, root)
     path = history_path or scratch_path(spark, "price_history")
-    return upsert_price_fetches(spark, path, counting_price_rows(landed.price_feed, landed.fetch_log))
+    return apply_new_fetches(spark, path, landed.fetch_log, price_history(landed)).select(*PRICE_HISTORY_COLUMNS)
 
 
 def price_revisions(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import params
 from ledgerline.functions.numbers import nan_to_null
-from ledgerline.operators.upsert import VersionedTable, upsert_latest
+from ledgerline.operators.incremental import FetchedHistory, apply_new_fetches
 from ledgerline.plans.dimensions import sector_rows
 from ledgerline.session import scratch_path
 from ledgerline.sources.fetches import CURRENT_FETCH_CTE, rows_of_current_fetch, rows_of_ok_fetches
@@ -86,26 +86,25 @@ def all_metric_statements(spark: SparkSession, root: str) -> DataFrame:
     return all_metrics(lines)
 
 
-def merge_statements(counting_rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Latest reported value of each statement line; a line absent from a later fetch keeps its value.
+def _counting_lines(lines: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    return rows_of_ok_fetches(lines, fetch_log).withColumn("value", nan_to_null("value"))
 
-    NaN values count as null; a null from the latest fetch stays null.
+
+def statement_history(landed: Landed) -> FetchedHistory:
+    """How the history of statement lines is kept from the landed statement fetches.
+
+    A line absent from a later fetch keeps its value, and a null from the latest fetch stays null.
     """
-    cols = ["ticker", "statement", "end_date", "metric", "value", "fetch_id", "fetched_at"]
-    batch = counting_rows.select("ticker", "statement", "end_date", "metric", nan_to_null("value").alias("value"),
-                                 "fetch_id", "fetched_at")
-    merged = upsert_latest(None if history is None else history.select(*cols), batch,
-                           ["ticker", "statement", "end_date", "metric"],
-                           [F.col("fetched_at").desc(), F.col("fetch_id").desc()])
-    return merged.select(*cols)
+    keys = ["ticker", "statement", "end_date", "metric"]
+    return FetchedHistory(landed.statement_lines, _counting_lines, keys, [F.col("fetched_at").desc(), F.col("fetch_id").desc()],
+                          [*keys, "value", "fetch_id", "fetched_at"], ["value"])
 
 
 def merge_statement_fetches(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
-    """Upsert every 'ok' statement fetch into the persistent statement table and return it."""
+    """Upsert the 'ok' statement fetches that the persistent statement table lacks, and return it."""
     landed = Landed(spark, root)
-    table = VersionedTable(spark, history_path or scratch_path(spark, "statement_history"))
-    merged = merge_statements(rows_of_ok_fetches(landed.statement_lines, landed.fetch_log), table.read())
-    return spark.read.parquet(table.commit(merged)).select(
+    path = history_path or scratch_path(spark, "statement_history")
+    return apply_new_fetches(spark, path, landed.fetch_log, statement_history(landed)).select(
         "ticker", "statement", "end_date", "metric", "value", "fetch_id")
 
 
