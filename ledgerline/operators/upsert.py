@@ -98,6 +98,11 @@ class VersionedTable:
             write(df, path)
         return path
 
+    def mark_committed(self, path: str) -> None:
+        """Commit a version whose writer leaves no marker at its top, such as a saved model."""
+        jvm, _, fs = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")).close()
+
 
 class BucketedHistory:
     """A history table whose rows are split into hash buckets, upserted one micro-batch at a time.

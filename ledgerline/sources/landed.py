@@ -23,6 +23,7 @@ SCHEMAS: dict[str, StructType] = {
                             ("headquarters_location", S), ("date_first_added", S), ("cik", S),
                             ("founded", S)),
     "listing_pages": _schema(("page_id", L), ("url", S), ("fetched_at", TS), ("html", S)),
+    "listing_snapshots": _schema(("page_id", L), ("url", S), ("fetched_at", TS), ("html", S)),
     "price_feed": _schema(("ticker", S), ("trade_date", S), ("open", D), ("high", D), ("low", D),
                           ("close", D), ("adj_close", D), ("volume", L), ("fetch_id", L),
                           ("fetched_at", TS)),
@@ -36,6 +37,8 @@ SCHEMAS: dict[str, StructType] = {
                                 ("requested_at", TS), ("status_code", I), ("body", S)),
     "review_pages": _schema(("page_id", L), ("ticker", S), ("url", S), ("fetched_at", TS),
                             ("html", S)),
+    "review_recrawls": _schema(("page_id", L), ("ticker", S), ("url", S), ("fetched_at", TS),
+                               ("html", S)),
 }
 
 # Feed name in the fetch log -> the table holding its rows.
@@ -76,6 +79,10 @@ class Landed:
     def listing_pages(self) -> DataFrame:
         return self.table("listing_pages")
 
+    @property
+    def listing_snapshots(self) -> DataFrame:
+        return self.table("listing_snapshots")
+
     @property
     def price_feed(self) -> DataFrame:
         return self.table("price_feed")
@@ -99,3 +106,7 @@ class Landed:
     @property
     def review_pages(self) -> DataFrame:
         return self.table("review_pages")
+
+    @property
+    def review_recrawls(self) -> DataFrame:
+        return self.table("review_recrawls")

@@ -25,10 +25,19 @@ _MARK = "\ue000"
 _NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
+# Spark's parser also takes single quotes and NaN, which JSON does not have.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def valid_json(body: str = "body") -> Column:
-    """Whether the text is exactly one JSON value, with nothing behind it."""
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+    """Whether the text is exactly one JSON value, with nothing behind it.
+
+    The parser stops where its value ends, so text behind the body shows only in a frame that it
+    cannot close: the body has to fit into a list and into an object.
+    """
+    in_list = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "map<string,string>", _STRICT)
+    return F.coalesce((F.size(in_list) == 1) & (F.size(in_object) == 1), F.lit(False))
 
 
 def _numbers_marked(body: str = "body") -> Column:

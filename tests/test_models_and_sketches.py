@@ -85,3 +85,17 @@ def test_rating_model_beats_the_most_common_rating(spark, sf001):
     mae = sum(abs(r.predicted - r.ratings) for r in scored) / len(scored)
     base = sum(abs(mode - r.ratings) for r in scored) / len(scored)
     assert mae <= 0.95 * base, (mae, base)
+
+
+def test_saved_rating_model_scores_page_reviews(spark, sf001, tmp_path):
+    path = str(tmp_path / "model")
+    reviews.review_rating_model(spark, sf001, path)
+    pages = reviews.parse_review_pages(spark, sf001)
+    rows = reviews.score_records(pages, path).collect()
+    assert len(rows) == pages.count()
+    assert {r["predicted"] for r in rows} <= {1, 2, 3, 4, 5}
+    rated = [r for r in rows if r["rating"] is not None]
+    most_common = Counter(r["ratings"] for r in Curated(spark, sf001).glassdoor_reviews.where("ratings IS NOT NULL AND index % 5 <> 0").collect())
+    usual = min(most_common, key=lambda stars: (-most_common[stars], stars))
+    error = sum(abs(r["rating"] - r["predicted"]) for r in rated)
+    assert error <= 0.95 * sum(abs(r["rating"] - usual) for r in rated)

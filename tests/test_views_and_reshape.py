@@ -1,35 +1,14 @@
-"""SQL text over named views gives the DataFrame reports; reshaping helpers on nested rows."""
-
-import datetime as dt
-import math
+"""Questions in SQL over named views; reshaping helpers on nested rows."""
 
 from pyspark.sql import Row
 
 from ledgerline.operators.reshape import flatten_struct, union_ragged
-from ledgerline.plans import reports, views
-from ledgerline.plans.facts import Curated
+from ledgerline.plans import views
 
 
-def test_sql_reports_equal_dataframe_reports(spark, sf001):
-    c = Curated(spark, sf001)
-    tables = {k: v for k, v in c.tables().items() if k != "year"}
-    as_of = dt.date(2022, 6, 17)
-    pairs = [
-        (views.RATING_RANKING, {"k": 10}, reports.rating_report(c.glassdoor_reviews, c.company)),
-        (views.PRICE_RANKING, {"k": 10, "end": dt.date(2021, 12, 31)}, reports.price_report(c.stockprices, c.company)),
-        (views.ESG_RANKING, {"k": 10, "year": 2021}, reports.esg_report(c.esg_scores, c.company)),
-        (views.HEADQUARTERS_RANKING, {"k": 5}, reports.headquarters_report(c.company)),
-        (views.DAILY_MOVERS, {"k": 10, "as_of": as_of, "lag_days": 3},
-         reports.movers_report(c.stockprices, c.company, as_of)),
-    ]
-    for sql, args, df in pairs:
-        got = [tuple(r) for r in views.sql_over_views(spark, tables, sql, **args).collect()]
-        want = [tuple(r) for r in df.collect()]
-        assert len(got) == len(want)
-        for a, b in zip(got, want):
-            # Means may differ in the last bits when rows are summed in another order.
-            assert all(math.isclose(x, y, rel_tol=1e-12) if isinstance(x, float) and isinstance(y, float) else x == y
-                       for x, y in zip(a, b)), (a, b)
+def test_questions_ignore_case_and_take_arguments(spark):
+    tables = {"company": spark.createDataFrame([("A", 1), ("B", 2)], "ticker string, ticker_id int")}
+    assert [r[0] for r in views.ask(spark, tables, "SELECT Ticker FROM COMPANY WHERE TICKER_ID = :id", id=2).collect()] == ["B"]
 
 
 def test_flatten_struct_and_union_ragged(spark):
