@@ -78,8 +78,11 @@ def rating_ranking(spark: SparkSession, root: str, k: int = 10, ascending: bool
 
 def price_ranking(spark: SparkSession, root: str, end="2021-12-31", start=None, k: int = 10,
                   midpoint: bool = False, as_of=params.PRICE_END) -> DataFrame:
-    """Companies by price level of their bars up to ``end``."""
-    c = Curated(spark, root, as_of=as_of)
+    """Companies by price level of their bars up to ``end``, which also bounds the scan."""
+    until, last = params.to_date(as_of), params.to_date(end)
+    if last < until:
+        until = last + _dt.timedelta(days=1)
+    c = Curated(spark, root, as_of=until)
     return price_report(c.rows("stockprices"), c.company, end, start, k, midpoint)
 
 
@@ -97,8 +100,10 @@ def headquarters_ranking(spark: SparkSession, root: str, k: int = 5) -> DataFram
 
 def daily_movers(spark: SparkSession, root: str, as_of=params.DEFAULT_AS_OF, lag_days: int = 3,
                  k: int = 10) -> DataFrame:
-    """Largest open-to-close moves on the day ``lag_days`` before the run date."""
-    c = Curated(spark, root, as_of=as_of)
+    """Largest open-to-close moves on the day ``lag_days`` before the run date, the only one scanned."""
+    day = params.to_date(as_of) - _dt.timedelta(days=lag_days)
+    until = min(params.to_date(as_of), day + _dt.timedelta(days=1))
+    c = Curated(spark, root, start=max(params.PRICE_START, day), as_of=until)
     return movers_report(c.rows("stockprices"), c.company, as_of, lag_days, k)
 
 
