@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,3 +59,13 @@ def statement_date(text) -> Column:
 def month_key(date) -> Column:
     """yyyy-MM of a date."""
     return F.date_format(_col(date), "yyyy-MM")
+
+
+def dated_within(text: str, start: dt.date, end: dt.date) -> Column:
+    """Whether a feed's date text lies in [start, end).
+
+    The same window on the raw text reaches the Parquet scan; the date then decides.
+    """
+    day = feed_date(text)
+    on_text = (F.col(text) >= start.isoformat()) & (F.col(text) < end.isoformat())
+    return on_text & (day >= F.lit(start)) & (day < F.lit(end))

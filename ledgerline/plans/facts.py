@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import params
-from ledgerline.functions.dates import feed_date, month_key, review_date, review_date_text, statement_date
+from ledgerline.functions.dates import dated_within, feed_date, month_key, review_date, review_date_text, statement_date
 from ledgerline.functions.numbers import nan_to_null, to_whole_millions
 from ledgerline.functions.text import author_part, strip_chars
 from ledgerline.operators.keys import sequential_key
@@ -81,9 +81,7 @@ def stockprices_from_rows(feed_rows: DataFrame, company: DataFrame, months: Data
     """The price fact from already selected feed rows (the current fetch of each ticker)."""
     start, as_of = params.to_date(start), params.to_date(as_of)
     rows = feed_rows.withColumn("date", feed_date("trade_date"))
-    # The same window on the raw text reaches the Parquet scan; the date then decides.
-    window_text = (F.col("trade_date") >= start.isoformat()) & (F.col("trade_date") < as_of.isoformat())
-    windowed = rows.where(window_text & (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(as_of)))
+    windowed = rows.where(dated_within("trade_date", start, as_of))
     rejected = _rejects(rows.where(F.col("date").isNull()) .unionByName(windowed), "stockprices",
                         "trade_date", "date", months)
     keyed = _attach_month(_attach_company(windowed, company), months)

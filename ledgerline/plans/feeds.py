@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import params
-from ledgerline.functions.dates import feed_date
+from ledgerline.functions.dates import dated_within, feed_date
 from ledgerline.functions.numbers import nan_to_null
 from ledgerline.plans.prices import universe_tickers
 from ledgerline.sources.fetches import CURRENT_FETCH_CTE, rows_of_current_fetch
@@ -19,8 +19,7 @@ def universe_prices(landed: Landed, sector: str = params.SECTOR, start=params.PR
     start, end = params.to_date(start), params.to_date(end)
     rows = rows_of_current_fetch(landed.price_feed, landed.fetch_log, ["prices"]) \
         .join(universe_tickers(landed.constituents, sector), "ticker", "left_semi") \
-        .withColumn("date", feed_date("trade_date"))
-    rows = rows.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+        .where(dated_within("trade_date", start, end)).withColumn("date", feed_date("trade_date"))
     return rows.select("ticker", "date", *[nan_to_null(c).alias(c) for c in ("open", "high", "low", "close", "adj_close")],
                        "volume")
 

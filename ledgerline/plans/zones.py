@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from ledgerline import params
-from ledgerline.functions.dates import feed_date
+from ledgerline.functions.dates import dated_within, feed_date
 from ledgerline.operators import checks
 from ledgerline.operators.upsert import VersionedTable
 from ledgerline.plans import reports
@@ -71,8 +71,7 @@ def raw_datasets(landed: Landed, sector: str, start, as_of) -> dict[str, DataFra
     start, as_of = params.to_date(start), params.to_date(as_of)
     universe_rows = sector_rows(landed.constituents, sector)
     universe = universe_rows.select(F.col("symbol").alias("ticker")).distinct()
-    day = feed_date("trade_date")
-    prices = sector_price_rows(landed, sector).where((day >= F.lit(start)) & (day < F.lit(as_of)))
+    prices = sector_price_rows(landed, sector).where(dated_within("trade_date", start, as_of))
     esg = rows_of_current_fetch(landed.esg_feed, landed.fetch_log, ["esg"]).join(universe, "ticker", "left_semi")
     out = {"constituents": universe_rows, "prices": prices, "esg": esg}
     for name, metrics in (("balance_sheet", BALANCE_METRICS), ("income_statement", INCOME_METRICS),

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from ledgerline import params
-from ledgerline.plans import prices, reports
+from ledgerline.plans import feeds, prices, reports, zones
 from ledgerline.plans.facts import Curated
 from ledgerline.sources.landed import Landed
 
@@ -37,3 +37,10 @@ def test_price_window_reaches_the_scan_and_keeps_every_bar_by_default(spark, sf0
     assert "GreaterThanOrEqual(trade_date,2021-01-01)" in _plan(c.rows("stockprices"))
     after = c.rows("stockprices").where(F.col("date") >= F.lit(params.DEFAULT_AS_OF)).count()
     assert after == Curated(spark, sf001, start=params.DEFAULT_AS_OF).rows("stockprices").count() > 0
+
+
+def test_raw_price_reads_scan_only_their_window(spark, sf001):
+    start, end = params.to_date("2021-03-01"), params.to_date("2021-04-01")
+    landed = Landed(spark, sf001)
+    for rows in (feeds.universe_prices(landed, start=start, end=end), zones.raw_datasets(landed, params.SECTOR, start, end)["prices"]):
+        assert "GreaterThanOrEqual(trade_date,2021-03-01)" in _plan(rows)
