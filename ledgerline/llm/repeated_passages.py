@@ -5,10 +5,12 @@ string, the one with the least hash is its trigger.  A phrase holds all neighbou
 the same trigger, so equal strings always lie in phrases with equal trigger text, whatever
 surrounds them, and texts that repeat each other repeat whole phrases.
 
-Only triggers that several documents share are followed up.  Their distinct phrases form the
-dictionary.  Its suffixes, put in order down to the length of a passage, bring equal strings
-together; the parse, which says where each phrase stands, then tells which document has a string
-first.  As a phrase holds its strings whole, their order never depends on the phrase after it.
+Triggers are followed up only where several documents share them.  If all their phrases are equal,
+a hash of the phrase settles it: every document but the first repeats it whole.  Otherwise one copy
+of each phrase goes into a dictionary.  Its suffixes, put in order down to the length of a passage,
+bring equal strings together; the parse, which says where each phrase stands, then tells which
+document has a string first.  As a phrase holds its strings whole, their order never depends on the
+phrase after it.
 """
 
 from __future__ import annotations
@@ -107,56 +109,77 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield cut(batch, pieces)
 
 
-def _own(trigger: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Numbers for triggers of documents that need not meet the same trigger of others."""
-    return (trigger ^ ids * np.int64(0x5851F42D4C957F2D)) * np.int64(0x2545F4914F6CDD1D)
+def _mixed(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Numbers that stand for pairs of a value and an id."""
+    return (values ^ ids * np.int64(0x5851F42D4C957F2D)) * np.int64(0x2545F4914F6CDD1D)
+
+
+def phrase_hashes(content: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every phrase.  It is even, which leaves room for a mark."""
+    # A phrase is its first and last passage: it is shorter than two of them.
+    hashes = rolling_hashes(content, PASSAGE)
+    first, last = hashes[start], hashes[stop - PASSAGE]
+    mixed = (first ^ first >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + last * np.uint64(0x94D049BB133111EB)
+    mixed = (mixed ^ mixed >> np.uint64(31)) + (stop - start).astype(np.uint64) * np.uint64(_BASE)
+    return (mixed & ~np.uint64(1)).view(np.int64)
 
 
 def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(trigger, id)`` of every document; a trigger on two rows or more is shared.
+    """``(trigger, id, phrase)`` of every document, the phrase as its hash.
 
-    Where a block already holds several documents with a trigger, only one asks for others under
-    it; the rest have numbers of their own, so a trigger in very many documents doesn't gather
-    them all in one place.  All of these stand twice, as they are known to be shared.
+    Where a block holds a phrase for several documents, only the smallest id asks for others under
+    its trigger.  The rest are known to repeat it: their phrase is marked by its last bit, and they
+    have triggers of their own, so a phrase in very many documents doesn't gather them in one place.
     """
-    for batch, _, row, _, _, _, trigger in _blocks(batches):
-        ids = np.asarray(batch.column("id"))[row]
-        order = np.argsort(trigger, kind="stable")
-        trigger, ids = trigger[order], ids[order]
-        fresh = np.append(True, (trigger[1:] != trigger[:-1]) | (ids[1:] != ids[:-1]))[:len(ids)]
-        trigger, ids = trigger[fresh], ids[fresh]
-        later = np.append(False, trigger[1:] == trigger[:-1])[:len(ids)]
-        shared = later | np.append(later[1:], False)[:len(ids)]
-        twice = np.repeat(np.arange(len(ids)), 1 + shared)
-        yield pa.RecordBatch.from_arrays([pa.array(np.where(later, _own(trigger, ids), trigger)[twice]), pa.array(ids[twice])],
-                                         ["trigger", "id"])
+    for batch, content, row, _, start, stop, trigger in _blocks(batches):
+        if not len(row):
+            continue
+        ids, phrase = np.asarray(batch.column("id"))[row], phrase_hashes(content, start, stop)
+        order = np.lexsort((ids, phrase))
+        trigger, ids, phrase = trigger[order], ids[order], phrase[order]
+        other = np.append(True, phrase[1:] != phrase[:-1])
+        fresh = other | np.append(True, ids[1:] != ids[:-1])
+        lowest = ids[np.maximum.accumulate(np.where(other, np.arange(len(ids)), 0))]
+        trigger, ids, phrase, repeated = trigger[fresh], ids[fresh], phrase[fresh], (ids > lowest)[fresh]
+        yield pa.RecordBatch.from_arrays([pa.array(np.where(repeated, _mixed(phrase, ids), trigger)), pa.array(ids),
+                                          pa.array(phrase | repeated)], ["trigger", "id", "phrase"])
+
+
+def _joined_spans(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of the same row that touch or overlap, as one; they come in order of row and start."""
+    if not len(row):
+        return row, start, stop
+    begin = np.append(True, (row[1:] != row[:-1]) | (start[1:] > stop[:-1]))
+    return row[begin], start[begin], stop[np.append(begin[1:], True)]
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Phrases with a shared trigger: ``(trigger, id, copy, place, size, phrase)``.
+    """``(trigger, id, copy, place, size, phrase)`` of phrases that must be compared.
 
-    Of equal phrases in a block only that of the smallest id is compared further; the others are
-    repeated whole, have no ``phrase`` and are spread by numbers of their own.
+    Spans that are repeated whole have no ``phrase``, and triggers that spread them evenly.
     """
     for batch, content, row, place, start, stop, trigger in _blocks(batches):
-        held, ids = batch.column("triggers"), np.asarray(batch.column("id"))[row]
-        known = np.sort(np.concatenate([np.asarray(held[int(r)].values) for r in np.unique(row)]))
-        shared = np.zeros(len(row), bool)
-        for asked in (trigger, _own(trigger, ids)):
-            shared |= known[np.minimum(np.searchsorted(known, asked), len(known) - 1)] == asked
-        if not shared.any():
+        rows = np.unique(row)
+        if not len(rows):
             continue
-        row, ids, place, start, stop, trigger = (values[shared] for values in (row, ids, place, start, stop, trigger))
+        every, ids = np.asarray(batch.column("id")), np.asarray(batch.column("id"))[row]
+
+        def told(column: str, values: np.ndarray) -> np.ndarray:
+            """Whether each document was told of its value."""
+            lists = [np.asarray(batch.column(column)[int(r)].values) for r in rows]
+            return np.isin(_mixed(values, ids), _mixed(np.concatenate(lists), np.repeat(every[rows], [len(v) for v in lists])))
+
+        whole = told("repeated", phrase_hashes(content, start, stop))
+        varied = told("varied", trigger) & ~whole
         data = content.tobytes()
-        phrases = pa.array([data[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())
-        code = np.asarray(phrases.dictionary_encode().indices)
-        lowest = np.full(code.max() + 1, _LAST_ID)
-        np.minimum.at(lowest, code, ids)
-        repeated = ids > lowest[code]
+        phrases = pa.array([data[a:b] for a, b in zip(start[varied].tolist(), stop[varied].tolist())], pa.binary())
+        done, begin, end = _joined_spans(row[whole], place[whole], (place + stop - start)[whole])
+        rows, places = np.concatenate([row[varied], done]), np.concatenate([place[varied], begin])
+        sizes = np.concatenate([(stop - start)[varied], end - begin])
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.where(repeated, _own(trigger, ids + place), trigger)), pa.array(ids), batch.column("copy").take(pa.array(row)),
-            pa.array(place), pa.array((stop - start).astype(np.int32)), pc.if_else(pa.array(repeated), pa.scalar(None, pa.binary()), phrases)],
-            ["trigger", "id", "copy", "place", "size", "phrase"])
+            pa.array(np.concatenate([trigger[varied], _mixed(begin, every[done])])), pa.array(every[rows]),
+            batch.column("copy").take(pa.array(rows)), pa.array(places), pa.array(sizes.astype(np.int32)),
+            pa.concat_arrays([phrases, pa.nulls(len(done), pa.binary())])], ["trigger", "id", "copy", "place", "size", "phrase"])
 
 
 def suffix_ranks(content: np.ndarray, depth: int = PASSAGE) -> np.ndarray:
@@ -219,7 +242,7 @@ def repeated_spans(triggers: np.ndarray, ids: np.ndarray, phrases: pa.Array) ->
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(id, copy, span)`` from phrases that come ordered by trigger; a span is 256 * start + length."""
+    """``(id, copy, span)`` from phrases that come ordered by trigger; a span is 2^31 * start + length."""
     def resolve(rows: pa.Table) -> pa.RecordBatch:
         done, open = rows.filter(rows["phrase"].is_null()), rows.filter(rows["phrase"].is_valid())
         place, size = np.asarray(done["place"]), np.asarray(done["size"])
@@ -230,7 +253,7 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.asarray(open["place"])[row]
             spans.append((open["id"].take(pa.array(row)), open["copy"].take(pa.array(row)), place + start, place + stop))
         ids, copies, start, stop = (np.concatenate([np.asarray(c) for c in column]) for column in zip(*spans))
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(copies), pa.array(start << 8 | stop - start)], ["id", "copy", "span"])
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(copies), pa.array(start << 31 | stop - start)], ["id", "copy", "span"])
 
     held, size = [], 0
     for batch in chain(batches, [None]):
@@ -253,7 +276,7 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_spans(content: bytes, spans: np.ndarray) -> tuple[bytes, int]:
     """What is left of ``content`` without the spans, and how many runs were cut out."""
     spans = np.sort(spans)
-    start, stop = spans >> 8, np.maximum.accumulate((spans >> 8) + (spans & 255))
+    start, stop = spans >> 31, np.maximum.accumulate((spans >> 31) + (spans & (1 << 31) - 1))
     apart = np.flatnonzero(start[1:] > stop[:-1]) + 1
     ends = [0, *stop[apart - 1].tolist(), int(stop[-1])]
     starts = [int(start[0]), *start[apart].tolist(), len(content)]
@@ -284,9 +307,14 @@ def drop_repeated_passages(documents: DataFrame, id: str = "doc_id", text: str =
     """
     named = F.coalesce(F.col(id).cast("long"), F.lit(_LAST_ID))
     texts = documents.select(named.alias("id"), whole_text(text).alias("text"), F.hash(whole_text(text)).alias("copy"))
-    triggers = texts.select("id", "text").mapInArrow(_triggers, "trigger long, id long")
-    shared = triggers.withColumn("rows", F.count("id").over(Window.partitionBy("trigger"))).where("rows > 1") \
-        .groupBy("id").agg(F.collect_set("trigger").alias("triggers"))
+    triggers = texts.select("id", "text").mapInArrow(_triggers, "trigger long, id long, phrase long")
+    of_trigger, marked = Window.partitionBy("trigger"), F.col("phrase").bitwiseAND(F.lit(1)) == 1
+    of_phrase = of_trigger.orderBy("phrase").rangeBetween(Window.currentRow, Window.currentRow)
+    repeated = marked | (F.col("id") > F.col("first"))
+    shared = triggers.withColumn("first", F.min("id").over(of_phrase)) \
+        .withColumn("varied", F.min("phrase").over(of_trigger) != F.max("phrase").over(of_trigger)).where(repeated | F.col("varied")) \
+        .groupBy("id").agg(F.collect_set(F.when(repeated, F.col("phrase").bitwiseAND(F.lit(-2)))).alias("repeated"),
+                           F.collect_set(F.when(~repeated, F.col("trigger"))).alias("varied"))
     # Texts are shuffled by id at any size, and once for both joins.
     phrases = texts.hint("merge").join(shared, "id") \
         .mapInArrow(_phrases, "trigger long, id long, copy int, place long, size int, phrase binary")
