@@ -67,7 +67,7 @@ def cut_phrases(content: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     """``(start, stop, trigger hash)`` of the phrases of texts that lie one after the other.
 
     ``ends`` says where the text of each byte ends; no phrase runs across.  Trigger hashes have 48
-    bits: two triggers with one hash are only compared in vain, and every phrase sends one.
+    bits, the upper ones: two triggers with one hash are only compared in vain, and every phrase sends one.
     """
     if len(content) < PASSAGE:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.int64),)
@@ -78,7 +78,7 @@ def cut_phrases(content: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     triggers = triggers[starts]
     first = np.flatnonzero(np.append(True, triggers[1:] != triggers[:-1])[:len(triggers)])
     last = np.append(first[1:], len(starts)) - 1
-    return starts[first], starts[last] + PASSAGE, (hashes[triggers[first]] >> np.uint64(16)).view(np.int64)
+    return starts[first], starts[last] + PASSAGE, (hashes[triggers[first]] & ~np.uint64(0xFFFF)).view(np.int64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -126,7 +126,7 @@ def phrase_hashes(content: np.ndarray, start: np.ndarray, stop: np.ndarray) -> n
 
 
 def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(phrase, trigger, id)`` of every document, the phrase as its hash, in order of id.
+    """``(trigger, id, phrase)`` of every document, the phrase as its hash.
 
     Where a block holds a phrase for several documents, only the smallest id asks for others under
     its trigger.  The rest are known to repeat it: their phrase is marked by its last bit, and they
@@ -142,10 +142,8 @@ def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fresh = other | np.append(True, ids[1:] != ids[:-1])
         lowest = ids[np.maximum.accumulate(np.where(other, np.arange(len(ids)), 0))]
         trigger, ids, phrase, repeated = trigger[fresh], ids[fresh], phrase[fresh], (ids > lowest)[fresh]
-        trigger = np.where(repeated, _mixed(phrase, ids) >> 16, trigger)
-        # Rows with equal ids next to each other compress best.
-        order = np.argsort(ids, kind="stable")
-        yield pa.RecordBatch.from_arrays([pa.array(values[order]) for values in (phrase | repeated, trigger, ids)], ["phrase", "trigger", "id"])
+        trigger = np.where(repeated, _mixed(phrase, ids) & ~0xFFFF, trigger)
+        yield pa.RecordBatch.from_arrays([pa.array(trigger), pa.array(ids), pa.array(phrase | repeated)], ["trigger", "id", "phrase"])
 
 
 def _joined_spans(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,7 +167,7 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told = [np.asarray(batch.column("told")[int(r)].values) for r in rows]
         told = _mixed(np.concatenate(told), np.repeat(every[rows], [len(values) for values in told]))
         whole = np.isin(_mixed(phrase_hashes(content, start, stop), ids), told)
-        varied = np.isin(_mixed(trigger << 1 | 1, ids), told) & ~whole
+        varied = np.isin(_mixed(trigger | 1, ids), told) & ~whole
         data = content.tobytes()
         phrases = pa.array([data[a:b] for a, b in zip(start[varied].tolist(), stop[varied].tolist())], pa.binary())
         done, begin, end = _joined_spans(row[whole], place[whole], (place + stop - start)[whole])
@@ -306,13 +304,13 @@ def drop_repeated_passages(documents: DataFrame, id: str = "doc_id", text: str =
     """
     named = F.coalesce(F.col(id).cast("long"), F.lit(_LAST_ID))
     texts = documents.select(named.alias("id"), whole_text(text).alias("text"), F.hash(whole_text(text)).alias("copy"))
-    triggers = texts.select("id", "text").mapInArrow(_triggers, "phrase long, trigger long, id long")
+    triggers = texts.select("id", "text").mapInArrow(_triggers, "trigger long, id long, phrase long")
     of_trigger = Window.partitionBy("trigger").orderBy("phrase", "id")
     all_rows = of_trigger.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked, follows = F.col("phrase").bitwiseAND(F.lit(1)) == 1, (F.col("phrase") == F.col("before.phrase")) & (F.col("id") > F.col("before.id"))
     # A document is told the even hashes of phrases that it repeats and, made odd, the triggers to compare.
     told = F.when(marked | follows, F.col("phrase").bitwiseAND(F.lit(-2))) \
-        .when(F.col("least") != F.col("most"), F.shiftleft("trigger", 1).bitwiseOR(F.lit(1)))
+        .when(F.col("least") != F.col("most"), F.col("trigger").bitwiseOR(F.lit(1)))
     shared = triggers.withColumns({"before": F.lag(F.struct("phrase", "id")).over(of_trigger), "least": F.first("phrase").over(all_rows),
                                    "most": F.last("phrase").over(all_rows)}) \
         .select("id", told.alias("told")).where("told IS NOT NULL").repartition("id").groupBy("id").agg(F.collect_list("told").alias("told"))
