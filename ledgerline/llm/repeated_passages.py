@@ -66,8 +66,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 def cut_phrases(content: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(start, stop, trigger hash)`` of the phrases of texts that lie one after the other.
 
-    ``ends`` says where the text of each byte ends; no phrase runs across.  Trigger hashes have 48
-    bits, the upper ones: two triggers with one hash are only compared in vain, and every phrase sends one.
+    ``ends`` says where the text of each byte ends; no phrase runs across.
     """
     if len(content) < PASSAGE:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.int64),)
@@ -78,7 +77,7 @@ def cut_phrases(content: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     triggers = triggers[starts]
     first = np.flatnonzero(np.append(True, triggers[1:] != triggers[:-1])[:len(triggers)])
     last = np.append(first[1:], len(starts)) - 1
-    return starts[first], starts[last] + PASSAGE, (hashes[triggers[first]] & ~np.uint64(0xFFFF)).view(np.int64)
+    return starts[first], starts[last] + PASSAGE, hashes[triggers[first]].view(np.int64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -142,7 +141,7 @@ def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fresh = other | np.append(True, ids[1:] != ids[:-1])
         lowest = ids[np.maximum.accumulate(np.where(other, np.arange(len(ids)), 0))]
         trigger, ids, phrase, repeated = trigger[fresh], ids[fresh], phrase[fresh], (ids > lowest)[fresh]
-        trigger = np.where(repeated, _mixed(phrase, ids) & ~0xFFFF, trigger)
+        trigger = np.where(repeated, _mixed(phrase, ids), trigger)
         yield pa.RecordBatch.from_arrays([pa.array(trigger), pa.array(ids), pa.array(phrase | repeated)], ["trigger", "id", "phrase"])
 
 
