@@ -253,19 +253,20 @@ def pair_correlations(member_rets: DataFrame, members: DataFrame, min_days: int
     """Pearson correlation of returns for every same-sector ticker pair with enough shared dates.
 
     Pairs are never formed by a self-join per date.  Each sector's ``members`` are
-    cut into tiles; a group is one pair of tiles and one block of dates, turned
-    into dates x tickers matrices whose products are every pair's sums.  Spark then
-    adds the per-block sums by pair.  A group holds ``block_days`` dates of at most
-    two tiles of ``tile`` tickers, however large the sector.
+    cut into tiles; a group is one pair of tiles, whose returns become dates x tickers
+    matrices of ``block_days`` dates, and the products of these are every pair's sums.
+    Returns travel as one row per ticker, once for each tile of the sector, and pairs
+    don't travel.  A group holds at most two tiles of ``tile`` tickers, however large
+    the sector.
     """
-    blocks = member_rets.withColumn("_block", F.floor(F.datediff("date", F.lit("1970-01-01")) / block_days))
-    tiled = blocks.join(ticker_tiles(members, tile), ["sector", "ticker"]) \
+    # Lists of both columns stay in step only without nulls.
+    packed = member_rets.where("date IS NOT NULL AND ret IS NOT NULL").groupBy("sector", "ticker").agg(
+        F.collect_list(F.datediff("date", F.lit("1970-01-01"))).alias("days"), F.collect_list("ret").alias("rets"))
+    tiled = packed.join(ticker_tiles(members, tile), ["sector", "ticker"]) \
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    stats = tiled.select("sector", F.least("tile", "_other").alias("tile_a"), F.greatest("tile", "_other").alias("tile_b"),
-                         "_block", "tile", "ticker", "date", "ret") \
-        .groupBy("sector", "tile_a", "tile_b", "_block").applyInPandas(pair_stats.block_pair_sums, _PAIR_STATS)
-    sums = stats.groupBy("sector", "ticker_a", "ticker_b").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    sums = tiled.select("sector", F.least("tile", "_other").alias("tile_a"), F.greatest("tile", "_other").alias("tile_b"),
+                        "tile", "ticker", "days", "rets") \
+        .groupBy("sector", "tile_a", "tile_b").applyInPandas(lambda pdf: pair_stats.tile_pair_sums(pdf, block_days), _PAIR_STATS)
     n = F.col("n").cast("double")
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
     va = n * F.col("sxx") - F.col("sx") * F.col("sx")

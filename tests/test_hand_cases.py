@@ -170,3 +170,10 @@ def test_pair_correlations_do_not_depend_on_tiles(spark, tile):
     expected = np.corrcoef(rets)
     assert sorted((r.ticker_a, r.ticker_b) for r in found) == [(f"T{a}", f"T{b}") for a in range(7) for b in range(a + 1, 7)]
     assert all(r.n == 90 and abs(r.corr - expected[int(r.ticker_a[1]), int(r.ticker_b[1])]) < 1e-9 for r in found)
+
+
+def test_pair_correlations_do_not_shuffle_pairs(spark):
+    rets = spark.createDataFrame([], "sector string, ticker string, date date, ret double")
+    found = prices.pair_correlations(rets.union(rets), spark.range(9).selectExpr("'S' AS sector", "string(id) AS ticker"))
+    after_products = found._jdf.queryExecution().analyzed().toString().split("FlatMapGroupsInPandas")[0]
+    assert "Project" in after_products and "Aggregate" not in after_products
