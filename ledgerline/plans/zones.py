snapshot_warehouse_parquet: compute each table once and compare it in one pass

Symptom: Every table was computed three times, once to write its snapshot and twice to compare the read-back with it, so the price feed was scanned six times.
Evidence: Over 0.11 GB the job read 18.8 million rows, shuffled 168 MB and took 646 CPU seconds a GB.
Fix: The rows of a table are kept on local disk while its snapshot is written and compared; one grouping over both sides finds missing and extra rows and counts the read-back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1160 -> 838 s, shuffle 2.24 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 2.65 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 193 -> 135 MB; at 6 GB of input CPU 3532 -> 1925 s, shuffle 13.11 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 40.23 -> 15.69 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 807 -> 369 MB; with hot keys, at 1 GB of input CPU 926 -> 880 s, shuffle 2.24 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 2.65 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 193 -> 135 MB.

@@ -18,6 +18,7 @@ and a stopped write is never read.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
@@ -326,15 +327,33 @@ def daily_refresh(spark: SparkSession, root: str, out: str | None = None,
     return daily_run(spark, root, out or scratch_path(spark, "run"), as_of)
 
 
+def compare_rows(kept: DataFrame, back: DataFrame) -> tuple[int, bool]:
+    """How many rows ``back`` has, and whether they equal ``kept`` as a multiset (nulls equal nulls).
+
+    Both sides are counted in one grouping, so each is read and shuffled once.
+    """
+    if [(f.name, f.dataType) for f in back.schema] != [(f.name, f.dataType) for f in kept.schema]:
+        return back.count(), False
+    sides = kept.withColumn("_back", F.lit(0)).unionByName(back.withColumn("_back", F.lit(1)))
+    counts = sides.groupBy(*kept.columns).agg(F.sum("_back").alias("_found"), F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.coalesce(F.sum("_found"), F.lit(0)).alias("rows"),
+                       F.count_if(F.col("_rows") != 2 * F.col("_found")).alias("unequal")).first()
+    return total["rows"], total["unequal"] == 0
+
+
 def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
-    """Write each table to its own Parquet folder and check the read-back equals it as a multiset."""
+    """Write each table to its own Parquet folder and check the read-back equals it as a multiset.
+
+    A table is computed once: the rows that were written are kept on local disk until they are compared.
+    """
     rows = []
     for name, df in tables.items():
-        path = dataset(spark, out, "snapshots", name).commit(df)
-        back = spark.read.parquet(path)
-        same = [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema] and back.exceptAll(df).limit(1).count() == 0 \
-            and df.exceptAll(back).limit(1).count() == 0
-        rows.append((name, back.count(), bool(same)))
+        kept = df.persist(StorageLevel.DISK_ONLY)
+        try:
+            path = dataset(spark, out, "snapshots", name).commit(kept)
+            rows.append((name, *compare_rows(kept, spark.read.parquet(path))))
+        finally:
+            kept.unpersist()
     return spark.createDataFrame(rows, "table string, rows bigint, same boolean")
 
 

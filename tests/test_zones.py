@@ -86,3 +86,31 @@ def test_unreadable_price_dates_reach_the_rejected_rows(spark, sf0001):
     want = rejected_fact_rows(spark, landing).where("fact = 'stockprices'").join(curated.company, "ticker", "left_semi")
     got = curated.rejected.where("fact = 'stockprices'").join(curated.company, "ticker", "left_semi")
     assert got.count() == want.count() > 0
+
+
+def test_snapshot_computes_each_table_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, "a", 0.5), (1, "a", 0.5), (2, None, float("nan")), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "id int, name string, score double")
+    tables = {"rows": df.mapInArrow(counted, df.schema), "empty": df.limit(0)}
+    found = zones.snapshot_tables(spark, tables, tempfile.mkdtemp(prefix="ledgerline-run-"))
+    assert sorted(map(tuple, found.collect())) == [("empty", 0, True), ("rows", 5, True)]
+    assert computed.value == len(rows)
+
+
+def test_compare_rows_counts_repeats_and_nulls(spark):
+    def table(*rows, columns="id int, name string"):
+        return spark.createDataFrame(list(rows), columns)
+
+    kept = table((1, "a"), (1, "a"), (2, None))
+    assert zones.compare_rows(kept, table((2, None), (1, "a"), (1, "a"))) == (3, True)
+    assert zones.compare_rows(kept, table((1, "a"), (2, None), (2, None))) == (3, False)
+    assert zones.compare_rows(kept, table((1, "a"), (1, "a"))) == (2, False)
+    assert zones.compare_rows(kept, table((1, "a"), (1, "a"), (2, None), (3, "b"))) == (4, False)
+    assert zones.compare_rows(kept, table((1, "a"), columns="id bigint, name string")) == (1, False)
