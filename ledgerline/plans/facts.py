@@ -81,9 +81,9 @@ def stockprices_from_rows(feed_rows: DataFrame, company: DataFrame, months: Data
     """The price fact from already selected feed rows (the current fetch of each ticker)."""
     start, as_of = params.to_date(start), params.to_date(as_of)
     rows = feed_rows.withColumn("date", feed_date("trade_date"))
-    windowed = rows.where(dated_within("trade_date", start, as_of))
-    rejected = _rejects(rows.where(F.col("date").isNull()) .unionByName(windowed), "stockprices",
-                        "trade_date", "date", months)
+    in_window = dated_within("trade_date", start, as_of)
+    windowed = rows.where(in_window)
+    rejected = _rejects(rows.where(F.col("date").isNull() | in_window), "stockprices", "trade_date", "date", months)
     keyed = _attach_month(_attach_company(windowed, company), months)
     bars = keyed.select(
         "ticker_id", "ticker", "security", "date", "month_year", "month_year_id",

@@ -37,7 +37,7 @@ from ledgerline.plans.statements import (BALANCE_METRICS, CASH_FLOW_METRICS, INC
                                          PIVOT_BALANCE_SHEET_SQL, PIVOT_CASH_FLOW_SQL, PIVOT_INCOME_STATEMENT_SQL,
                                          statement_periods, universe_lines)
 from ledgerline.session import checkpoint_dir, scratch_path
-from ledgerline.sources.csv_zone import read_csv, write_csv
+from ledgerline.sources.csv_zone import READ_OPTIONS, read_csv, write_csv
 from ledgerline.sources.fetches import rows_of_current_fetch
 from ledgerline.sources.landed import SCHEMAS, Landed
 from ledgerline.sources.responses import decode_reviews
@@ -46,10 +46,10 @@ TABLE_ORDER = ["company", "year", "financials", "esg_scores", "stockprices", "gl
 REPORT_ORDER = ["rating_ranking", "price_ranking", "esg_ranking", "headquarters_ranking", "daily_movers"]
 
 
-def _count(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None) -> int:
-    if fmt == "csv":
-        return read_csv(spark, path, schema).count()
-    return spark.read.parquet(path).count()
+def stored_rows(column: str, stored: dict[str, DataFrame]) -> DataFrame:
+    """``(column, rows)`` of each stored dataset; the files are counted only when the result is read."""
+    return union_ragged([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias(column), "rows")
+                         for name, df in stored.items()])
 
 
 def dataset(spark: SparkSession, out: str, zone: str, name: str) -> VersionedTable:
@@ -67,12 +67,13 @@ def sector_price_rows(landed: Landed, sector: str) -> DataFrame:
     return rows_of_current_fetch(landed.price_feed, landed.fetch_log, ["prices"]).join(universe, "ticker", "left_semi")
 
 
-def raw_datasets(landed: Landed, sector: str, start, as_of) -> dict[str, DataFrame]:
-    """The seven raw datasets of one sector's companies."""
+def raw_datasets(landed: Landed, sector: str, start, as_of, price_rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven raw datasets of one sector's companies; ``price_rows`` are its price rows, if selected already."""
     start, as_of = params.to_date(start), params.to_date(as_of)
     universe_rows = sector_rows(landed.constituents, sector)
     universe = universe_rows.select(F.col("symbol").alias("ticker")).distinct()
-    prices = sector_price_rows(landed, sector).where(dated_within("trade_date", start, as_of))
+    price_rows = sector_price_rows(landed, sector) if price_rows is None else price_rows
+    prices = price_rows.where(dated_within("trade_date", start, as_of))
     esg = rows_of_current_fetch(landed.esg_feed, landed.fetch_log, ["esg"]).join(universe, "ticker", "left_semi")
     out = {"constituents": universe_rows, "prices": prices, "esg": esg}
     for name, metrics in (("balance_sheet", BALANCE_METRICS), ("income_statement", INCOME_METRICS),
@@ -84,14 +85,22 @@ def raw_datasets(landed: Landed, sector: str, start, as_of) -> dict[str, DataFra
 
 def extract(spark: SparkSession, root: str, out: str, sector: str = params.SECTOR, start=params.PRICE_START,
             as_of=params.PRICE_END) -> DataFrame:
-    """Write the raw zone and return (dataset, rows) as read back from the written files."""
-    rows, landed = [], Landed(spark, root)
-    unreadable = sector_price_rows(landed, sector).where(feed_date("trade_date").isNull())
-    dataset(spark, out, "raw", UNREADABLE_PRICES).commit(unreadable, write=write_csv)
-    for name, df in raw_datasets(landed, sector, start, as_of).items():
-        path = dataset(spark, out, "raw", name).commit(df, write=write_csv)
-        rows.append((name, _count(spark, path, "csv", df.schema)))
-    return spark.createDataFrame(rows, "dataset string, rows bigint")
+    """Write the raw zone and return (dataset, rows) as read back from the written files.
+
+    The price feed, the largest input, is scanned once: the sector's rows stay on local disk until both
+    datasets that come from them are written.
+    """
+    landed, stored = Landed(spark, root), {}
+    price_rows = sector_price_rows(landed, sector).persist(StorageLevel.DISK_ONLY)
+    try:
+        unreadable = price_rows.where(feed_date("trade_date").isNull())
+        dataset(spark, out, "raw", UNREADABLE_PRICES).commit(unreadable, write=write_csv)
+        for name, df in raw_datasets(landed, sector, start, as_of, price_rows).items():
+            path = dataset(spark, out, "raw", name).commit(df, write=write_csv)
+            stored[name] = spark.read.schema(df.schema).options(**READ_OPTIONS).csv(path)
+    finally:
+        price_rows.unpersist()
+    return stored_rows("dataset", stored)
 
 
 def extract_raw_zone(spark: SparkSession, root: str, out: str | None = None, sector: str = params.SECTOR,
@@ -169,12 +178,12 @@ def transform(spark: SparkSession, root: str, out: str, sector: str = params.SEC
     Returns (table, rows) as read back from the written folders.
     """
     curated = RawZoneCurated(spark, out, sector, start, as_of)
-    rows = []
+    stored = {}
     for name, df in curated.tables().items():
         path = dataset(spark, out, "curated", name).commit(df)
-        rows.append((name, _count(spark, path, "parquet")))
+        stored[name] = spark.read.schema(df.schema).parquet(path)
     dataset(spark, out, "curated", "_rejected").commit(curated.rejected)
-    return spark.createDataFrame(rows, "table string, rows bigint")
+    return stored_rows("table", stored)
 
 
 def transform_curated_zone(spark: SparkSession, root: str, out: str | None = None, sector: str = params.SECTOR,
@@ -312,8 +321,8 @@ def daily_run(spark: SparkSession, root: str, out: str, as_of=None,
     one uninterrupted run.  A failed check stops the run before loading.
     """
     end, day = params.to_date(as_of or params.PRICE_END), params.to_date(as_of or params.DEFAULT_AS_OF)
-    _stage("extract", lambda: extract(spark, root, out, sector, start, end).collect())
-    _stage("transform", lambda: transform(spark, root, out, sector, start, end).collect())
+    _stage("extract", lambda: extract(spark, root, out, sector, start, end))
+    _stage("transform", lambda: transform(spark, root, out, sector, start, end))
     loaded = _stage("load", lambda: load(spark, out).collect())
     published = _stage("publish", lambda: publish(spark, out, day).groupBy("report").count().collect())
     counts = {r["report"]: r["count"] for r in published}

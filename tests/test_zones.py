@@ -6,8 +6,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline import params
 from ledgerline.plans import zones
+from ledgerline.plans.dimensions import month_dimension
+from ledgerline.plans.facts import stockprices_from_rows
 from ledgerline.sources.csv_zone import read_csv
+from ledgerline.sources.landed import Landed
 
 
 def test_csv_roundtrip_keeps_awkward_text(spark):
@@ -88,7 +92,8 @@ def test_unreadable_price_dates_reach_the_rejected_rows(spark, sf0001):
     assert got.count() == want.count() > 0
 
 
-def test_snapshot_computes_each_table_once(spark):
+def count_rows(spark, df):
+    """``df`` with a counter of the rows that are computed for it."""
     computed = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -96,10 +101,13 @@ def test_snapshot_computes_each_table_once(spark):
             computed.add(batch.num_rows)
             yield batch
 
+    return df.mapInArrow(counted, df.schema), computed
+
+
+def test_snapshot_computes_each_table_once(spark):
     rows = [(1, "a", 0.5), (1, "a", 0.5), (2, None, float("nan")), (None, None, None), (None, None, None)]
-    df = spark.createDataFrame(rows, "id int, name string, score double")
-    tables = {"rows": df.mapInArrow(counted, df.schema), "empty": df.limit(0)}
-    found = zones.snapshot_tables(spark, tables, tempfile.mkdtemp(prefix="ledgerline-run-"))
+    df, computed = count_rows(spark, spark.createDataFrame(rows, "id int, name string, score double"))
+    found = zones.snapshot_tables(spark, {"rows": df, "empty": df.limit(0)}, tempfile.mkdtemp(prefix="ledgerline-run-"))
     assert sorted(map(tuple, found.collect())) == [("empty", 0, True), ("rows", 5, True)]
     assert computed.value == len(rows)
 
@@ -114,3 +122,33 @@ def test_compare_rows_counts_repeats_and_nulls(spark):
     assert zones.compare_rows(kept, table((1, "a"), (1, "a"))) == (2, False)
     assert zones.compare_rows(kept, table((1, "a"), (1, "a"), (2, None), (3, "b"))) == (4, False)
     assert zones.compare_rows(kept, table((1, "a"), columns="id bigint, name string")) == (1, False)
+
+
+def test_extract_selects_price_rows_once(spark, sf0001, monkeypatch):
+    # Some dates are made null or unreadable for the test, and every row comes twice.
+    rows = zones.sector_price_rows(Landed(spark, sf0001), params.SECTOR)
+    day = F.when(F.col("volume") % 50 == 0, "unknown").when(F.col("volume") % 50 != 1, F.col("trade_date"))
+    odd = rows.unionByName(rows).withColumn("trade_date", day)
+    counted, computed = count_rows(spark, odd)
+    monkeypatch.setattr(zones, "sector_price_rows", lambda landed, sector: counted)
+    out = tempfile.mkdtemp(prefix="ledgerline-run-")
+    found = {r["dataset"]: r["rows"] for r in zones.extract(spark, sf0001, out).collect()}
+    assert computed.value == odd.count()
+    dated = odd.where(F.col("trade_date") != "unknown")
+    assert found["prices"] == dated.where(F.col("trade_date") >= params.PRICE_START.isoformat()).count() > 0
+    unreadable = zones.dataset(spark, out, "raw", zones.UNREADABLE_PRICES).latest_path()
+    assert read_csv(spark, unreadable, odd.schema).count() == odd.count() - dated.count() > 0
+
+
+def test_rejected_prices_come_from_one_pass(spark):
+    # Made-up bars: one kept, one before the window, one after the calendar, one repeated without a date.
+    days = ["2022-01-03", "2020-01-03", "2090-01-03", None, None, "soon"]
+    bars = [("AAA", day, 1.0, 1.0, 1.0, 1.0, 1.0, 5) for day in days]
+    feed, computed = count_rows(spark, spark.createDataFrame(
+        bars, "ticker string, trade_date string, open double, high double, low double, close double, adj_close double, volume long"))
+    company = spark.createDataFrame([("AAA", 1, "A")], "ticker string, ticker_id int, security string")
+    rejected = stockprices_from_rows(feed, company, month_dimension(spark))[1]
+    found = sorted(((r.raw_date, r.reason) for r in rejected.collect()), key=str)
+    assert found == sorted([("2090-01-03", "outside_calendar"), (None, "unparseable_date"), (None, "unparseable_date"),
+                            ("soon", "unparseable_date")], key=str)
+    assert computed.value == len(bars)
