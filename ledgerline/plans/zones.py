daily_refresh: compute each report once for its export and its result

Symptom: The publish stage computed every report twice, once for the CSV export and again for the rows it returns, and so read the snapshots twice.
Evidence: By Spark's event log over the sf0.1 tables, one run read 1,039,129 rows in 191 stages and took 26.4 CPU seconds.
Fix: The few rows of a report are checkpointed when they are numbered; the export and the result both read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 851 -> 856 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 3.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 169 -> 136 MB; at 6 GB of input CPU 2061 -> 2068 s, shuffle 1.95 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 31.91 -> 21.88 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 1 GB of input CPU 890 -> 861 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 3.69 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 169 -> 136 MB.

@@ -271,13 +271,17 @@ def unified(name: str, report: DataFrame) -> DataFrame:
 
 
 def publish(spark: SparkSession, out: str, as_of=params.DEFAULT_AS_OF) -> DataFrame:
-    """Snapshot the warehouse to Parquet, run the reports on the snapshot and export numbered CSVs."""
+    """Snapshot the warehouse to Parquet, run the reports on the snapshot and export numbered CSVs.
+
+    The few rows of a report are checkpointed, so the export and the result share one computation.
+    """
+    checkpoint_dir(spark)
     tables = warehouse_tables(spark, out)
     snap = {name: spark.read.parquet(dataset(spark, out, "snapshots", name).commit(df))
             for name, df in tables.items()}
     frames = []
     for name, report in report_frames(snap, as_of).items():
-        rows = numbered(name, report)
+        rows = numbered(name, report).checkpoint(eager=True)
         ordered = rows.select("row_no", *report.columns).orderBy("row_no")
         dataset(spark, out, "exports", name).commit(ordered.coalesce(1), write=write_csv)
         frames.append(unified(name, rows))

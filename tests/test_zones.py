@@ -152,3 +152,26 @@ def test_rejected_prices_come_from_one_pass(spark):
     assert found == sorted([("2090-01-03", "outside_calendar"), (None, "unparseable_date"), (None, "unparseable_date"),
                             ("soon", "unparseable_date")], key=str)
     assert computed.value == len(bars)
+
+
+def test_publish_computes_each_report_once(spark, sf0001, monkeypatch):
+    out = tempfile.mkdtemp(prefix="ledgerline-run-")
+    zones.extract(spark, sf0001, out)
+    zones.transform(spark, sf0001, out)
+    zones.load(spark, out)
+    frames, computed = zones.report_frames, []
+
+    def counted_frames(tables, as_of):
+        counted = {name: count_rows(spark, report) for name, report in frames(tables, as_of).items()}
+        computed.extend(total for _, total in counted.values())
+        return {name: report for name, (report, _) in counted.items()}
+
+    monkeypatch.setattr(zones, "report_frames", counted_frames)
+    # No bar has the day the movers look at, so that report is empty.
+    published = zones.publish(spark, out, "2013-01-01").collect()
+    assert {r["report"] for r in published} == set(zones.REPORT_ORDER) - {"daily_movers"}
+    assert sum(total.value for total in computed) == len(published)
+    for name in zones.REPORT_ORDER:
+        exported = spark.read.csv(zones.dataset(spark, out, "exports", name).latest_path(), header=True)
+        assert exported.columns[0] == "row_no"
+        assert exported.count() == sum(r["report"] == name for r in published)
